@@ -153,7 +153,8 @@ def energy_facts(parsed: DataFrame, types: DataFrame) -> DataFrame:
 
     roadside = (_located(parsed.filter(F.col("sheet") == ROADSIDE_SHEET))
                 .select("nuts3", "nuts0", "type_code", "value").distinct()
-                .groupBy("nuts3", "nuts0", "type_code")
+                .groupBy(F.col("nuts3").alias("r_nuts3"), F.col("nuts0").alias("r_nuts0"),
+                         F.col("type_code").alias("r_type_code"))
                 .agg(F.avg("value").alias("cost_eur_t")))
 
     lookup = type_lookup(parsed, types).select("type_code", "type_id")
@@ -165,15 +166,14 @@ def energy_facts(parsed: DataFrame, types: DataFrame) -> DataFrame:
 
     joined = (mass.join(F.broadcast(lookup), "type_code", "left")
               .join(F.broadcast(ncv), "type_id", "left")
-              .join(roadside, (mass["nuts3"].eqNullSafe(roadside["nuts3"]))
-                    & (mass["nuts0"].eqNullSafe(roadside["nuts0"]))
-                    & (mass["type_code"] == roadside["type_code"]), "left"))
-    ncv_col = ncv_expr
+              .join(roadside, F.col("nuts3").eqNullSafe(F.col("r_nuts3"))
+                    & F.col("nuts0").eqNullSafe(F.col("r_nuts0"))
+                    & (F.col("type_code") == F.col("r_type_code")), "left"))
     return joined.select(
-        mass["nuts3"], mass["nuts0"], mass["type_code"], "type_id", "scenario", "year",
-        "quantity_kt", ncv_col.alias("ncv"),
-        (F.col("quantity_kt") * ncv_col / 1000).alias("quantity_pj"),
-        (F.col("cost_eur_t") / ncv_col).alias("cost_eur_gj"))
+        "nuts3", "nuts0", "type_code", "type_id", "scenario", "year",
+        "quantity_kt", ncv_expr.alias("ncv"),
+        (F.col("quantity_kt") * ncv_expr / 1000).alias("quantity_pj"),
+        (F.col("cost_eur_t") / ncv_expr).alias("cost_eur_gj"))
 
 
 def mass_to_energy(spark: SparkSession, base: str) -> DataFrame:
