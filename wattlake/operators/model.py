@@ -275,29 +275,42 @@ def regionalize(entities: DataFrame, regions: DataFrame, switches: DataFrame) ->
 # ------------------------------------------------------------ regrid and rescale
 
 def regrid_values(values: DataFrame, crosswalk: DataFrame, rules: DataFrame,
-                  default_weight: str | None = None) -> DataFrame:
+                  default_weight: str = "area_km2", default_mode: str = "mean") -> DataFrame:
     """Move regional values to the target resolution; target = sum(w x source).
 
     ``values`` are value rows plus a ``region`` column (the source region).
     ``crosswalk(source, target, weight_name, w_raw)`` is long over the weight
-    columns. ``rules(cls, parameter, weight, normalized)`` picks the weight per
-    parameter: a named weight is normalised per target so that a target's
-    weights sum to 1 (1/n when all are 0 or missing); ``normalized``
-    parameters copy the source value to each target (w = 1). Without a rule,
-    ``default_weight`` is used. Alternatives and index points are kept; all
-    parameters move in one join and one aggregation.
+    columns. ``rules(cls, parameter, weight, mode)`` choose per parameter:
+
+    * ``sum`` (extensive: capacity, potential): each source is split over its
+      targets by weight share, so totals are conserved;
+    * ``mean`` (intensive: availability, efficiency): each target takes the
+      weighted mean of its sources;
+    * ``copy``: each target takes the source value unchanged.
+
+    Missing weights count 0; when all of a group's weights are 0 the group
+    uses 1/n. Alternatives and index points are kept; all parameters move in
+    one join and one aggregation. The crosswalk is small and its windows run
+    over it alone.
     """
     from pyspark.sql import Window
-    ruled = values.join(F.broadcast(rules), ["cls", "parameter"], "left") \
-        .withColumn("_wname", F.coalesce(F.col("weight"), F.lit(default_weight)))
-    g = Window.partitionBy("target", "weight_name")
-    cw = crosswalk.withColumn("_tot", F.sum(F.coalesce("w_raw", F.lit(0.0))).over(g)) \
-        .withColumn("_n", F.count(F.lit(1)).over(g)) \
-        .withColumn("w", F.when(F.col("_tot") > 0, F.coalesce("w_raw", F.lit(0.0)) / F.col("_tot"))
-                    .otherwise(1.0 / F.col("_n")))
+    ruled = values.join(F.broadcast(rules), ["cls", "parameter"], "left").withColumns({
+        "_wname": F.coalesce(F.col("weight"), F.lit(default_weight)),
+        "_mode": F.coalesce(F.col("mode"), F.lit(default_mode))})
+    w_raw = F.coalesce(F.col("w_raw"), F.lit(0.0))
+    by_source = Window.partitionBy("source", "weight_name")
+    by_target = Window.partitionBy("target", "weight_name")
+
+    def share(win):
+        total = F.sum(w_raw).over(win)
+        return F.when(total > 0, w_raw / total).otherwise(1.0 / F.count(F.lit(1)).over(win))
+    cw = crosswalk.withColumns({"w_sum": share(by_source), "w_mean": share(by_target)})
+    from wattlake.operators.lookup import bounded_broadcast
+    cw = bounded_broadcast(cw, 1_000_000)
     joined = ruled.join(cw, (ruled["region"] == cw["source"])
                         & (ruled["_wname"] == cw["weight_name"]))
-    w = F.when(F.coalesce(F.col("normalized"), F.lit(False)), F.lit(1.0)).otherwise(F.col("w"))
+    mode = F.col("_mode")
+    w = F.when(mode == "copy", F.lit(1.0)).when(mode == "sum", F.col("w_sum")).otherwise(F.col("w_mean"))
     keys = ["cls", "byname", "parameter", "alternative", "kind", "period", "t", "pos"]
     return joined.groupBy(*keys, F.col("target").alias("region")).agg(
         F.sum(w * F.col("num")).alias("num")).withColumn("txt", F.lit(None).cast("string"))

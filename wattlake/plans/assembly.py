@@ -25,22 +25,24 @@ MODEL_COUNTRIES = ("BE", "NL")
 # Commodities modelled as one global node rather than one node per region.
 GLOBAL_COMMODITIES = ("CH4", "coal", "lignite", "oil", "uranium", "bio", "waste", "HC",
                       "global-H2", "NH3", "methanol")
-# Weight used to move a parameter between levels; parameters not listed use
-# the area weight. 'normalized' parameters copy the source value unchanged.
+# How a parameter moves between levels: the crosswalk weight and the mode
+# ('sum' splits extensive quantities, 'mean' averages intensive ones, 'copy'
+# repeats the value). Parameters not listed take the area-weighted mean.
 REGRID_RULES = [
-    ("unit", "existing", "capacity", False),
-    ("unit", "potential", "potential", False),
-    ("unit", "efficiency", "count", False),
-    ("unit", "availability", "area_km2", False),
-    ("unit", "inflow_profile", "area_km2", True),
-    ("unit", "capacity", "capacity", False),
-    ("node__to_unit", "flow_fixed", "count", False),
+    ("unit", "existing", "area_km2", "sum"),
+    ("unit", "potential", "potential", "sum"),
+    ("unit", "capacity", "area_km2", "sum"),
+    ("unit", "efficiency", "count", "mean"),
+    ("unit", "availability", "area_km2", "mean"),
+    ("unit", "inflow_profile", "area_km2", "copy"),
+    ("node__to_unit", "flow_fixed", "count", "copy"),
+    ("unit", "investment_method", "count", "copy"),
 ]
 
 
 def _regrid_rules(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(REGRID_RULES, "cls string, parameter string, weight string, "
-                                               "normalized boolean")
+                                               "mode string")
 
 
 def crosswalk(spark: SparkSession, base: str, from_level: str, to_level: str) -> DataFrame:
@@ -73,7 +75,7 @@ def to_level(spark: SparkSession, base: str, values: DataFrame, level: str = "PE
         part = values.filter(region.isNotNull() & (F.length(region) == n_chars)
                              & ~region.contains("OFF"))
         cw = crosswalk(spark, base, src_level, level)
-        moved.append(regrid_values(part.filter(F.col("num").isNotNull()), cw, rules, "area_km2")
+        moved.append(regrid_values(part.filter(F.col("num").isNotNull()), cw, rules)
                      .select(*VALUE_COLUMNS, "region"))
     keep = values.filter(region.isNull() | (F.length(region) == 2) | region.contains("OFF"))
     return union_all([keep.select(*VALUE_COLUMNS, "region")] + moved)
