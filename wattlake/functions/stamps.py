@@ -3,6 +3,12 @@
 Two forms are valid: ``YYYY-MM-DD HH:MM:SS`` (UTC wall clock) and
 ``YYYY-MM-DDTHH:MM:SS+hh:mm`` / ``-hh:mm`` (local time with an offset).
 Anything else, or text that names no real date and time, is invalid.
+
+Parsing uses Spark's strict datetime formatter, which must consume the whole
+text and rejects 30 February, month 13, hour 24 and second 60; a cheap
+length and separator check picks the form first. The library runs its
+sessions in UTC (see :mod:`wattlake.session`), so instants and wall-clock
+times share one TIMESTAMP_NTZ representation.
 """
 
 from __future__ import annotations
@@ -10,34 +16,33 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PLAIN_STAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-ZONED_STAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}$"
-
+PLAIN_FORMAT = "yyyy-MM-dd HH:mm:ss"
+ZONED_FORMAT = "yyyy-MM-dd'T'HH:mm:ssXXX"
+LOCAL_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
-def wall_clock(ts_text: Column) -> Column:
-    """Wall-clock time (TIMESTAMP_NTZ) of a valid stamp, offset ignored; else null.
 
-    The strict datetime resolver rejects 30 February, month 13, hour 24 and
-    second 60, so a null means the stamp is invalid.
-    """
-    head = F.when(ts_text.rlike(PLAIN_STAMP), ts_text).when(
-        ts_text.rlike(ZONED_STAMP), F.regexp_replace(F.substring(ts_text, 1, 19), "T", " "))
-    return F.try_to_timestamp(head, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+def _plain(ts_text: Column) -> Column:
+    shaped = (F.length(ts_text) == 19) & (F.substring(ts_text, 11, 1) == " ")
+    return F.when(shaped, F.try_to_timestamp(ts_text, F.lit(PLAIN_FORMAT)))
 
 
-def offset_minutes(ts_text: Column) -> Column:
-    """Offset of a zoned stamp in minutes east of UTC; 0 for plain stamps."""
-    sign = F.when(F.substring(ts_text, 20, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    minutes = (F.substring(ts_text, 21, 2).cast("int") * 60
-               + F.substring(ts_text, 24, 2).cast("int"))
-    return F.when(ts_text.rlike(ZONED_STAMP), sign * minutes).otherwise(F.lit(0))
+def _zoned_instant(ts_text: Column) -> Column:
+    shaped = ((F.length(ts_text) == 25) & (F.substring(ts_text, 11, 1) == "T")
+              & F.substring(ts_text, 20, 1).isin("+", "-"))
+    return F.when(shaped, F.try_to_timestamp(ts_text, F.lit(ZONED_FORMAT)))
 
 
 def utc_time(ts_text: Column) -> Column:
     """UTC instant of a valid stamp as TIMESTAMP_NTZ; null when invalid."""
-    local = wall_clock(ts_text)
-    return F.timestamp_add("MINUTE", -offset_minutes(ts_text), local)
+    return F.coalesce(_plain(ts_text), _zoned_instant(ts_text)).cast("timestamp_ntz")
+
+
+def wall_clock(ts_text: Column) -> Column:
+    """Wall-clock time of a valid stamp with any offset ignored; null when invalid."""
+    local = F.when(_zoned_instant(ts_text).isNotNull(),
+                   F.try_to_timestamp(F.substring(ts_text, 1, 19), F.lit(LOCAL_FORMAT)))
+    return F.coalesce(_plain(ts_text), local).cast("timestamp_ntz")
 
 
 def is_valid_stamp(ts_text: Column) -> Column:
-    return wall_clock(ts_text).isNotNull()
+    return utc_time(ts_text).isNotNull()

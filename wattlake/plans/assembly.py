@@ -230,9 +230,9 @@ def build(spark: SparkSession, base: str, countries: tuple[str, ...] = MODEL_COU
           level: str = "PECD1", energy_unit: str = "GW", money_unit: str = "Meuro") -> Model:
     """The whole assembly over all enabled sectors.
 
-    The regridded sector values are checkpointed into the shared checkpoint
-    folder: later steps read them several times, and the cut keeps their
-    plans small.
+    The regridded sector values and the final values are checkpointed into
+    the shared checkpoint folder: later steps read them several times, and
+    the cut keeps their plans small.
     """
     work_dir(spark)
     parts = sector_values(spark, base)
@@ -243,7 +243,7 @@ def build(spark: SparkSession, base: str, countries: tuple[str, ...] = MODEL_COU
             kept.select("byname", "region"), ["byname", "region"], "left_semi")
         .select(*VALUE_COLUMNS, "region"))
     local = localize(units, countries)
-    final = rescale(local.select(*VALUE_COLUMNS), energy_unit, money_unit)
+    final = rescale(local.select(*VALUE_COLUMNS), energy_unit, money_unit).checkpoint()
     entities = final.select("cls", "byname").distinct()
     return Model(entities, final)
 
@@ -283,8 +283,9 @@ def merge_models_query(spark: SparkSession, base: str) -> DataFrame:
 def value_encoding(spark: SparkSession, base: str) -> DataFrame:
     """Typed value documents of the commodity, transmission and candidate sectors."""
     parts = sector_values(spark, base, ("commodities", "transmission", "power_candidates", "hydro"))
-    vals = union_all([v.select(*VALUE_COLUMNS) for v in parts.values()])
-    docs = encode_values(vals)
+    models = [Model(v.select("cls", "byname").distinct(), v.select(*VALUE_COLUMNS)) for v in parts.values()]
+    merged, _ = merge_models(models)
+    docs = encode_values(merged.values)
     return docs.withColumn("name", F.array_join("byname", "__")).drop("byname")
 
 

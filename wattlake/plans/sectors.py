@@ -223,13 +223,14 @@ def hydro(spark: SparkSession, base: str) -> DataFrame:
     caps = inflow.select("area", "capacity").distinct()
     capacity = value_rows(caps, "unit", [F.lit("hydro-turbine")], "capacity",
                                    num=F.col("capacity"), region=F.col("area"))
-    catalogue = _inflated_catalogue(spark, base)
-    techs = spark.createDataFrame([("hydro-turbine",), ("pumped-storage",)], "technology string")
-    return union_all([profile, capacity, technology_costs(catalogue, techs)]).select(*REGIONAL_COLUMNS)
+    return union_all([profile, capacity]).select(*REGIONAL_COLUMNS)
 
 
 def hydro_import(spark: SparkSession, base: str) -> DataFrame:
-    """Hydro turbine inflow profiles (peak-normalised), capacity and costs per country."""
+    """Hydro turbine inflow profiles (peak-normalised) and capacity per country.
+
+    Turbine and pumped-storage costs come with the catalogue candidates.
+    """
     return hydro(spark, base)
 
 
