@@ -78,31 +78,46 @@ def invalid_timestamps(spark: SparkSession, base: str) -> DataFrame:
         "file_name", "area", "ts_text", "value", "received_at")
 
 
-def missing_hours(spark: SparkSession, base: str) -> DataFrame:
-    """Per file and area: expected hours of the weather year, present, missing, first five."""
+def missing_hours(spark: SparkSession, base: str, listed: int = 5) -> DataFrame:
+    """Per file and area: expected hours of the weather year, present, missing, first five.
+
+    One window per series over its covered hours, ordered by time: the gap
+    before each hour (and after the last) holds the missing hours, so no
+    calendar is generated and the table is shuffled once. Each gap offers at
+    most ``listed`` candidates; the earliest of those are the earliest missing
+    hours. A window partition is one series-year, at most 8,784 distinct hours.
+    """
     points = Tables(spark, base).profile_points
     rows = points.select("file_name", "area", file_year(F.col("file_name")).alias("weather_year"),
                          wall_clock(F.col("ts_text")).alias("t"))
     series = rows.select("file_name", "area", "weather_year").distinct()
-    expected = F.when(is_leap(F.col("weather_year")), F.lit(8784)).otherwise(F.lit(8760))
-    in_year = ((F.year("t") == F.col("weather_year")) & (F.minute("t") == 0)
-               & (F.second("t") == 0))
-    covered = rows.filter(F.col("t").isNotNull() & in_year) \
-        .select("file_name", "area", "weather_year", "t").distinct()
-    present = covered.groupBy("file_name", "area").agg(F.count("*").alias("present"))
-    hours = series.select("file_name", "area", "weather_year", F.explode(
-        F.sequence(F.lit(0), expected - 1)).alias("i")) \
-        .withColumn("t", F.timestamp_add("HOUR", F.col("i"), year_start(F.col("weather_year"))))
-    absent = hours.join(covered, ["file_name", "area", "weather_year", "t"], "left_anti")
-    first = absent.groupBy("file_name", "area").agg(
-        F.slice(F.array_sort(F.collect_list("t")), 1, 5).alias("first_missing"))
-    out = (series.join(present, ["file_name", "area"], "left")
-           .join(first, ["file_name", "area"], "left"))
+    wy = F.col("weather_year")
+    expected = F.when(is_leap(wy), F.lit(8784)).otherwise(F.lit(8760))
+    in_year = (F.year("t") == wy) & (F.minute("t") == 0) & (F.second("t") == 0)
+    hour = F.expr("INTERVAL 1 HOUR")
+    w = Window.partitionBy("file_name", "area", "weather_year").orderBy("t")
+    covered = rows.filter(F.col("t").isNotNull() & in_year).withColumn("prev", F.lag("t").over(w))
+
+    def first_of_gap(start, stop):
+        last = F.least(stop, F.timestamp_add("HOUR", F.lit(listed - 1), start))
+        return F.when(start <= stop, F.sequence(start, last, hour))
+
+    gap_start = F.coalesce(F.timestamp_add("HOUR", F.lit(1), F.col("prev")), year_start(wy))
+    gap = first_of_gap(gap_start, F.timestamp_add("HOUR", F.lit(-1), F.col("t")))
+    is_new = F.col("prev").isNull() | (F.col("prev") != F.col("t"))
+    per_series = covered.groupBy("file_name", "area", "weather_year").agg(
+        F.sum(is_new.cast("int")).alias("present"), F.max("t").alias("last"),
+        F.flatten(F.collect_list(F.coalesce(gap, F.array().cast("array<timestamp_ntz>")))).alias("gaps"))
+    year_end = F.timestamp_add("HOUR", F.lit(-1), year_start(wy + 1))
+    tail = F.coalesce(first_of_gap(F.coalesce(F.timestamp_add("HOUR", F.lit(1), F.col("last")),
+                                              year_start(wy)), year_end),
+                      F.array().cast("array<timestamp_ntz>"))
+    out = series.join(per_series, ["file_name", "area", "weather_year"], "left")
     n_present = F.coalesce(F.col("present"), F.lit(0)).cast("int")
+    candidates = F.concat(F.coalesce(F.col("gaps"), F.array().cast("array<timestamp_ntz>")), tail)
     return out.select("file_name", "area", "weather_year", expected.alias("expected"),
                       n_present.alias("present"), (expected - n_present).alias("missing"),
-                      F.coalesce(F.col("first_missing"), F.array().cast("array<timestamp_ntz>"))
-                      .alias("first_missing"))
+                      F.slice(F.array_sort(candidates), 1, listed).alias("first_missing"))
 
 
 def hour_calendar(spark: SparkSession, base: str) -> DataFrame:
