@@ -163,11 +163,6 @@ def decode_values(docs: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ merge and checks
 
-def _key_match(a: str, b: str) -> Column:
-    return reduce(lambda x, y: x & y, [F.col(f"{a}.{k}").eqNullSafe(F.col(f"{b}.{k}"))
-                                       for k in VALUE_KEY])
-
-
 def merge_models(models: list[Model]) -> tuple[Model, DataFrame]:
     """Union models: repeated entities are skipped, repeated value keys rejected.
 
@@ -342,3 +337,146 @@ def rescale(values: DataFrame, energy_unit: str = "MW", money_unit: str = "euro"
              .when((p == "flow_profile") & F.col("_annual").isNull(), F.lit(1e-3))
              .otherwise(F.lit(1.0)))
     return v.withColumn("num", F.col("num") * scale).select(*VALUE_COLUMNS)
+
+
+# ------------------------------------------------------------ selection and edits
+
+def select_values(values: DataFrame, cls: str | None = None, byname: list[str] | None = None,
+                  parameter: str | None = None, alternative: str | None = None,
+                  keys: DataFrame | None = None) -> DataFrame:
+    """Values matching any given class, byname, parameter and alternative.
+
+    ``keys`` (any subset of cls, byname, parameter, alternative columns) keeps
+    the values that match one of its rows, as a semi join.
+    """
+    cond = F.lit(True)
+    for col, val in (("cls", cls), ("parameter", parameter), ("alternative", alternative)):
+        if val is not None:
+            cond = cond & (F.col(col) == val)
+    if byname is not None:
+        cond = cond & (F.col("byname") == F.array(*[F.lit(b) for b in byname]))
+    out = values.filter(cond)
+    if keys is not None:
+        out = out.join(keys, [c for c in keys.columns if c in DOC_KEY], "left_semi")
+    return out
+
+
+def upsert_values(values: DataFrame, updates: DataFrame) -> DataFrame:
+    """Replace whole values (all points of a key) by ``updates``; insert new ones."""
+    replaced = updates.select(*DOC_KEY).distinct()
+    kept = values.join(replaced, DOC_KEY, "left_anti")
+    return kept.unionByName(updates.select(*VALUE_COLUMNS))
+
+
+def remove_entities(model: Model, names: DataFrame) -> Model:
+    """Delete entities named in ``names(name)`` and everything that refers to them.
+
+    An entity is removed when any element of its byname is a removed name,
+    which cascades to relationships and to the values of all of them.
+    """
+    elems = model.entities.select("cls", "byname", F.explode("byname").alias("name"))
+    doomed = elems.join(names.select("name").distinct(), "name", "left_semi") \
+        .select("cls", "byname").distinct()
+    return Model(model.entities.join(doomed, ["cls", "byname"], "left_anti"),
+                 model.values.join(doomed, ["cls", "byname"], "left_anti"))
+
+
+def map_default_values(entities: DataFrame, rules: DataFrame,
+                       values: DataFrame | None = None) -> DataFrame:
+    """Constant Base values for target entities.
+
+    ``rules(cls, parameter, num, txt, when_param, when_value)``: every entity
+    of ``cls`` gets the constant; with ``when_param`` only entities that have
+    that parameter (and, with ``when_value``, that Base value).
+    """
+    joined = entities.join(F.broadcast(rules), "cls")
+    if values is not None:
+        have = values.filter(F.col("alternative") == BASE).select(
+            F.col("cls").alias("_c"), F.col("byname").alias("_b"), F.col("parameter").alias("_p"),
+            F.coalesce(F.col("txt"), F.col("num").cast("string")).alias("_v"))
+        joined = joined.join(have, (F.col("_c") == F.col("cls")) & (F.col("_b") == F.col("byname"))
+                             & (F.col("_p") == F.col("when_param")), "left")
+        joined = joined.filter(F.col("when_param").isNull()
+                               | (F.col("_p").isNotNull()
+                                  & (F.col("when_value").isNull() | (F.col("_v") == F.col("when_value")))))
+    return joined.select(
+        "cls", "byname", "parameter", F.lit(BASE).alias("alternative"),
+        F.when(F.col("txt").isNotNull(), "str").otherwise("float").alias("kind"),
+        F.lit(None).cast("string").alias("period"), F.lit(None).cast("timestamp_ntz").alias("t"),
+        F.lit(None).cast("int").alias("pos"), "num", "txt").distinct()
+
+
+def map_fixed_values(values: DataFrame, rules: DataFrame, regions: DataFrame | None = None) -> DataFrame:
+    """Rename and scale non-regional values, optionally copying them to each region.
+
+    ``rules(src_cls, src_param, dst_cls, dst_param, multiplier)``. Numbers are
+    multiplied, strings pass through, alternatives and index points are kept.
+    With ``regions(region)`` (the bounded model scope, broadcast) each value
+    is copied to every region, with ``_<region>`` appended to its elements.
+    """
+    joined = values.join(F.broadcast(rules), (values["cls"] == rules["src_cls"])
+                         & (values["parameter"] == rules["src_param"]))
+    out = joined.select(
+        F.col("dst_cls").alias("cls"), "byname", F.col("dst_param").alias("parameter"),
+        "alternative", "kind", "period", "t", "pos",
+        (F.col("num") * F.coalesce(F.col("multiplier"), F.lit(1.0))).alias("num"), "txt")
+    if regions is None:
+        return out
+    return out.join(F.broadcast(regions), how="cross").withColumn(
+        "byname", F.transform("byname", lambda e: F.concat(e, F.lit("_"), F.col("region")))) \
+        .select(*VALUE_COLUMNS)
+
+
+def companion_values(values: DataFrame, links: DataFrame | None = None) -> DataFrame:
+    """Values implied by others.
+
+    A ``storage_state_fix`` gets ``storage_state_fix_method = fix_start``;
+    industrial ``flow_profile`` demand gets ``flow_scaling_method =
+    use_profile_directly``; a link without a potential gets
+    ``investment_method = not_allowed``.
+    """
+    def scalar_txt(df, parameter, text):
+        return df.select("cls", "byname", F.lit(parameter).alias("parameter"), "alternative",
+                         F.lit("str").alias("kind"), F.lit(None).cast("string").alias("period"),
+                         F.lit(None).cast("timestamp_ntz").alias("t"), F.lit(None).cast("int").alias("pos"),
+                         F.lit(None).cast("double").alias("num"), F.lit(text).alias("txt")).distinct()
+    fix = scalar_txt(values.filter(F.col("parameter") == "storage_state_fix"),
+                     "storage_state_fix_method", "fix_start")
+    direct = scalar_txt(values.filter((F.col("parameter") == "flow_profile")
+                                      & (F.col("cls") == "node")),
+                        "flow_scaling_method", "use_profile_directly")
+    out = fix.unionByName(direct)
+    if links is not None:
+        with_potential = values.filter((F.col("cls") == "link") & (F.col("parameter") == "potential")
+                                       & (F.col("num") > 0)).select("byname").distinct()
+        bare = links.select("byname").distinct().join(with_potential, "byname", "left_anti") \
+            .select(F.lit("link").alias("cls"), "byname", F.lit(BASE).alias("alternative"))
+        out = out.unionByName(scalar_txt(bare, "investment_method", "not_allowed"))
+    return out
+
+
+def add_model_frame(spark: SparkSession, periods: list[tuple[str, str, float]],
+                    co2_budget: dict[str, float] | None = None,
+                    co2_store_annual: float | None = None, energy_unit: str = "MW") -> Model:
+    """Periods, the solve pattern, the per-period CO2 budget and an optional CO2 store.
+
+    ``periods``: (name, start time ISO text, years represented). The CO2
+    budget is scaled by 1e-3 in GW models; the CO2 store's capacity is the
+    annual sequestration / 1000.
+    """
+    scale = 1e-3 if energy_unit == "GW" else 1.0
+    rows = []
+    for name, start, years in periods:
+        rows.append(("period", [name], "start_time", BASE, "str", None, None, None, None, start))
+        rows.append(("period", [name], "years_represented", BASE, "float", None, None, None,
+                     float(years), None))
+    for i, (name, _, _) in enumerate(periods):
+        rows.append(("solve_pattern", ["solve"], "periods", BASE, "array", None, None, i, None, name))
+    for name, budget in (co2_budget or {}).items():
+        rows.append(("set", ["co2_budget"], "co2_max_cumulative", BASE, "period_map", name, None, None,
+                     budget * scale, None))
+    if co2_store_annual is not None:
+        rows.append(("node", ["CO2_store"], "storage_capacity", BASE, "float", None, None, None,
+                     co2_store_annual / 1000, None))
+    values = spark.createDataFrame(rows, VALUE_SCHEMA)
+    return Model(values.select("cls", "byname").distinct(), values)
