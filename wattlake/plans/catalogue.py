@@ -85,19 +85,23 @@ def technology_classes(spark: SparkSession, base: str) -> DataFrame:
                     .alias("investable")))
 
 
-def resolve_parameter(catalogue: DataFrame, parameter: str = "investment_cost",
-                      modifier: float = 1000.0, prefer_assumption: bool = False,
-                      periods: tuple[int, ...] = PERIODS) -> DataFrame:
-    """Per (technology, period): catalogue value x modifier, else the assumption.
+def resolve_parameters(catalogue: DataFrame, modifiers: dict[str, float],
+                       prefer_assumption: bool = False,
+                       periods: tuple[int, ...] = PERIODS) -> DataFrame:
+    """Per (technology, parameter, period): catalogue value x modifier, else the assumption.
 
     If any period lacks a catalogue value, every period takes the assumption
     value (not multiplied); without one all periods are null ('none').
+    All parameters in ``modifiers`` are resolved in one aggregation.
     """
-    rows = catalogue.filter(F.col("parameter") == parameter)
+    rows = catalogue.filter(F.col("parameter").isin(*modifiers))
+    modifier = F.lit(None).cast("double")
+    for name, m in modifiers.items():
+        modifier = F.when(F.col("parameter") == name, F.lit(float(m))).otherwise(modifier)
     is_cat = F.col("source") == "catalogue"
     aggs = [F.max(F.when(is_cat & (F.col("cat_year") == p), F.col("value") * modifier))
             .alias(f"c{p}") for p in periods]
-    per_tech = rows.groupBy("technology").agg(
+    per_tech = rows.groupBy("technology", "parameter").agg(
         *aggs, F.max(F.when(F.col("source") == "assumption", F.col("value"))).alias("assumed"))
     all_cat = F.lit(True)
     for p in periods:
@@ -109,12 +113,20 @@ def resolve_parameter(catalogue: DataFrame, parameter: str = "investment_cost",
         source = F.when(all_cat, "catalogue").when(has_assumed, "assumption").otherwise("none")
     points = F.array(*[F.struct(F.lit(p).alias("period"), F.col(f"c{p}").alias("cat"))
                        for p in periods])
-    out = per_tech.select("technology", "assumed", source.alias("source"),
+    out = per_tech.select("technology", "parameter", "assumed", source.alias("source"),
                           F.explode(points).alias("_p"))
     value = (F.when(F.col("source") == "catalogue", F.col("_p.cat"))
              .when(F.col("source") == "assumption", F.col("assumed")))
-    return out.select("technology", F.col("_p.period").alias("period"), value.alias("value"),
-                      "source")
+    return out.select("technology", "parameter", F.col("_p.period").alias("period"),
+                      value.alias("value"), "source")
+
+
+def resolve_parameter(catalogue: DataFrame, parameter: str = "investment_cost",
+                      modifier: float = 1000.0, prefer_assumption: bool = False,
+                      periods: tuple[int, ...] = PERIODS) -> DataFrame:
+    """One parameter of :func:`resolve_parameters`: (technology, period, value, source)."""
+    return resolve_parameters(catalogue, {parameter: modifier}, prefer_assumption, periods) \
+        .drop("parameter")
 
 
 def parameter_resolution(spark: SparkSession, base: str, parameter: str = "investment_cost",

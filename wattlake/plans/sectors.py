@@ -100,27 +100,24 @@ def _period_values(resolved: DataFrame, cls: str, parameter: str, scale: float =
     return value_rows(resolved, cls, [element], parameter, num=F.col("value") * scale, period=period)
 
 
-def _resolved(catalogue: DataFrame, parameter: str, modifier: float) -> DataFrame:
-    return cat.resolve_parameter(catalogue, parameter, modifier)
+COST_MODIFIERS = {"investment_cost": 1000.0, "fixed_cost_pct": 1.0, "variable_cost": 1.0,
+                  "lifetime": 1.0, "efficiency": 1.0}
 
 
 def technology_costs(catalogue: DataFrame, techs: DataFrame, suffix: str = "") -> DataFrame:
-    """Per-period investment (EUR/MW), fixed (EUR/MW/year) and variable costs, lifetime, efficiency."""
+    """Per-period investment (EUR/MW), fixed (EUR/MW/year) and variable costs, lifetime, efficiency.
+
+    The five parameters are resolved together in one aggregation; the fixed
+    cost is the investment times the percentage share.
+    """
     element = F.concat(F.col("technology"), F.lit(suffix))
-    inv = _resolved(catalogue, "investment_cost", 1000.0).join(techs, "technology", "left_semi")
-    pct = _resolved(catalogue, "fixed_cost_pct", 1.0).join(techs, "technology", "left_semi")
-    fixed = inv.alias("i").join(pct.alias("p"), ["technology", "period"]).select(
-        "technology", "period", (F.col("i.value") * F.col("p.value") / 100).alias("value"))
-    frames = [
-        _period_values(inv, "unit", "investment_cost", element=element),
-        _period_values(fixed, "unit", "fixed_cost", element=element),
-        _period_values(_resolved(catalogue, "variable_cost", 1.0).join(techs, "technology", "left_semi"),
-                       "unit", "variable_cost", element=element),
-        _period_values(_resolved(catalogue, "lifetime", 1.0).join(techs, "technology", "left_semi"),
-                       "unit", "lifetime", element=element),
-        _period_values(_resolved(catalogue, "efficiency", 1.0).join(techs, "technology", "left_semi"),
-                       "unit", "efficiency", element=element),
-    ]
+    resolved = cat.resolve_parameters(catalogue, COST_MODIFIERS).join(techs, "technology", "left_semi")
+    wide = resolved.groupBy("technology", "period").agg(
+        *[F.max(F.when(F.col("parameter") == p, F.col("value"))).alias(p) for p in COST_MODIFIERS])
+    wide = wide.withColumn("fixed_cost", F.col("investment_cost") * F.col("fixed_cost_pct") / 100)
+    period = F.concat(F.lit("y"), F.col("period").cast("string"))
+    frames = [value_rows(wide, "unit", [element], p, num=F.col(p), period=period)
+              for p in ("investment_cost", "fixed_cost", "variable_cost", "lifetime", "efficiency")]
     return regional(union_all(frames), None)
 
 
@@ -143,29 +140,53 @@ def existing_fleet(spark: SparkSession, base: str) -> DataFrame:
     return agg.join(active, ["commodity", "model_technology", "area_id"], "left_semi")
 
 
+def _point(cls, byname, parameter, kind, period=None, num=None, txt=None):
+    """One value point as a struct in the value-row layout (null fields where not given)."""
+    return F.struct(F.lit(cls).alias("cls"), byname.alias("byname"), F.lit(parameter).alias("parameter"),
+                    F.lit("Base").alias("alternative"), F.lit(kind).alias("kind"),
+                    (period if period is not None else F.lit(None)).cast("string").alias("period"),
+                    F.lit(None).cast("timestamp_ntz").alias("t"), F.lit(None).cast("int").alias("pos"),
+                    (num if num is not None else F.lit(None)).cast("double").alias("num"),
+                    (txt if txt is not None else F.lit(None)).cast("string").alias("txt"))
+
+
 def power_existing(spark: SparkSession, base: str) -> DataFrame:
+    """Existing units per NUTS2 region, emitted in one pass over the located fleet.
+
+    Every plant appears in every period, so a group's mean efficiency is the
+    same in each period and is taken from the first one; the inflow relation
+    is emitted once per group likewise.
+    """
     fleet = existing_fleet(spark, base)
-    unit = F.concat(F.col("model_technology"), F.lit("-existing"))
-    period = F.concat(F.lit("y"), F.col("period").cast("string"))
-    existing = value_rows(fleet, "unit", [unit], "existing", num=F.col("capacity_mw"),
-                                   period=period, region=F.col("area_id"))
-    eff = fleet.groupBy("model_technology", "area_id").agg(F.avg("efficiency").alias("eff"))
-    efficiency = value_rows(eff, "unit", [unit], "efficiency", num=F.col("eff"), region=F.col("area_id"))
-    flows = fleet.select("commodity", "model_technology", "area_id").distinct()
-    inflow = value_rows(flows, "node__to_unit", ["commodity", unit], "flow_fixed",
-                                 num=F.lit(0.0), region=F.col("area_id"))
-    catalogue = _inflated_catalogue(spark, base).filter(F.col("cat_year") == 2020)
-    cost = catalogue.filter(F.col("source") == "catalogue").join(
-        fleet.select(F.col("model_technology").alias("technology")).distinct(), "technology", "left_semi")
+    unit = F.array(F.concat(F.col("model_technology"), F.lit("-existing")))
+    first = F.col("period") == pl.PLANT_PERIODS[0]
+    points = F.array(
+        _point("unit", unit, "existing", "period_map",
+               period=F.concat(F.lit("y"), F.col("period").cast("string")), num=F.col("capacity_mw")),
+        F.when(first & F.col("efficiency").isNotNull(),
+               _point("unit", unit, "efficiency", "float", num=F.col("efficiency"))),
+        F.when(first, _point("node__to_unit", F.array(F.col("commodity"), unit[0]), "flow_fixed",
+                             "float", num=F.lit(0.0))))
+    fleet_values = fleet.select(F.col("area_id").alias("region"),
+                                F.inline(F.filter(points, lambda x: x.isNotNull()))) \
+        .filter(F.col("num").isNotNull())
+    techs = spark.createDataFrame(sorted({(row[4],) for row in PLANT_TAXONOMY}), "technology string")
+    cost = (_inflated_catalogue(spark, base)
+            .filter((F.col("source") == "catalogue") & (F.col("cat_year") == 2020)
+                    & F.col("parameter").isin("investment_cost", "variable_cost"))
+            .join(F.broadcast(techs), "technology", "left_semi"))
     scale = F.when(F.col("parameter") == "investment_cost", F.lit(1000.0)).otherwise(F.lit(1.0))
-    costs = regional(cost.filter(F.col("parameter").isin("investment_cost", "variable_cost"))
-                     .select("technology", "parameter", (F.col("value") * scale).alias("value"))
-                     .transform(lambda d: union_all([
-                         value_rows(d.filter(F.col("parameter") == p), "unit",
-                                    [F.concat(F.col("technology"), F.lit("-existing"))], p,
-                                    num=F.col("value"))
-                         for p in ("investment_cost", "variable_cost")])), None)
-    return union_all([existing, efficiency, inflow, costs]).select(*REGIONAL_COLUMNS)
+    costs = cost.filter(F.col("value").isNotNull()).select(
+        F.lit(None).cast("string").alias("region"),
+        F.inline(F.array(F.struct(F.lit("unit").alias("cls"),
+                                  F.array(F.concat(F.col("technology"), F.lit("-existing"))).alias("byname"),
+                                  F.col("parameter"), F.lit("Base").alias("alternative"),
+                                  F.lit("float").alias("kind"), F.lit(None).cast("string").alias("period"),
+                                  F.lit(None).cast("timestamp_ntz").alias("t"),
+                                  F.lit(None).cast("int").alias("pos"),
+                                  (F.col("value") * scale).alias("num"),
+                                  F.lit(None).cast("string").alias("txt")))))
+    return fleet_values.unionByName(costs).select(*REGIONAL_COLUMNS)
 
 
 def power_existing_import(spark: SparkSession, base: str) -> DataFrame:
@@ -293,15 +314,13 @@ def storage_cost_table(spark: SparkSession, base: str) -> DataFrame:
     catalogue = _inflated_catalogue(spark, base)
     techs = spark.createDataFrame([(x,) for x in STORAGE_TECHS], "technology string")
 
-    def res(parameter, modifier, name):
-        return cat.resolve_parameter(catalogue, parameter, modifier) \
-            .join(techs, "technology", "left_semi") \
-            .select("technology", "period", F.col("value").alias(name))
-    table = (res("investment_cost", 1000.0, "power_investment")
-             .join(res("storage_investment_cost", 1000.0, "energy_investment"), ["technology", "period"], "full")
-             .join(res("fixed_cost_pct", 1.0, "pct"), ["technology", "period"], "full")
-             .join(res("variable_cost", 1.0, "vc"), ["technology", "period"], "full")
-             .join(res("lifetime", 1.0, "lifetime"), ["technology", "period"], "full"))
+    names = {"investment_cost": "power_investment", "storage_investment_cost": "energy_investment",
+             "fixed_cost_pct": "pct", "variable_cost": "vc", "lifetime": "lifetime"}
+    modifiers = {"investment_cost": 1000.0, "storage_investment_cost": 1000.0, "fixed_cost_pct": 1.0,
+                 "variable_cost": 1.0, "lifetime": 1.0}
+    resolved = cat.resolve_parameters(catalogue, modifiers).join(techs, "technology", "left_semi")
+    table = resolved.groupBy("technology", "period").agg(
+        *[F.max(F.when(F.col("parameter") == p, F.col("value"))).alias(n) for p, n in names.items()])
     return table.select(
         "technology", "period", "power_investment", "energy_investment",
         (F.col("power_investment") * F.col("pct") / 100).alias("fixed_cost"),
