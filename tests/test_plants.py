@@ -12,6 +12,7 @@ CASES = [
     (pl.overlapping_regions, pl.OVERLAPPING_REGIONS_SQL),
     (pl.fleet_capacity_by_region, pl.FLEET_CAPACITY_BY_REGION_SQL),
     (pl.category_profile, pl.CATEGORY_PROFILE_SQL),
+    (pl.unlocated_plants, pl.UNLOCATED_PLANTS_SQL),
 ]
 
 

@@ -30,12 +30,13 @@ def shape_edges(shapes: DataFrame, key: str = "area_id") -> DataFrame:
                         nxt["x"].alias("x2"), nxt["y"].alias("y2"))
 
 
-def points_in_shapes(points: DataFrame, shapes: DataFrame, point_key: str = "point_id",
-                     shape_key: str = "area_id", cell_deg: float = 1.0,
-                     band_deg: float = 0.1) -> DataFrame:
-    """All (point, shape) pairs where the point is strictly inside the shape.
+def point_shape_relations(points: DataFrame, shapes: DataFrame, point_key: str = "point_id",
+                          shape_key: str = "area_id", cell_deg: float = 1.0,
+                          band_deg: float = 0.1) -> DataFrame:
+    """(point, shape, inside, on_edge) for every point within a shape's bounding box.
 
     ``points`` has (point_key, x, y); ``shapes`` has (shape_key, shape).
+    ``inside`` is strict: inside the outer ring, outside every hole, on no edge.
     """
     edges = shape_edges(shapes, shape_key)
     outer = edges.filter(F.col("ring") == 0)
@@ -76,5 +77,14 @@ def points_in_shapes(points: DataFrame, shapes: DataFrame, point_key: str = "poi
         F.max(F.when(F.col("ring") == 0, F.col("odd"))).alias("in_outer"),
         F.max(F.when(F.col("ring") > 0, F.col("odd"))).alias("in_hole"),
         F.max("edge").alias("on_edge"))
-    return per_shape.filter(F.col("in_outer") & ~F.coalesce(F.col("in_hole"), F.lit(False))
-                            & ~F.col("on_edge")).select(point_key, shape_key)
+    inside = (F.coalesce(F.col("in_outer"), F.lit(False))
+              & ~F.coalesce(F.col("in_hole"), F.lit(False)) & ~F.col("on_edge"))
+    return per_shape.select(point_key, shape_key, inside.alias("inside"), "on_edge")
+
+
+def points_in_shapes(points: DataFrame, shapes: DataFrame, point_key: str = "point_id",
+                     shape_key: str = "area_id", cell_deg: float = 1.0,
+                     band_deg: float = 0.1) -> DataFrame:
+    """All (point, shape) pairs where the point is strictly inside the shape."""
+    rel = point_shape_relations(points, shapes, point_key, shape_key, cell_deg, band_deg)
+    return rel.filter(F.col("inside")).select(point_key, shape_key)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.functions.numbers import nan_to_null
-from wattlake.operators.spatial import points_in_shapes
+from wattlake.operators.spatial import point_shape_relations, points_in_shapes
 from wattlake.sources.tables import Tables
 
 MISSING_MARKERS = ("unknown", "not found")
@@ -105,6 +105,27 @@ def overlapping_regions(spark: SparkSession, base: str, level: str = "NUTS2") ->
                         F.size("hits").alias("n_areas"))
 
 
+def unlocated_plants(spark: SparkSession, base: str, level: str = "NUTS2") -> DataFrame:
+    """Plants that get no region, with the reason, to fix coordinates or shapes.
+
+    reason: 'no_coordinates' (lat or lon missing), 'on_edge' (on an edge or
+    vertex of a shape and inside none), else 'outside' (in no shape: in a
+    gap, a hole or off the map).
+    """
+    t = Tables(spark, base)
+    plants = clean_plants(t.plants, t.areas).select("plant_id", "lon", "lat")
+    shapes = t.areas.filter((F.col("level") == level) & F.col("shape").isNotNull()) \
+        .select("area_id", "shape")
+    rel = point_shape_relations(plants.select("plant_id", F.col("lon").alias("x"), F.col("lat").alias("y")),
+                                shapes, "plant_id", "area_id")
+    per_plant = rel.groupBy("plant_id").agg(F.max("inside").alias("inside"),
+                                            F.max("on_edge").alias("on_edge"))
+    out = plants.join(per_plant, "plant_id", "left").filter(~F.coalesce(F.col("inside"), F.lit(False)))
+    reason = (F.when(F.col("lat").isNull() | F.col("lon").isNull(), "no_coordinates")
+              .when(F.coalesce(F.col("on_edge"), F.lit(False)), "on_edge").otherwise("outside"))
+    return out.select("plant_id", "lon", "lat", reason.alias("reason"))
+
+
 def fleet_by_region(plants: DataFrame, regions: DataFrame, survival: DataFrame) -> DataFrame:
     """Surviving capacity, mean efficiency and plant count per fuel, technology, region, period."""
     rows = (plants.select("plant_id", "fueltype", "technology", "efficiency")
@@ -274,6 +295,14 @@ SELECT * FROM agg a WHERE (SELECT sum(b.capacity_mw) FROM agg b
   WHERE b.fueltype IS NOT DISTINCT FROM a.fueltype AND b.technology IS NOT DISTINCT FROM a.technology
     AND b.area_id = a.area_id) > 0""")
 
+UNLOCATED_PLANTS_SQL = "WITH " + _CLEAN_PLANTS_SQL + "," + _INSIDE_SQL + r""",
+edge AS (SELECT plant_id, bool_or(edge) AS e FROM per_ring GROUP BY 1)
+SELECT c.plant_id, c.lon, c.lat,
+  CASE WHEN c.lat IS NULL OR c.lon IS NULL THEN 'no_coordinates'
+       WHEN coalesce(e.e, false) THEN 'on_edge' ELSE 'outside' END AS reason
+FROM clean c LEFT JOIN edge e USING (plant_id)
+WHERE c.plant_id NOT IN (SELECT plant_id FROM inside)"""
+
 CATEGORY_PROFILE_SQL = "WITH " + _CLEAN_PLANTS_SQL + r"""
 SELECT 'fueltype' AS grouping, fueltype, NULL AS technology, NULL AS set_type, count(DISTINCT plant_id) AS n_plants FROM clean GROUP BY 2
 UNION ALL SELECT 'technology', NULL, technology, NULL, count(DISTINCT plant_id) FROM clean GROUP BY 3
