@@ -25,10 +25,11 @@ def test_stream_matches_batch_answer_across_restart(spark, sf0001):
     inbox = os.path.join(root, "inbox")
     os.makedirs(inbox)
     state = os.path.join(root, "state")
-    _deliver(src, inbox, 4, range(0, 2))
-    d.run_delivery_stream(spark, inbox, state)
-    _deliver(src, inbox, 4, range(2, 4))
-    d.run_delivery_stream(spark, inbox, state)
+    _deliver(src, inbox, 5, range(0, 3))
+    d.run_delivery_stream(spark, inbox, state, compact_every=2)
+    _deliver(src, inbox, 5, range(3, 5))
+    d.run_delivery_stream(spark, inbox, state, compact_every=2)
+    assert os.path.isdir(os.path.join(state, "compacted_updates", "upto=3"))
     assert_same(d.upserted(spark, state), sf0001, d.PROFILE_STREAM_UPSERT_SQL)
     assert_same(d.totals(spark, state), sf0001, d.HOURLY_COUNTRY_TOTALS_STREAM_SQL)
 

@@ -14,8 +14,13 @@ only from earlier batches, so a batch replayed after a failure rewrites the
 same rows: nothing is lost or counted twice. Offsets live in the query's
 checkpoint folder, so a restarted query resumes after the last committed batch.
 
-The upserted table is the latest value per cell over all update partitions;
-the totals are the sums of the deltas per group.
+Every ``compact_every`` batches the history is folded into
+``compacted_updates/upto=N`` and ``compacted_deltas/upto=N``; readers start
+from the newest compaction and add only later batch partitions, so the work
+per batch does not grow with the number of batches already processed.
+
+The upserted table is the latest value per cell over the compaction and the
+later update partitions; the totals are the sums of the deltas per group.
 """
 
 from __future__ import annotations
@@ -45,11 +50,71 @@ def _rank(prefix: str):
                     F.col(f"{prefix}value"), F.col(f"{prefix}country"))
 
 
-def _stored(spark: SparkSession, state_dir: str, below_batch: int) -> DataFrame | None:
-    path = os.path.join(state_dir, "updates")
+def _compactions(spark: SparkSession, state_dir: str, kind: str) -> list[int]:
+    """Batch ids of completed compactions (folders ``upto=N`` holding a _SUCCESS marker)."""
+    path = os.path.join(state_dir, f"compacted_{kind}")
     if not _has_parquet(spark, path):
+        return []
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    done = []
+    for status in fs.listStatus(jvm_path):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(
+                spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            done.append(int(name[len("upto="):]))
+    return sorted(done)
+
+
+def _state(spark: SparkSession, state_dir: str, kind: str, below_batch: int) -> DataFrame | None:
+    """Rows of ``kind`` ('updates' or 'deltas') from batches before ``below_batch``.
+
+    Reads the newest compaction taken before that batch plus the batch
+    partitions after it, so a reader never scans the whole history.
+    """
+    done = [c for c in _compactions(spark, state_dir, kind) if c < below_batch]
+    path = os.path.join(state_dir, kind)
+    parts = []
+    lower = -1
+    if done:
+        lower = done[-1]
+        parts.append(spark.read.parquet(os.path.join(state_dir, f"compacted_{kind}", f"upto={lower}")))
+    if _has_parquet(spark, path):
+        recent = spark.read.parquet(path).filter(
+            (F.col("batch_id") > lower) & (F.col("batch_id") < below_batch)).drop("batch_id")
+        parts.append(recent)
+    if not parts:
         return None
-    return spark.read.parquet(path).filter(F.col("batch_id") < below_batch)
+    out = parts[0]
+    for extra in parts[1:]:
+        out = out.unionByName(extra)
+    return out
+
+
+def _stored(spark: SparkSession, state_dir: str, below_batch: int) -> DataFrame | None:
+    return _state(spark, state_dir, "updates", below_batch)
+
+
+def _sum_deltas(deltas: DataFrame) -> DataFrame:
+    return deltas.groupBy(*GROUP_KEY).agg(F.sum("d_total").alias("d_total"),
+                                          F.sum("d_count").alias("d_count"),
+                                          F.sum("d_rows").alias("d_rows"))
+
+
+def compact(spark: SparkSession, state_dir: str, upto_batch: int) -> None:
+    """Fold every batch up to ``upto_batch`` into one latest-value and one delta table.
+
+    Written to ``compacted_*/upto=N`` (overwritten if replayed); later readers
+    start from it. Superseded partitions stay in place and are never read.
+    """
+    updates = _state(spark, state_dir, "updates", upto_batch + 1)
+    deltas = _state(spark, state_dir, "deltas", upto_batch + 1)
+    if updates is not None:
+        _latest(updates).write.mode("overwrite").parquet(
+            os.path.join(state_dir, "compacted_updates", f"upto={upto_batch}"))
+    if deltas is not None:
+        _sum_deltas(deltas).write.mode("overwrite").parquet(
+            os.path.join(state_dir, "compacted_deltas", f"upto={upto_batch}"))
 
 
 def _has_parquet(spark: SparkSession, path: str) -> bool:
@@ -58,7 +123,8 @@ def _has_parquet(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm_path)
 
 
-def apply_batch(spark: SparkSession, state_dir: str, batch: DataFrame, batch_id: int) -> None:
+def apply_batch(spark: SparkSession, state_dir: str, batch: DataFrame, batch_id: int,
+                compact_every: int = 10) -> None:
     """Fold one micro-batch into the stored state (idempotent per batch_id)."""
     new = _latest(batch).persist()
     stored = _stored(spark, state_dir, batch_id)
@@ -83,23 +149,24 @@ def apply_batch(spark: SparkSession, state_dir: str, batch: DataFrame, batch_id:
         (-F.col("old_value")).alias("d_total"),
         F.when(F.col("old_value").isNotNull(), -1).otherwise(0).alias("d_count"),
         F.lit(-1).alias("d_rows"))
-    deltas = plus.unionByName(minus).groupBy(*GROUP_KEY).agg(
-        F.sum("d_total").alias("d_total"), F.sum("d_count").alias("d_count"),
-        F.sum("d_rows").alias("d_rows"))
-    deltas.write.mode("overwrite").parquet(
+    _sum_deltas(plus.unionByName(minus)).write.mode("overwrite").parquet(
         os.path.join(state_dir, "deltas", f"batch_id={batch_id}"))
     new.unpersist()
+    if compact_every > 0 and (batch_id + 1) % compact_every == 0:
+        compact(spark, state_dir, batch_id)
 
 
 def run_delivery_stream(spark: SparkSession, source_dir: str, state_dir: str,
-                        glob: str = "*.parquet", files_per_batch: int = 1) -> None:
+                        glob: str = "*.parquet", files_per_batch: int = 1,
+                        compact_every: int = 10) -> None:
     """Process every delivery file available now, then stop (resumable)."""
     stream = (spark.readStream.schema(SCHEMAS["profile_points"])
               .option("pathGlobFilter", glob)
               .option("maxFilesPerTrigger", files_per_batch)
               .parquet(source_dir))
     query = (stream.writeStream
-             .foreachBatch(lambda df, batch_id: apply_batch(spark, state_dir, df, batch_id))
+             .foreachBatch(lambda df, batch_id: apply_batch(spark, state_dir, df, batch_id,
+                                                            compact_every))
              .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
              .trigger(availableNow=True)
              .start())
@@ -108,13 +175,13 @@ def run_delivery_stream(spark: SparkSession, source_dir: str, state_dir: str,
 
 def upserted(spark: SparkSession, state_dir: str) -> DataFrame:
     """Latest value per (file_name, area, ts_text) over all processed batches."""
-    return _latest(spark.read.parquet(os.path.join(state_dir, "updates"))).select(
+    return _latest(_state(spark, state_dir, "updates", 2**62)).select(
         *CELL_KEY, "value", "received_at")
 
 
 def totals(spark: SparkSession, state_dir: str) -> DataFrame:
     """Hourly totals per (file_name, country, ts_text) with late corrections applied."""
-    deltas = spark.read.parquet(os.path.join(state_dir, "deltas"))
+    deltas = _state(spark, state_dir, "deltas", 2**62)
     agg = deltas.groupBy(*GROUP_KEY).agg(F.sum("d_total").alias("total"),
                                          F.sum("d_count").alias("n_areas"),
                                          F.sum("d_rows").alias("n_rows"))
