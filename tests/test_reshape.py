@@ -75,3 +75,21 @@ def test_screen_routes_and_user_values(spark):
     switches = spark.createDataFrame([("CCGT", "invest", "cumulative_limits")], "name string, setting string, txt string")
     got = [(tuple(x.byname), x.parameter, x.txt) for x in r.map_user_values(ents, rules, switches).collect()]
     assert got == [(("CCGT",), "investment_method", "cumulative_limits")]
+
+
+def test_fleet_scenarios_and_route_costs(spark):
+    from wattlake.operators.transport import fleet_scenarios, route_costs
+    fleet = spark.createDataFrame([("BE", "car", 2030, "GA", 2000.0, 0.5)],
+                                  "region string, vehicle string, year int, scenario string, fleet double, fuel_share double")
+    prof = spark.createDataFrame([("BE", "car", 2030, 0, 2.0, 7.0)],
+                                 "region string, vehicle string, year int, h int, demand double, peak double")
+    got = {x.flex: (x.fixed_demand, x.flexible_demand, x.flexible_power)
+           for x in fleet_scenarios(fleet, prof).collect()}
+    assert got[0.0] == (2.0, 0.0, 0.0)
+    assert got[0.1] == pytest.approx((1.8, 0.2, 0.7))
+    routes = spark.createDataFrame([(1, "port", "BE", 10.0, True), (2, "port", "NL", 5.0, False)],
+                                   "route_id int, from_node string, to_node string, distance double, is_road boolean")
+    tariffs = spark.createDataFrame([("H2", "road", 1.0), ("H2", "road", 2.0), ("H2", "maritime", 0.4)],
+                                    "commodity string, mode string, tariff double")
+    got = sorted((x.route_id, x.cost) for x in route_costs(routes, tariffs).collect())
+    assert got == [(1, 15.0), (2, 2.0)]
