@@ -124,3 +124,11 @@ def test_rescale_profile_with_and_without_annual_flow(spark):
     assert out == {("a", "flow_profile"): -500.0, ("a", "flow_annual"): 2.0, ("b", "flow_profile"): -0.5}
     with pytest.raises(ValueError):
         m.rescale(vals, "GW", "euro")
+
+
+def test_built_model_is_consistent(spark, sf001, odd):
+    from wattlake.plans import assembly
+    for base in (sf001, odd):
+        assert assembly.model_integrity(spark, base).count() == 0
+    screened = assembly.asset_screening(spark, sf001)
+    assert screened.filter("kept and reason is not null").count() == 0

@@ -163,6 +163,14 @@ def decode_values(docs: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ merge and checks
 
+def tag_repeats(models: list[Model]) -> DataFrame:
+    """All values of the models with ``copies``: how often their key occurs overall."""
+    values = union_all([m.values for m in models])
+    keyed = values.withColumn("_key", F.struct(*[F.col(k) for k in VALUE_KEY]))
+    counts = keyed.groupBy("_key").agg(F.count("*").alias("copies"))
+    return keyed.join(counts, "_key").select(*VALUE_COLUMNS, "copies")
+
+
 def merge_models(models: list[Model]) -> tuple[Model, DataFrame]:
     """Union models: repeated entities are skipped, repeated value keys rejected.
 
@@ -170,12 +178,9 @@ def merge_models(models: list[Model]) -> tuple[Model, DataFrame]:
     occurs more than once, with the number of copies).
     """
     entities = union_all([m.entities for m in models]).distinct()
-    values = union_all([m.values for m in models])
-    keyed = values.withColumn("_key", F.struct(*[F.col(k) for k in VALUE_KEY]))
-    counts = keyed.groupBy("_key").agg(F.count("*").alias("copies"))
-    tagged = keyed.join(counts, "_key")
+    tagged = tag_repeats(models)
     merged = tagged.filter(F.col("copies") == 1).select(*VALUE_COLUMNS)
-    rejected = tagged.filter(F.col("copies") > 1).select(*VALUE_COLUMNS, "copies")
+    rejected = tagged.filter(F.col("copies") > 1)
     return Model(entities, merged), rejected
 
 

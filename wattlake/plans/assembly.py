@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wattlake.operators.model import (VALUE_COLUMNS, Model, decode_values, encode_values,
                                       flat, integrity_violations, map_entities, merge_models,
-                                      regrid_values, rescale, union_all)
+                                      regrid_values, rescale, tag_repeats, union_all)
 from wattlake.plans import grid, sectors
 from wattlake.session import work_dir
 from wattlake.sources.tables import Tables
@@ -135,7 +135,13 @@ def entity_mapping(spark: SparkSession, base: str) -> DataFrame:
 
 
 def screen(values: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Kept and dropped units with the reason.
+    """Kept and dropped units (see :func:`screen_decisions`)."""
+    judged = screen_decisions(values)
+    return judged.filter(F.col("reason").isNull()), judged.filter(F.col("reason").isNotNull())
+
+
+def screen_decisions(values: DataFrame) -> DataFrame:
+    """Every unit with the reason it is dropped (null when kept).
 
     Dropped: units that may not invest and have no stock; renewables without
     a potential or a profile; hydro without capacity.
@@ -160,17 +166,16 @@ def screen(values: DataFrame) -> tuple[DataFrame, DataFrame]:
                     "no_potential_or_profile")
               .when(is_hydro & F.col("region").isNotNull()
                     & (F.coalesce(F.col("capacity"), F.lit(0.0)) == 0), "no_capacity"))
-    judged = per_unit.withColumn("reason", reason)
-    return judged.filter(F.col("reason").isNull()), judged.filter(F.col("reason").isNotNull())
+    return per_unit.withColumn("reason", reason)
 
 
 def asset_screening(spark: SparkSession, base: str) -> DataFrame:
     """Units and the screening decision, at the model level."""
     parts = sector_values(spark, base, ("power_existing", "power_candidates", "renewables", "hydro"))
     vals = to_level(spark, base, union_all(list(parts.values())), "PECD1")
-    kept, dropped = screen(vals)
-    return kept.withColumn("kept", F.lit(True)).unionByName(dropped.withColumn("kept", F.lit(False))) \
-        .select(F.array_join("byname", "__").alias("unit"), "region", "kept", "reason")
+    judged = screen_decisions(vals)
+    return judged.select(F.array_join("byname", "__").alias("unit"), "region",
+                         F.col("reason").isNull().alias("kept"), "reason")
 
 
 def finalize_nodes(values: DataFrame, edges: DataFrame) -> DataFrame:
@@ -197,8 +202,9 @@ def _edges(values: DataFrame) -> DataFrame:
 
 def node_finalization(spark: SparkSession, base: str) -> DataFrame:
     """Typed model nodes with commodity prices and CO2 content attached."""
+    work_dir(spark)
     parts = sector_values(spark, base, ("commodities", "power_existing", "transmission", "gas_network"))
-    vals = union_all(list(parts.values()))
+    vals = union_all(list(parts.values())).checkpoint()
     nodes = finalize_nodes(vals, _edges(vals))
     price = vals.filter((F.col("cls") == "node") & (F.col("parameter") == "price")) \
         .groupBy(F.element_at("byname", 1).alias("node")).agg(
@@ -275,9 +281,13 @@ def merge_sector_models(spark: SparkSession, base: str) -> tuple[Model, DataFram
 
 def merge_models_query(spark: SparkSession, base: str) -> DataFrame:
     """Union of sector models; repeated value keys are rejected and listed with a flag."""
-    merged, rejected = merge_sector_models(spark, base)
-    return flat(merged.values).withColumn("rejected", F.lit(False)).unionByName(
-        flat(rejected.drop("copies")).withColumn("rejected", F.lit(True)))
+    parts = sector_values(spark, base, ("commodities", "transmission", "gas_network", "power_candidates"))
+    models = [Model(v.select("cls", "byname").distinct(), v.select(*VALUE_COLUMNS)) for v in parts.values()]
+    tagged = tag_repeats(models)
+    return tagged.select(
+        "cls", F.array_join("byname", "__").alias("name"),
+        *[c for c in VALUE_COLUMNS if c not in ("cls", "byname")],
+        (F.col("copies") > 1).alias("rejected"))
 
 
 def value_encoding(spark: SparkSession, base: str) -> DataFrame:

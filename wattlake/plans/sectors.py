@@ -219,10 +219,15 @@ def renewables(spark: SparkSession, base: str) -> DataFrame:
     catalogue = _inflated_catalogue(spark, base)
     techs = spark.createDataFrame([(x,) for x in RENEWABLE_TECHS], "technology string")
     costs = technology_costs(catalogue, techs)
-    links = t.area_links.filter(F.col("potential") > 0).select("source", "potential").distinct()
-    potential = links.groupBy("source").agg(F.max("potential").alias("p"))
+    # Installable potential is read at one level per technology: onshore
+    # NUTS2 areas for solar and onshore wind, offshore areas for offshore wind.
+    links = t.area_links.filter(F.col("potential") > 0) \
+        .select("from_level", "source", "potential").distinct()
+    potential = links.groupBy("from_level", "source").agg(F.max("potential").alias("p"))
     pot_rows = union_all([
-        value_rows(potential, "unit", [F.lit(tech)], "potential", num=F.col("p"), region=F.col("source")) for tech in ("solar-pv", "wind-on")])
+        value_rows(potential.filter(F.col("from_level") == level), "unit", [F.lit(tech)], "potential",
+                   num=F.col("p"), region=F.col("source"))
+        for tech, level in (("solar-pv", "NUTS2"), ("wind-on", "NUTS2"), ("wind-off", "OFF2"))])
     avail = pr.renewable_availability(spark, base)
     profile_tech = F.when(F.col("kind") == "pv", "solar-pv").otherwise("wind-on")
     profiles = value_rows(avail, "unit", [profile_tech], "availability",
