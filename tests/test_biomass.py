@@ -1,4 +1,4 @@
-"""Biomass jobs against their reference SQL, on regular and odd-row tables."""
+"""Biomass jobs against their result SQL, on regular and odd-row tables."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Catalogue, price and grid jobs against their reference SQL."""
+"""Catalogue, price and grid jobs against their result SQL."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Plant register jobs against their reference SQL, plus model-quality checks."""
+"""Plant register jobs against their result SQL, plus model-quality checks."""
 
 import pytest
 

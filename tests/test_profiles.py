@@ -1,4 +1,4 @@
-"""Hourly series jobs against their reference SQL, plus calendar and quantile laws."""
+"""Hourly series jobs against their result SQL, plus calendar and quantile laws."""
 
 import pytest
 from pyspark.sql import functions as F

@@ -387,7 +387,7 @@ def supply_map_rows(spark: SparkSession, base: str, scenario: str = "high",
         F.row_number().over(Window.orderBy("area_id")).alias("row_no"))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ result SQL
 # DuckDB statements over the raw tables (registered as views under their
 # names) that state what the jobs above return; tests compare both.
 

@@ -217,7 +217,7 @@ def candidate_expansion(spark: SparkSession, base: str, year: int = 2030,
             .select("technology", "area_id"))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ result SQL
 
 _TYPED_CATALOGUE_SQL = r"""
 raw AS (SELECT *, row_number() OVER () AS ord FROM tech_params),

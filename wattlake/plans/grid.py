@@ -113,7 +113,7 @@ def area_shape_vertices(spark: SparkSession, base: str, level: str = "NUTS2") ->
     return shape_vertices(Tables(spark, base).areas, level)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ result SQL
 
 NETWORK_NODES_SQL = r"""
 SELECT DISTINCT carrier, from_node AS node FROM grid_lines

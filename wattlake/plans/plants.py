@@ -208,7 +208,7 @@ def plant_efficiency_imputation(spark: SparkSession, base: str) -> DataFrame:
     return efficiency_model(plant_register_load(spark, base))[0]
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ result SQL
 
 _CLEAN_PLANTS_SQL = r"""
 names AS (SELECT area_id, first(area_name) AS area_name FROM areas WHERE level = 'PECD1' GROUP BY 1),

@@ -81,7 +81,7 @@ def fill_periods(spark: SparkSession, base: str, method: str = "mid") -> DataFra
     return fuel.select("commodity", F.inline(points))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ result SQL
 
 _FACTORS_SQL = r"""
 cy AS (SELECT DISTINCT currency_year FROM (SELECT currency_year FROM tech_params

@@ -304,7 +304,7 @@ def profile_quantiles(spark: SparkSession, base: str, qs=(0.5, 0.9, 0.99),
         .select("kind", "country", "weather_year", "q", "value", "n")
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ result SQL
 
 _PLAIN = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 _ZONED = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}"

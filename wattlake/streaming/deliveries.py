@@ -209,7 +209,7 @@ def hourly_country_totals_stream(spark: SparkSession, base: str) -> DataFrame:
     return totals(spark, state)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ result SQL
 
 PROFILE_STREAM_UPSERT_SQL = r"""
 SELECT file_name, area, ts_text,
