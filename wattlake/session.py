@@ -37,17 +37,13 @@ def work_dir(spark: SparkSession) -> str:
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``; a job
     never invents a machine-local folder there. Only when nothing is set (a
-    local session, as in tests) a fresh temporary folder is taken and
-    registered as the checkpoint folder.
+    local session, as in tests) a fresh temporary folder is registered as the
+    session's checkpoint folder; later calls return that same folder.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if conf_dir:
-        spark.sparkContext.setCheckpointDir(conf_dir)
-        return conf_dir.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    local = tempfile.mkdtemp(prefix="wattlake-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    conf_dir = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
+    sc.setCheckpointDir(conf_dir or tempfile.mkdtemp(prefix="wattlake-"))
+    return sc.getCheckpointDir().rstrip("/")
