@@ -10,7 +10,9 @@ import os
 import duckdb
 
 TABLES = ["areas", "area_links", "plants", "tech_params", "price_index", "fuel_prices",
-          "biomass_types", "biomass_cells", "grid_lines", "profile_points"]
+          "biomass_types", "biomass_cells", "grid_lines", "profile_points", "energy_sites",
+          "country_series", "sector_figures", "industry_routes", "ev_profiles", "transport_costs",
+          "documents", "pages", "benchmark", "labels", "conversations"]
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
