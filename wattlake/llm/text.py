@@ -20,9 +20,43 @@ def encode(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "replace")
 
 
-def lower_words(text: str | None) -> list[bytes]:
-    """Words with A-Z in lower case."""
-    return encode(text).translate(LOWER_ASCII).split()
+def lower(text: str | None) -> bytes:
+    """UTF-8 text with A-Z in lower case."""
+    return encode(text).translate(LOWER_ASCII)
+
+
+SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+BYTE_VALUES = np.array([int.from_bytes(hashlib.sha256(b"byte %d" % i).digest()[:8], "little")
+                        for i in range(256)], dtype=np.uint64)
+# Powers of an odd base and of its inverse modulo 2**64.
+BASE = 0x5851F42D4C957F2D
+POWERS = {"base": np.ones(1, dtype=np.uint64), "inverse": np.ones(1, dtype=np.uint64)}
+
+
+def powers(kind: str, n: int) -> np.ndarray:
+    if len(POWERS[kind]) < n:
+        step = BASE if kind == "base" else pow(BASE, -1, 1 << 64)
+        steps = np.full(max(n, 2 * len(POWERS[kind])), step, dtype=np.uint64)
+        steps[0] = 1
+        POWERS[kind] = np.cumprod(steps)
+    return POWERS[kind][:n]
+
+
+def word_hashes(raw: bytes) -> np.ndarray:
+    """A 64-bit hash per word of a UTF-8 text, the same in every process.
+
+    A running polynomial sum over the bytes gives each word's hash as the
+    difference of two of its values.
+    """
+    data = np.frombuffer(raw, dtype=np.uint8)
+    inside = np.zeros(len(data) + 2, dtype=np.int8)
+    inside[1:-1] = ~SPACE[data]
+    edges = np.flatnonzero(np.diff(inside))
+    starts, ends = edges[::2], edges[1::2]
+    total = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(BYTE_VALUES[data] * powers("base", len(data)), out=total[1:])
+    return mix((total[ends] - total[starts]) * powers("inverse", len(data) + 1)[starts]
+               + (ends - starts).astype(np.uint64))
 
 
 def mix(h: np.ndarray) -> np.ndarray:
