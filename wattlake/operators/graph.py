@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattlake.session import work_dir
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """Label every node that ends an edge with the smallest node of its component.
 
     Min-label propagation with pointer jumping: each round a node takes the
@@ -25,7 +25,7 @@ def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int
             .checkpoint())
     labels = (both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label"))
               .withColumnRenamed("a", "node").checkpoint())
-    for _ in range(max_rounds):
+    while True:
         from_neighbours = (both.join(labels.withColumnRenamed("node", "b"), "b")
                            .groupBy("a").agg(F.min("label").alias("nbr")))
         stepped = (labels.join(from_neighbours.withColumnRenamed("a", "node"), "node", "left")
@@ -40,5 +40,4 @@ def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int
                    .filter(F.col("n.label") != F.col("o.label")).limit(1).count())
         labels = jumped
         if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+            return labels.select("node", F.col("label").alias("component"))
