@@ -59,8 +59,12 @@ def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["n_shingles", "set_id", "signature"]).assign(doc_id=batch["doc_id"])
 
 
-def plant(depth: int, orders: int):
-    """Rows of one forest: per document and order its region and the values that follow, for sorting."""
+def plant(depth: int, orders: int, marked: bool):
+    """Rows of one forest: per document and order its region.
+
+    ``marked`` adds what a region's members are compared by: the values that
+    follow the region's prefix, for sorting, and a byte of each signature value.
+    """
     rng = np.random.default_rng(depth)
     picks = np.array([rng.permutation(VALUES)[:depth + 4] for _ in range(orders)])
     salt = mix(np.arange(1, orders + 1, dtype=np.uint64))
@@ -68,67 +72,74 @@ def plant(depth: int, orders: int):
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.iloc[at:at + 1000]
+            for at in range(0, len(batch), 500):
+                part = batch.iloc[at:at + 500]
                 values = np.frombuffer(b"".join(part["signature"]), dtype=np.uint16).reshape(-1, VALUES)
                 taken = values[:, picks].astype(np.uint64)
                 region = mix((taken[:, :, :depth] * factors).sum(axis=2, dtype=np.uint64) + salt)
-                after = taken[:, :, depth:] @ np.array([1 << 48, 1 << 32, 1 << 16, 1], dtype=np.uint64)
-                yield pd.DataFrame({
-                    "region": region.ravel().view(np.int64), "following": after.ravel().view(np.int64),
-                    "node": np.repeat(part["node"].to_numpy(), orders),
-                    "n": np.repeat(part["n_shingles"].to_numpy(), orders)})
+                out = {"region": region.ravel().view(np.int64), "node": np.repeat(part["node"].to_numpy(), orders),
+                       "n": np.repeat(part["n_shingles"].to_numpy(), orders)}
+                if marked:
+                    after = taken[:, :, depth:] @ np.array([1 << 48, 1 << 32, 1 << 16, 1], dtype=np.uint64)
+                    out["following"] = after.ravel().view(np.int64)
+                    out["marks"] = np.repeat(np.array([v.tobytes() for v in values.astype(np.uint8)], dtype=object), orders)
+                yield pd.DataFrame(out)
     return rows
 
 
+def company(percent: int):
+    """Nodes that share a region with one of fitting set size, from rows sorted by region and size."""
+    def nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last = pd.DataFrame({"region": [], "node": [], "n": []}, dtype="int64")
+        for batch in batches:
+            both = pd.concat([last, batch[["region", "node", "n"]]])
+            region, node, n = (both[c].to_numpy() for c in ("region", "node", "n"))
+            near = (region[1:] == region[:-1]) & (100 * n[:-1] >= percent * n[1:])
+            yield pd.DataFrame({"node": np.unique(np.concatenate([node[1:][near], node[:-1][near]]))})
+            last = both.iloc[-1:]
+    return nodes
+
+
 def meet(percent: int):
     """Candidate pairs from rows sorted by region and following values.
 
-    Holds at most CROWDED members of a region. Pairs whose set sizes rule the
-    similarity out are left out. Members of a crowded region are also returned
-    paired with themselves, as a mark.
+    Pairs are left out if their set sizes, or their signatures by more than
+    five standard deviations, rule the similarity out. Holds at most CROWDED
+    members of a region. Members of a crowded region are also returned paired
+    with themselves, as a mark.
     """
+    p = percent / 100
+    least = VALUES * p - 5 * (VALUES * p * (1 - p)) ** 0.5
+
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        region, members, crowded = None, [], False
+        marks = np.zeros((CROWDED, VALUES), dtype=np.uint8)
+        nodes, sizes = np.zeros(CROWDED, dtype=np.int64), np.zeros(CROWDED, dtype=np.int64)
+        region, held, crowded = None, 0, False
         for batch in batches:
-            a, b = [], []
-
-            def join(one, others, a=a, b=b):
-                for other in others:
-                    if 100 * min(one[1], other[1]) >= percent * max(one[1], other[1]):
-                        a.append(min(one[0], other[0]))
-                        b.append(max(one[0], other[0]))
-
-            for key, node, n in zip(batch["region"].tolist(), batch["node"].tolist(), batch["n"].tolist()):
+            found = [np.zeros((0, 2), dtype=np.int64)]
+            for key, node, n, own in zip(*(batch[c] for c in ("region", "node", "n", "marks"))):
+                own = np.frombuffer(own, dtype=np.uint8)
                 if key != region:
-                    region, members, crowded = key, [], False
-                if len(members) == CROWDED and not crowded:
-                    crowded = True
-                    a.extend(m[0] for m in members)
-                    b.extend(m[0] for m in members)
-                join((node, n), members[-1:] if crowded else members)
+                    region, held, crowded = key, 0, False
+                elif held == CROWDED:  # from here on only the last member is kept
+                    found.append(np.stack([nodes, nodes], axis=1))
+                    marks[0], nodes[0], sizes[0] = marks[-1], nodes[-1], sizes[-1]
+                    held, crowded = 1, True
+                if held:
+                    fits = (100 * np.minimum(sizes[:held], n) >= percent * np.maximum(sizes[:held], n)) \
+                        & ((marks[:held] == own).sum(axis=1) >= least)
+                    if fits.any():
+                        others = nodes[:held][fits]
+                        found.append(np.stack([np.minimum(others, node), np.maximum(others, node)], axis=1))
                 if crowded:
-                    a.append(node)
-                    b.append(node)
-                    members = [(node, n)]
-                else:
-                    members.append((node, n))
-            yield pd.DataFrame({"a": a, "b": b}, dtype="int64")
+                    found.append(np.array([[node, node]]))
+                    held = 0
+                marks[held], nodes[held], sizes[held] = own, node, n
+                held += 1
+            yield pd.DataFrame(np.concatenate(found), columns=["a", "b"])
     return pairs
 
 
-def similar(percent: int):
-    """Whether two signatures may belong to sets of at least ``percent`` similarity (5 deviations allowed)."""
-    p = percent / 100
-    least = VALUES * p - 5 * (VALUES * p * (1 - p)) ** 0.5
-
-    @F.pandas_udf("boolean")
-    def check(a: pd.Series, b: pd.Series) -> pd.Series:
-        left, right = (np.frombuffer(b"".join(x), dtype=np.uint16).reshape(-1, VALUES) for x in (a, b))
-        return pd.Series((left == right).sum(axis=1) >= least)
-    return check
-
-
 def linked(percent: int):
     """Whether the full shingle sets of two texts have at least ``percent`` similarity."""
     @F.pandas_udf("boolean")
@@ -165,25 +176,30 @@ def group_near_dups(spark: SparkSession, docs: DataFrame, percent: int = 85) ->
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"),
         F.first("signature").alias("signature")), "nodes")
 
-    candidates, planted = None, nodes
+    # Most documents share no region with another; only the rest carry their signatures on.
+    depth, orders = FOREST[0]
+    social = (nodes.mapInPandas(plant(depth, orders, False), "region long, node long, n long")
+              .repartition("region").sortWithinPartitions("region", "n")
+              .mapInPandas(company(percent), "node long").distinct())
+    planted = saved(nodes.join(social, "node", "left_semi"), "social")
+
+    close = None
     for depth, orders in FOREST:
-        rows = planted.select("node", "n_shingles", "signature").mapInPandas(
-            plant(depth, orders), "region long, following long, node long, n long")
-        met = saved(rows.repartition("region").sortWithinPartitions("region", "following", "node")
+        met = saved(planted.mapInPandas(plant(depth, orders, True),
+                                        "region long, node long, n long, following long, marks binary")
+                    .repartition("region").sortWithinPartitions("region", "following", "node")
                     .mapInPandas(meet(percent), "a long, b long").distinct(), f"met-{depth}")
         pairs = met.filter("a < b")
-        candidates = pairs if candidates is None else candidates.union(pairs)
+        close = pairs if close is None else close.union(pairs)
         crowd = met.filter("a = b").select(F.col("a").alias("node"))
         if crowd.isEmpty():
             break
-        planted = nodes.join(crowd, "node", "left_semi")
-
-    side = lambda name: nodes.select(F.col("node").alias(name), F.col("signature").alias(f"{name}_signature"))
-    close = saved(candidates.distinct().join(side("a"), "a").join(side("b"), "b")
-                  .filter(similar(percent)("a_signature", "b_signature")).select("a", "b"), "close")
+        planted = planted.join(crowd, "node", "left_semi")
+    close = saved(close.distinct(), "close")
 
+    # Sorted merges at any size: the set of wanted documents grows with the collection.
     wanted = close.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = saved(docs.select("doc_id", "text").join(wanted, "doc_id").dropDuplicates(["doc_id"]), "texts")
+    texts = saved(docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id").dropDuplicates(["doc_id"]), "texts")
     text = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"{name}_text"))
     links = saved(close.join(text("a"), "a").join(text("b"), "b")
                   .filter(linked(percent)("a_text", "b_text"))
