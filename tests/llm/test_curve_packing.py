@@ -21,17 +21,17 @@ PLAIN = Tokenizer.from_file(FILE)
 @pytest.fixture(scope="module")
 def encoder():
     with open(FILE, encoding="utf-8") as f:
-        return Encoder(f.read(), remember=50)
+        return Encoder(f.read())
 
 
 @given(text=st.text(alphabet="ab'sé \n\t 1.,😀", max_size=60) | st.text(max_size=40))
 def test_ids_equal_those_of_the_tokenizer_file(encoder, text):
-    assert np.frombuffer(encoder.encode(text), "<u2").tolist() == PLAIN.encode(text, add_special_tokens=False).ids
+    assert encoder.encode(text).tolist() == PLAIN.encode(text, add_special_tokens=False).ids
 
 
 def test_special_token_strings(encoder):
     text = "one <|endoftext|> two<|endoftext|>"
-    assert np.frombuffer(encoder.encode(text), "<u2").tolist() == PLAIN.encode(text, add_special_tokens=False).ids
+    assert encoder.encode(text).tolist() == PLAIN.encode(text, add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("dimensions,bits", [(2, 4), (3, 3), (4, 2)])

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from wattlake.llm.tokens import Encoder
 from wattlake.session import work_dir
 
-BUCKETS, DIMENSIONS, BITS = 1024, 4, 8
+BUCKETS, DIMENSIONS, BITS = 1024, 4, 6
 
 
 def directions(buckets: int = BUCKETS, dimensions: int = DIMENSIONS) -> np.ndarray:
@@ -117,11 +117,10 @@ def pack(spark: SparkSession, docs: DataFrame, tokenizer_file: str, length: int
 
     def tokenise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, onto = Encoder(vocabulary.value), directions()
-        end = np.array([end_id], dtype=encoder.dtype).tobytes()
         for batch in batches:
-            ids = [encoder.encode(text) + end for text in batch["text"]]
-            places = np.array([project(np.frombuffer(x, dtype=encoder.dtype), onto) for x in ids])
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids, "id_bytes": encoder.dtype.itemsize}
+            ids = [np.append(encoder.encode(text), encoder.dtype.type(end_id)) for text in batch["text"]]
+            places = np.array([project(x, onto) for x in ids])
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": [x.tobytes() for x in ids], "id_bytes": encoder.dtype.itemsize}
                                | {f"x{i}": places[:, i] for i in range(DIMENSIONS)})
 
     axes = [f"x{i}" for i in range(DIMENSIONS)]
@@ -133,7 +132,7 @@ def pack(spark: SparkSession, docs: DataFrame, tokenizer_file: str, length: int
 
     # Cell borders at equal shares of the documents make full use of the curve.
     shares = [i / (1 << BITS) for i in range(1, 1 << BITS)]
-    borders = [r or [] for r in tokenised.agg(*[F.percentile_approx(a, shares) for a in axes]).first()]
+    borders = [r or [] for r in tokenised.agg(*[F.percentile_approx(a, shares, 1000) for a in axes]).first()]
 
     @F.pandas_udf("long")
     def curve_key(*place: pd.Series) -> pd.Series:

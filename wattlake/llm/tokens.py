@@ -19,14 +19,9 @@ def byte_alphabet() -> dict[str, int]:
 
 
 class Encoder:
-    """Encodes texts word by word and remembers the ids of words it has seen.
+    """Encodes texts with the vocabulary and special tokens of a tokenizer file."""
 
-    A space with no other white space around it always starts a new word, so a
-    text's ids are its words' ids in a row. Texts with longer runs of white
-    space are encoded in one go. ``remember`` bounds the memory kept for words.
-    """
-
-    def __init__(self, tokenizer_json: str, remember: int = 400_000):
+    def __init__(self, tokenizer_json: str):
         spec = json.loads(tokenizer_json)
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         alphabet = byte_alphabet()
@@ -34,30 +29,9 @@ class Encoder:
                  if token not in special}
         self.coder = tiktoken.Encoding("vocabulary", pat_str=WORD_PATTERN, mergeable_ranks=ranks,
                                        special_tokens=special)
-        self.special = list(special)
         self.dtype = np.dtype("<u2" if self.coder.n_vocab <= 1 << 16 else "<u4")
-        self.remember = remember
-        self.words: dict[str, bytes | None] = {}
-
-    def _ids(self, text: str) -> bytes:
-        known = any(s in text for s in self.special)
-        ids = self.coder.encode(text, allowed_special="all") if known else self.coder.encode_ordinary(text)
-        return np.array(ids, dtype=self.dtype).tobytes()
-
-    def encode(self, text: str | None) -> bytes:
-        """Little-endian ids of a text; a null text counts as empty."""
-        if not text:
-            return b""
-        first, *rest = text.split(" ")
-        words = self.words
-        out = [self._ids(first)]
-        for word in rest:
-            ids = words.get(word, False)
-            if ids is False:
-                if len(words) >= self.remember:
-                    words.clear()
-                ids = words[word] = None if not word or word[0].isspace() else self._ids(" " + word)
-            if ids is None:
-                return self._ids(text)
-            out.append(ids)
-        return b"".join(out)
+
+    def encode(self, text: str | None) -> np.ndarray:
+        """Ids of a text, special tokens' strings included; a null text counts as empty."""
+        ids = self.coder.encode_to_numpy(text or "", allowed_special="all", disallowed_special=())
+        return ids.astype(self.dtype)
