@@ -9,35 +9,30 @@ from wattlake.session import work_dir
 
 
 def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
-    """Label every node that ends an edge with the smallest node of its component.
+    """Label every node that ends an edge (src, dst) with the smallest node of its component.
 
-    Min-label propagation with pointer jumping: each round a node takes the
-    smallest label among itself and its neighbours, then the label of its label.
-    The round's labels are checkpointed into the shared checkpoint folder so
-    lineage stays short; the loop ends when no label changes.
-    Returns (node, component).
+    In each round every node merges into the one that ranks first among itself
+    and its neighbours, and the edges shrink to those between merged nodes.
+    Ranks are drawn anew each round, so even a long chain loses a fixed share of
+    its nodes. Each round's tables are checkpointed into the shared checkpoint
+    folder. The loop ends when no edge is left. Returns (node, component).
     """
     work_dir(spark)
-    both = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-            .union(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-            .filter(F.col("a").isNotNull() & F.col("b").isNotNull())
-            .distinct()
-            .checkpoint())
-    labels = (both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label"))
-              .withColumnRenamed("a", "node").checkpoint())
-    while True:
-        from_neighbours = (both.join(labels.withColumnRenamed("node", "b"), "b")
-                           .groupBy("a").agg(F.min("label").alias("nbr")))
-        stepped = (labels.join(from_neighbours.withColumnRenamed("a", "node"), "node", "left")
-                   .select("node", F.least("label", F.coalesce("nbr", "label")).alias("label")))
-        jumped = (stepped.alias("s")
-                  .join(stepped.alias("t"), F.col("s.label") == F.col("t.node"), "left")
-                  .select(F.col("s.node").alias("node"),
-                          F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label")))
-                          .alias("label"))
-                  .checkpoint())
-        changed = (jumped.alias("n").join(labels.alias("o"), "node")
-                   .filter(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
+    both = (edges.select(F.explode(F.array(F.struct(F.col("src").alias("a"), F.col("dst").alias("b")),
+                                           F.struct(F.col("dst").alias("a"), F.col("src").alias("b")))).alias("e"))
+            .select("e.*").filter("a IS NOT NULL AND b IS NOT NULL").distinct().checkpoint())
+    groups = both.select(F.col("a").alias("node"), F.col("a").alias("merged")).distinct().checkpoint()
+    both = both.filter("a != b")
+    step = 0
+    while not both.isEmpty():
+        rank = lambda name: F.struct(F.xxhash64(F.lit(step), name).alias("rank"), F.col(name).alias("node"))
+        into = (both.groupBy("a").agg(F.min(rank("b")).alias("first"))
+                .select("a", F.least(rank("a"), "first")["node"].alias("into")).checkpoint())
+        groups = (groups.join(into.withColumnRenamed("a", "merged"), "merged", "left")
+                  .select("node", F.coalesce("into", "merged").alias("merged")).checkpoint())
+        both = (both.join(into, "a").withColumnRenamed("into", "c")
+                .join(into.withColumnRenamed("a", "b"), "b").filter("c != into")
+                .select(F.col("c").alias("a"), F.col("into").alias("b")).distinct().checkpoint())
+        step += 1
+    names = groups.groupBy("merged").agg(F.min("node").alias("component"))
+    return groups.join(names, "merged").select("node", "component")
