@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterable, Iterator
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -130,9 +131,10 @@ def pack(spark: SparkSession, docs: DataFrame, tokenizer_file: str, length: int
      .write.parquet(folder))
     tokenised = spark.read.parquet(folder)
 
-    # Cell borders at equal shares of the documents make full use of the curve.
-    shares = [i / (1 << BITS) for i in range(1, 1 << BITS)]
-    borders = [r or [] for r in tokenised.agg(*[F.percentile_approx(a, shares, 1000) for a in axes]).first()]
+    # Projections are close to normal: borders at its quantiles fill the cells evenly.
+    moments = tokenised.agg(*[F.avg(a) for a in axes], *[F.stddev_pop(a) for a in axes]).first()
+    borders = [[NormalDist(moments[i] or 0, moments[i + DIMENSIONS] or 1).inv_cdf(j / (1 << BITS))
+                for j in range(1, 1 << BITS)] for i in range(DIMENSIONS)]
 
     @F.pandas_udf("long")
     def curve_key(*place: pd.Series) -> pd.Series:
