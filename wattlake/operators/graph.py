@@ -18,21 +18,23 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     folder. The loop ends when no edge is left. Returns (node, component).
     """
     work_dir(spark)
-    both = (edges.select(F.explode(F.array(F.struct(F.col("src").alias("a"), F.col("dst").alias("b")),
-                                           F.struct(F.col("dst").alias("a"), F.col("src").alias("b")))).alias("e"))
-            .select("e.*").filter("a IS NOT NULL AND b IS NOT NULL").distinct().checkpoint())
-    groups = both.select(F.col("a").alias("node"), F.col("a").alias("merged")).distinct().checkpoint()
-    both = both.filter("a != b")
+    edges = (edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+             .filter("src IS NOT NULL AND dst IS NOT NULL").distinct().checkpoint())
+    groups = (edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+              .withColumn("merged", F.col("node")).checkpoint())
+    edges = edges.filter("a != b")
     step = 0
-    while not both.isEmpty():
+    while not edges.isEmpty():
         rank = lambda name: F.struct(F.xxhash64(F.lit(step), name).alias("rank"), F.col(name).alias("node"))
-        into = (both.groupBy("a").agg(F.min(rank("b")).alias("first"))
-                .select("a", F.least(rank("a"), "first")["node"].alias("into")).checkpoint())
+        first = F.least(rank("a"), rank("b"))
+        into = (edges.select(F.explode(F.array(F.struct("a", first.alias("first")),
+                                               F.struct(F.col("b").alias("a"), first.alias("first")))).alias("e"))
+                .groupBy("e.a").agg(F.min("e.first").alias("first")).select("a", F.col("first.node").alias("into")).checkpoint())
         groups = (groups.join(into.withColumnRenamed("a", "merged"), "merged", "left")
                   .select("node", F.coalesce("into", "merged").alias("merged")).checkpoint())
-        both = (both.join(into, "a").withColumnRenamed("into", "c")
-                .join(into.withColumnRenamed("a", "b"), "b").filter("c != into")
-                .select(F.col("c").alias("a"), F.col("into").alias("b")).distinct().checkpoint())
+        edges = (edges.join(into, "a").withColumnRenamed("into", "c")
+                 .join(into.withColumnRenamed("a", "b"), "b").filter("c != into")
+                 .select(F.least("c", "into").alias("a"), F.greatest("c", "into").alias("b")).distinct().checkpoint())
         step += 1
     names = groups.groupBy("merged").agg(F.min("node").alias("component"))
     return groups.join(names, "merged").select("node", "component")
