@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from wattlake.llm.text import MULTIPLIERS, lower, mix, windows, word_hashes
 from wattlake.operators.graph import connected_components
-from wattlake.session import work_dir
+from wattlake.session import brief_shuffles, work_dir
 
 WORDS = 5
 VALUES = 192
@@ -63,8 +63,7 @@ def plant(depth: int, orders: int, marked: bool):
     """Rows of one forest: per document and order its region.
 
     ``marked`` adds what a region's members are compared by: the values that
-    follow the region's prefix, for sorting, a byte of each signature value, and
-    the team, a name for documents already known to be linked.
+    follow the region's prefix, for sorting, and a byte of each signature value.
     """
     rng = np.random.default_rng(depth)
     picks = np.array([rng.permutation(VALUES)[:depth + 4] for _ in range(orders)])
@@ -81,7 +80,6 @@ def plant(depth: int, orders: int, marked: bool):
                 out = {"region": region.ravel().view(np.int64), "node": np.repeat(part["node"].to_numpy(), orders),
                        "n": np.repeat(part["n_shingles"].to_numpy(), orders)}
                 if marked:
-                    out["team"] = np.repeat(part["team"].to_numpy(), orders)
                     after = taken[:, :, depth:] @ np.array([1 << 48, 1 << 32, 1 << 16, 1], dtype=np.uint64)
                     out["following"] = after.ravel().view(np.int64)
                     out["marks"] = np.repeat(np.array([v.tobytes() for v in values.astype(np.uint8)], dtype=object), orders)
@@ -102,44 +100,41 @@ def company(percent: int):
     return nodes
 
 
-def meet(percent: int, nearest: bool):
+def meet(percent: int):
     """Candidate pairs from rows sorted by region and following values.
 
-    Pairs are left out within a team, and if their set sizes, or their
-    signatures by more than five standard deviations, rule the similarity out.
-    With ``nearest``, each row is paired with the most similar member only.
-    Holds at most CROWDED members of a region. Members of a crowded region are
-    also returned paired with themselves, as a mark.
+    Pairs are left out if their set sizes, or their signatures by more than
+    four standard deviations, rule the similarity out. Holds at most CROWDED
+    members of a region. Members of a crowded region are also returned paired
+    with themselves, as a mark.
     """
     p = percent / 100
-    least = VALUES * p - 5 * (VALUES * p * (1 - p)) ** 0.5
+    least = VALUES * p - 4 * (VALUES * p * (1 - p)) ** 0.5
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         marks = np.zeros((CROWDED, VALUES), dtype=np.uint8)
-        members = np.zeros((CROWDED, 3), dtype=np.int64)  # node, set size, team
+        nodes, sizes = np.zeros(CROWDED, dtype=np.int64), np.zeros(CROWDED, dtype=np.int64)
         region, held, crowded = None, 0, False
         for batch in batches:
             found = [np.zeros((0, 2), dtype=np.int64)]
-            for key, node, n, team, own in zip(*(batch[c] for c in ("region", "node", "n", "team", "marks"))):
+            for key, node, n, own in zip(*(batch[c] for c in ("region", "node", "n", "marks"))):
                 own = np.frombuffer(own, dtype=np.uint8)
                 if key != region:
                     region, held, crowded = key, 0, False
                 elif held == CROWDED:  # from here on only the last member is kept
-                    found.append(members[:, [0, 0]])
-                    marks[0], members[0] = marks[-1], members[-1]
+                    found.append(np.stack([nodes, nodes], axis=1))
+                    marks[0], nodes[0], sizes[0] = marks[-1], nodes[-1], sizes[-1]
                     held, crowded = 1, True
                 if held:
-                    others, size, teams = members[:held].T
-                    same = (marks[:held] == own).sum(axis=1)
-                    fits = (same >= least) & (teams != team) \
-                        & (100 * np.minimum(size, n) >= percent * np.maximum(size, n))
+                    fits = (100 * np.minimum(sizes[:held], n) >= percent * np.maximum(sizes[:held], n)) \
+                        & ((marks[:held] == own).sum(axis=1) >= least)
                     if fits.any():
-                        others = others[[np.argmax(same * fits)]] if nearest else others[fits]
+                        others = nodes[:held][fits]
                         found.append(np.stack([np.minimum(others, node), np.maximum(others, node)], axis=1))
                 if crowded:
                     found.append(np.array([[node, node]]))
                     held = 0
-                marks[held], members[held] = own, (node, n, team)
+                marks[held], nodes[held], sizes[held] = own, node, n
                 held += 1
             yield pd.DataFrame(np.concatenate(found), columns=["a", "b"])
     return pairs
@@ -171,7 +166,8 @@ def group_near_dups(spark: SparkSession, docs: DataFrame, percent: int = 85) ->
     folder = f"{work_dir(spark)}/near-dups-{uuid.uuid4().hex}"
 
     def saved(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
+        with brief_shuffles(spark):
+            df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
     sketches = saved(docs.select("doc_id", "text").mapInPandas(
@@ -187,37 +183,28 @@ def group_near_dups(spark: SparkSession, docs: DataFrame, percent: int = 85) ->
               .repartition("region").sortWithinPartitions("region", "n")
               .mapInPandas(company(percent), "node long").distinct())
     planted = saved(nodes.join(social, "node", "left_semi"), "social")
-    # A sorted merge at any size: the set of documents wanted grows with the collection.
-    wanted = planted.select(F.col("node").alias("doc_id"))
-    texts = saved(docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id")
-                  .dropDuplicates(["doc_id"]), "texts")
-
-    def gather(members: DataFrame, depth: int, orders: int, nearest: bool) -> DataFrame:
-        return (members.mapInPandas(plant(depth, orders, True), "region long, node long, n long, team long, "
-                                                                "following long, marks binary")
-                .repartition("region").sortWithinPartitions("region", "following", "node")
-                .mapInPandas(meet(percent, nearest), "a long, b long").distinct())
-
-    def confirmed(pairs: DataFrame, name: str) -> DataFrame:
-        text = lambda side: texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"{side}_text"))
-        return saved(pairs.join(text("a"), "a").join(text("b"), "b").filter(linked(percent)("a_text", "b_text"))
-                     .select(F.col("a").alias("src"), F.col("b").alias("dst")), name)
-
-    # Most similar members first: that joins large groups of copies by a few links each, and
-    # only pairs between the teams found so are left to compare.
-    near = gather(planted.withColumn("team", F.col("node")), *FOREST[0], nearest=True)
-    links = confirmed(near.filter("a < b"), "near-links")
-    teams = connected_components(spark, links).withColumnRenamed("component", "team")
-    planted = saved(planted.join(teams, "node", "left").withColumn("team", F.coalesce("team", "node")), "teams")
-    pairs, members = None, planted
+
+    close = None
     for depth, orders in FOREST:
-        met = saved(gather(members, depth, orders, nearest=False), f"met-{depth}")
-        pairs = met.filter("a < b") if pairs is None else pairs.union(met.filter("a < b"))
+        met = saved(planted.mapInPandas(plant(depth, orders, True),
+                                        "region long, node long, n long, following long, marks binary")
+                    .repartition("region").sortWithinPartitions("region", "following", "node")
+                    .mapInPandas(meet(percent), "a long, b long").distinct(), f"met-{depth}")
+        pairs = met.filter("a < b")
+        close = pairs if close is None else close.union(pairs)
         crowd = met.filter("a = b").select(F.col("a").alias("node"))
         if crowd.isEmpty():
             break
-        members = planted.join(crowd, "node", "left_semi")
-    links = links.union(confirmed(saved(pairs.distinct(), "pairs"), "far-links"))
+        planted = planted.join(crowd, "node", "left_semi")
+    close = saved(close.distinct(), "close")
+
+    # Sorted merges at any size: the set of wanted documents grows with the collection.
+    wanted = close.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = saved(docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id").dropDuplicates(["doc_id"]), "texts")
+    text = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"{name}_text"))
+    links = saved(close.join(text("a"), "a").join(text("b"), "b")
+                  .filter(linked(percent)("a_text", "b_text"))
+                  .select(F.col("a").alias("src"), F.col("b").alias("dst")), "links")
 
     components = connected_components(spark, links)
     groups = (nodes.select("set_id", "node").join(components, "node", "left")
@@ -232,7 +219,7 @@ def group_near_dups(spark: SparkSession, docs: DataFrame, percent: int = 85) ->
 def keep_one_of_each(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without near-duplicates of an earlier document, with all their columns."""
     dropped = group_near_dups(spark, docs).filter("NOT kept").select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    return docs.join(dropped.hint("merge"), docs["doc_id"] == dropped["dropped_id"], "left_anti")
 
 
 def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
