@@ -18,7 +18,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.session import work_dir
+from wattlake.session import brief_shuffles, work_dir
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 ARRIVAL = "doc_id long, digest binary, locator string"
@@ -83,16 +83,19 @@ def find_copies(spark: SparkSession, docs: DataFrame, digest=sha256) -> DataFram
     register_arrivals(spark, f"{folder}/arrivals", f"{folder}/state")
 
     arrivals = spark.read.schema(ARRIVAL).parquet(f"{folder}/arrivals").select("doc_id", "digest")
-    arrivals.join(retained(spark, f"{folder}/state"), "digest").write.parquet(f"{folder}/found")
+    with brief_shuffles(spark):
+        arrivals.join(retained(spark, f"{folder}/state"), "digest").write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")
 
     # Full texts of the hits only, joined by the unique id so that a large
     # group of copies stays spread; min and max collapse it before the shuffle.
+    # A sorted merge at any size: the number of hits grows with the collection.
     hits = found.filter("group_size > 1").select("doc_id", "digest")
-    texts = docs.select("doc_id", normal_text(F.col("text")).alias("content")).join(hits, "doc_id")
+    texts = docs.select("doc_id", normal_text(F.col("text")).alias("content")).join(hits.hint("merge"), "doc_id")
     mixed = (texts.groupBy("digest").agg(F.min("content").alias("first"), F.max("content").alias("last"))
              .filter("first != last").select("digest"))
-    mixed.write.parquet(f"{folder}/mixed")
+    with brief_shuffles(spark):
+        mixed.write.parquet(f"{folder}/mixed")
     mixed = spark.read.parquet(f"{folder}/mixed")
     columns = ["doc_id", "keep_id", "group_size", F.expr("doc_id <=> keep_id").alias("kept"),
                "digest", "keep_locator"]
@@ -115,7 +118,7 @@ def find_copies(spark: SparkSession, docs: DataFrame, digest=sha256) -> DataFram
 def drop_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
     kept = find_copies(spark, docs).filter("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    return docs.join(kept.hint("merge"), docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
 
 
 def exact_copies(spark: SparkSession, base: str) -> DataFrame:
