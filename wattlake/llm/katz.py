@@ -16,7 +16,6 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,12 +24,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.llm.text import lower, mix, word_hashes
-from wattlake.session import work_dir
+from wattlake.session import brief_shuffles, work_dir
 
 START, END = (int(x) for x in mix(np.array([1, 2], dtype=np.uint64)))
 HISTORY_BITS = 24
 LARGE = 5  # counts above this are trusted as they are
-SLICES = 4
+SLICES = 2
 
 
 def pairs(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -83,18 +82,6 @@ def discounted(count: str, factors: dict[int, float]) -> str:
     return f"({count} * CASE {count} {cases} ELSE 1D END)"
 
 
-@contextmanager
-def brief_shuffles(spark: SparkSession):
-    """Delete each finished step's shuffle files at once; steps hand on written tables only."""
-    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(name)
-    spark.conf.set(name, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 @dataclass(frozen=True)
 class Model:
     """Tables under ``folder`` (pairs by slice, histories) and the totals that unseen events need."""
@@ -140,10 +127,13 @@ def train(spark: SparkSession, docs: DataFrame) -> Model:
             .selectExpr("history", "if(kept < n, double(n), n + 1D) AS total", "kept", "seen")
             .selectExpr("history", "log10(total) AS log_total", "log10((1 - kept / total) / (1 - seen)) AS log_weight"))
         histories.write.parquet(f"{folder}/histories")
-        (counts.join(spark.read.parquet(f"{folder}/histories"), "history")
+        # The smaller side of each join is hashed: sorting every counted pair and token would cost more.
+        (counts.join(spark.read.parquet(f"{folder}/histories").hint("shuffle_hash"), "history")
          .selectExpr("word", "history", f"log10({held}) - log_total AS score", "word_n", "names_word",
                      f"abs(word % {SLICES}) AS slice")
          .write.partitionBy("slice").parquet(f"{folder}/pairs"))
+    own = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/counts")  # written above, and no longer needed
+    own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
     return model
 
 
@@ -167,7 +157,7 @@ def score(spark: SparkSession, docs: DataFrame, model: Model) -> DataFrame:
     with brief_shuffles(spark):
         for part in range(SLICES):
             tokens = docs.mapInPandas(list_pairs(part), "word long, history int, doc_id long")
-            pairs_here = table.filter(f"slice = {part}").drop("slice", "names_word")
+            pairs_here = table.filter(f"slice = {part}").drop("slice", "names_word").hint("shuffle_hash")
             # Tokens of counted pairs are summed per document; the others stay apart, to back off.
             (tokens.join(pairs_here, ["word", "history"], "left")
              .groupBy("doc_id", F.expr("if(score IS NULL, word, NULL)").alias("word"),
