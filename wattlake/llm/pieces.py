@@ -17,7 +17,9 @@ from __future__ import annotations
 import math
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -115,11 +117,11 @@ class Vocabulary:
             self.words.clear()
         new = set().union(*split) - self.words.keys()
         for word, path in self.paths(sorted(new)):
-            ids = []
-            for piece in path:
-                known = self.ids.get(piece)
-                ids += [known] if known is not None else [self.bytes.get(b, self.model.unk_id()) for b in piece.encode()]
-            self.words[word] = np.array(ids, dtype=np.int32).tobytes()
+            ids = [self.ids.get(piece) for piece in path]
+            if None in ids:
+                ids = [i for piece, known in zip(path, ids) for i in (
+                    [self.bytes.get(b, self.model.unk_id()) for b in piece.encode()] if known is None else [known])]
+            self.words[word] = array("i", ids).tobytes()
         return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), dtype=np.int32) for words in split]
 
     def decode(self, ids: Iterable[int]) -> str:
@@ -128,6 +130,12 @@ class Vocabulary:
         return text.replace(MARK, " ").removeprefix(" ")
 
 
+@lru_cache(maxsize=1)
+def loaded(model: bytes) -> Vocabulary:
+    """One vocabulary per worker process, with the words of its earlier tasks."""
+    return Vocabulary(model)
+
+
 def encode(spark: SparkSession, docs: DataFrame, model_file: str) -> DataFrame:
     """Ids and decoded text of every document: doc_id, ids, decoded.
 
@@ -138,7 +146,7 @@ def encode(spark: SparkSession, docs: DataFrame, model_file: str) -> DataFrame:
         model = spark.sparkContext.broadcast(f.read())
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary = Vocabulary(model.value)
+        vocabulary = loaded(model.value)
         for batch in batches:
             for at in range(0, len(batch), 2000):
                 part = batch.iloc[at:at + 2000]
