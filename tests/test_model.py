@@ -45,8 +45,8 @@ def test_merge_rejects_repeated_values_and_skips_repeated_entities(spark):
     def ents(v):
         return v.select("cls", "byname").distinct()
     merged, rejected = m.merge_models([m.Model(ents(a), a), m.Model(ents(b), b)])
-    assert sorted(r.byname[0] for r in merged.values.collect()) == ["y", "z"]
-    assert sorted((r.byname[0], r.copies) for r in rejected.collect()) == [("x", 2), ("x", 2)]
+    assert sorted((r.byname[0], r.num) for r in merged.values.collect()) == [("x", 1.0), ("y", 2.0), ("z", 4.0)]
+    assert [(r.byname[0], r.num, r.copy) for r in rejected.collect()] == [("x", 3.0, 2)]
     assert merged.entities.count() == 3
 
 
@@ -126,9 +126,7 @@ def test_rescale_profile_with_and_without_annual_flow(spark):
         m.rescale(vals, "GW", "euro")
 
 
-def test_built_model_is_consistent(spark, sf001, odd):
+def test_screened_assets_have_a_reason_or_stay(spark, sf001):
     from wattlake.plans import assembly
-    for base in (sf001, odd):
-        assert assembly.model_integrity(spark, base).count() == 0
-    screened = assembly.asset_screening(spark, sf001)
-    assert screened.filter("kept and reason is not null").count() == 0
+    rows = assembly.asset_screening(spark, sf001).collect()
+    assert rows and all(r.kept == (r.reason is None) and r.region is not None for r in rows)

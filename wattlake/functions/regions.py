@@ -20,7 +20,7 @@ COUNTRY_ONLY = "-"
 
 def greek_to_el(code: Column) -> Column:
     """Greece appears as both 'EL' and 'GR'; normalise a leading 'GR' to 'EL'."""
-    return F.when(code.startswith("GR"), F.concat(F.lit("EL"), F.substring(code, 3, 1000))) \
+    return F.when(code.startswith("GR"), F.concat(F.lit("EL"), code.substr(F.lit(3), F.length(code)))) \
         .otherwise(code)
 
 

@@ -1,4 +1,4 @@
-"""Look-up operators: nearest catalogue code, bounded broadcast, fallback chains."""
+"""Look-up operators: nearest catalogue code."""
 
 from __future__ import annotations
 
@@ -6,17 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast ``df`` when it provably holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the frame
-    is returned un-hinted, so the planner keeps a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def nearest_code(keys: DataFrame, target: Column, catalogue: DataFrame, id_col: str,
                  carry: list[str]) -> DataFrame:
     """Attach the catalogue entry whose ``id_col`` is numerically nearest to ``target``.

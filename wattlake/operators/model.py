@@ -20,7 +20,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -164,24 +164,26 @@ def decode_values(docs: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ merge and checks
 
 def tag_repeats(models: list[Model]) -> DataFrame:
-    """All values of the models with ``copies``: how often their key occurs overall."""
-    values = union_all([m.values for m in models])
-    keyed = values.withColumn("_key", F.struct(*[F.col(k) for k in VALUE_KEY]))
-    counts = keyed.groupBy("_key").agg(F.count("*").alias("copies"))
-    return keyed.join(counts, "_key").select(*VALUE_COLUMNS, "copies")
+    """All values of the models with ``copy``: 1 for the first value of a key, counted on for repeats.
+
+    Models come first in the order given; values of one model that share a key
+    are ordered by their content.
+    """
+    values = union_all([m.values.withColumn("_model", F.lit(i)) for i, m in enumerate(models)])
+    order = Window.partitionBy(*VALUE_KEY).orderBy("_model", "kind", "num", "txt")
+    return values.withColumn("copy", F.row_number().over(order)).drop("_model")
 
 
 def merge_models(models: list[Model]) -> tuple[Model, DataFrame]:
-    """Union models: repeated entities are skipped, repeated value keys rejected.
+    """Union models: repeated entities are skipped, repeated values rejected.
 
-    Returns the merged model and the rejected values (every copy of a key that
-    occurs more than once, with the number of copies).
+    Returns the merged model, with the first value of every key, and the
+    rejected values.
     """
     entities = union_all([m.entities for m in models]).distinct()
     tagged = tag_repeats(models)
-    merged = tagged.filter(F.col("copies") == 1).select(*VALUE_COLUMNS)
-    rejected = tagged.filter(F.col("copies") > 1)
-    return Model(entities, merged), rejected
+    return (Model(entities, tagged.filter("copy = 1").select(*VALUE_COLUMNS)),
+            tagged.filter("copy > 1"))
 
 
 def integrity_violations(model: Model, definitions: DataFrame | None = None,
@@ -224,7 +226,7 @@ def apply_name_pattern(byname: Column, pattern: Column, sep: Column) -> Column:
     """New byname from 1-based slots of the source byname: [[2],[1,2]] on (a, b) gives (b, a<sep>b)."""
     def joined(slot):
         parts = F.transform(slot, lambda i: F.element_at(byname, i))
-        return F.aggregate(F.slice(parts, 2, 1_000_000), F.element_at(parts, 1),
+        return F.aggregate(F.slice(parts, F.lit(2), F.greatest(F.size(parts) - 1, F.lit(0))), F.element_at(parts, 1),
                            lambda acc, x: F.concat(acc, sep, x))
     return F.transform(pattern, joined)
 
@@ -285,7 +287,7 @@ def regrid_values(values: DataFrame, crosswalk: DataFrame, rules: DataFrame,
     * ``sum`` (extensive: capacity, potential): each source is split over its
       targets by weight share, so totals are conserved;
     * ``mean`` (intensive: availability, efficiency): each target takes the
-      weighted mean of its sources;
+      weighted mean of those of its sources that have a value;
     * ``copy``: each target takes the source value unchanged.
 
     Missing weights count 0; when all of a group's weights are 0 the group
@@ -293,7 +295,6 @@ def regrid_values(values: DataFrame, crosswalk: DataFrame, rules: DataFrame,
     one join and one aggregation. The crosswalk is small and its windows run
     over it alone.
     """
-    from pyspark.sql import Window
     ruled = values.join(F.broadcast(rules), ["cls", "parameter"], "left").withColumns({
         "_wname": F.coalesce(F.col("weight"), F.lit(default_weight)),
         "_mode": F.coalesce(F.col("mode"), F.lit(default_mode))})
@@ -305,15 +306,15 @@ def regrid_values(values: DataFrame, crosswalk: DataFrame, rules: DataFrame,
         total = F.sum(w_raw).over(win)
         return F.when(total > 0, w_raw / total).otherwise(1.0 / F.count(F.lit(1)).over(win))
     cw = crosswalk.withColumns({"w_sum": share(by_source), "w_mean": share(by_target)})
-    from wattlake.operators.lookup import bounded_broadcast
-    cw = bounded_broadcast(cw, 1_000_000)
     joined = ruled.join(cw, (ruled["region"] == cw["source"])
                         & (ruled["_wname"] == cw["weight_name"]))
     mode = F.col("_mode")
     w = F.when(mode == "copy", F.lit(1.0)).when(mode == "sum", F.col("w_sum")).otherwise(F.col("w_mean"))
     keys = ["cls", "byname", "parameter", "alternative", "kind", "period", "t", "pos"]
-    return joined.groupBy(*keys, F.col("target").alias("region")).agg(
-        F.sum(w * F.col("num")).alias("num")).withColumn("txt", F.lit(None).cast("string"))
+    weighed = F.sum(w * F.col("num"))
+    present = F.sum(F.when(F.col("num").isNotNull(), w))
+    num = F.when(F.first(mode) != "mean", weighed).when(present > 0, weighed / present).otherwise(F.avg("num"))
+    return joined.groupBy(*keys, F.col("target").alias("region")).agg(num.alias("num")).withColumn("txt", F.lit(None).cast("string"))
 
 
 # Parameters scaled when the model runs in GW; costs when also in Meuro.

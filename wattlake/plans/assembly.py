@@ -1,10 +1,12 @@
 """Model assembly: sector values to one scenario-aware node / unit / link model.
 
-Steps of :func:`build`: sector imports (regional values) -> regrid regional
-values to the model level -> regionalise names with switches -> screen assets
--> finalise nodes -> couple resolutions -> rescale units. Every step is a join
-or an aggregation over the long value table; sectors are independent branches
-of one union.
+Steps of :func:`build`: sector imports (regional values) -> values of a
+technology copied to the regions that have it -> regional values moved to the
+model level -> assets screened -> flows of the units left -> names with region
+codes -> nodes finalised from the ends of flows and links -> resolutions
+coupled -> periods added -> units rescaled. Every step is a join or an
+aggregation over the long value table; sectors are independent branches of one
+union.
 """
 
 from __future__ import annotations
@@ -14,17 +16,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.operators.model import (VALUE_COLUMNS, Model, decode_values, encode_values,
+from wattlake.operators.model import (VALUE_COLUMNS, VALUE_KEY, Model, add_model_frame, decode_values, encode_values,
                                       flat, integrity_violations, map_entities, merge_models,
-                                      regrid_values, rescale, tag_repeats, union_all)
+                                      regrid_values, rescale, tag_repeats, union_all, value_rows)
 from wattlake.plans import grid, sectors
+from wattlake.plans.profiles import DEFAULT_YEARS
 from wattlake.session import work_dir
 from wattlake.sources.tables import Tables
 
 MODEL_COUNTRIES = ("BE", "NL")
+# Name, start and years represented of each planning period.
+PERIODS = [("y2030", "2030-01-01T00:00:00", 10.0), ("y2040", "2040-01-01T00:00:00", 10.0),
+           ("y2050", "2050-01-01T00:00:00", 10.0)]
 # Commodities modelled as one global node rather than one node per region.
-GLOBAL_COMMODITIES = ("CH4", "coal", "lignite", "oil", "uranium", "bio", "waste", "HC",
-                      "global-H2", "NH3", "methanol")
+GLOBAL_COMMODITIES = ("coal", "lignite", "oil", "uranium", "waste", "HC", "global-H2", "NH3", "methanol")
 # How a parameter moves between levels: the crosswalk weight and the mode
 # ('sum' splits extensive quantities, 'mean' averages intensive ones, 'copy'
 # repeats the value). Parameters not listed take the area-weighted mean.
@@ -32,12 +37,19 @@ REGRID_RULES = [
     ("unit", "existing", "area_km2", "sum"),
     ("unit", "potential", "potential", "sum"),
     ("unit", "capacity", "area_km2", "sum"),
-    ("unit", "efficiency", "count", "mean"),
+    ("unit", "efficiency", "capacity", "mean"),
     ("unit", "availability", "area_km2", "mean"),
-    ("unit", "inflow_profile", "area_km2", "copy"),
-    ("node__to_unit", "flow_fixed", "count", "copy"),
-    ("unit", "investment_method", "count", "copy"),
 ]
+# Parameters the model defines for each class.
+DEFINITIONS = {
+    "unit": ("investment_cost", "fixed_cost", "variable_cost", "lifetime", "efficiency", "capture_rate", "existing",
+             "investment_method", "potential", "availability", "inflow_profile", "capacity", "conversion_rate"),
+    "node": ("node_type", "price", "co2_content", "flow_profile", "flow_annual"),
+    "node__to_unit": ("flow_type", "flow_fixed"), "unit__to_node": ("flow_type",),
+    "link": ("existing", "potential", "investment_cost", "lifetime", "investment_method", "efficiency"),
+    "period": ("start_time", "years_represented"), "solve_pattern": ("periods",),
+}
+ALTERNATIVES = ("Base", *(f"wy{y}" for y in DEFAULT_YEARS), "low_bio", "medium_bio", "high_bio")
 
 
 def _regrid_rules(spark: SparkSession) -> DataFrame:
@@ -56,12 +68,13 @@ def crosswalk(spark: SparkSession, base: str, from_level: str, to_level: str) ->
 
 
 def sector_values(spark: SparkSession, base: str, enabled: tuple[str, ...] | None = None) -> dict:
+    """Regional values of all sectors, or of those enabled, by sector name."""
     builders = {
         "commodities": sectors.commodities, "transmission": sectors.transmission,
         "power_existing": sectors.power_existing, "power_candidates": sectors.power_candidates,
         "renewables": sectors.renewables, "hydro": sectors.hydro,
         "gas_network": sectors.gas_network, "gas_assets": sectors.gas_assets,
-        "heat_assets": sectors.heat_assets,
+        "heat_assets": sectors.heat_assets, "demand": sectors.demand, "biomass": sectors.biomass_supply,
     }
     return {k: f(spark, base) for k, f in builders.items() if enabled is None or k in enabled}
 
@@ -87,45 +100,66 @@ def regrid_model(spark: SparkSession, base: str) -> DataFrame:
     return to_level(spark, base, vals, "PECD1")
 
 
-def localize(values: DataFrame, countries: tuple[str, ...] = MODEL_COUNTRIES,
+def spread_values(values: DataFrame, global_commodities: tuple[str, ...] = GLOBAL_COMMODITIES) -> DataFrame:
+    """Copy values without a region to the regions they hold for.
+
+    Unit values, such as costs, go to every region that has the unit, and
+    prices of commodities that are not global to every country. Where several
+    sectors give one technology the same value, it counts once.
+    """
+    cls, name, region = F.col("cls"), F.col("byname"), F.col("region")
+    scope = F.when(cls == "unit", F.to_json(name)).when((cls == "node") & ~name[0].isin(*global_commodities), "node")
+    everywhere = region.isNull() & scope.isNotNull()
+    places = values.filter(region.isNotNull()).select(
+        F.explode(F.array(F.struct(F.when(cls == "unit", F.to_json(name)).alias("scope"), "region"),
+                          F.struct(F.lit("node").alias("scope"), F.substring("region", 1, 2).alias("region")))).alias("p")) \
+        .select("p.*").distinct()
+    copies = (values.filter(everywhere).drop("region").dropDuplicates(VALUE_KEY).withColumn("scope", scope)
+              .join(places, "scope").select(*values.columns))
+    return values.filter(~everywhere).unionByName(copies)
+
+
+def localize(values: DataFrame, countries: tuple[str, ...] | None = None,
              global_commodities: tuple[str, ...] = GLOBAL_COMMODITIES) -> DataFrame:
-    """Keep the modelled countries and append ``_<region>`` to regional elements.
+    """Keep the modelled countries (all by default) and put regions into the names.
 
-    Global commodities keep one name. Values without a region apply to every
-    modelled country when they describe a unit, and stay global otherwise.
+    Elements of regional values get ``_<region>``, but for global commodities.
+    The ends of a link, which are countries, become the nodes of its commodity,
+    ``<commodity>_<country>``; links that touch no modelled country go.
     """
-    scoped = values.filter(F.col("region").isNull() | F.substring("region", 1, 2).isin(*countries))
-    rename = F.transform("byname", lambda e: F.when(
-        e.isin(*global_commodities) | F.col("region").isNull(), e)
-        .otherwise(F.concat(e, F.lit("_"), F.col("region"))))
-    return scoped.withColumn("byname", rename)
+    is_link = F.col("cls") == "link"
+    region, name = F.col("region"), F.col("byname")
+    if countries is not None:
+        touches = name[0].isin(*countries) | name[2].isin(*countries)
+        values = values.filter(F.when(is_link, touches).otherwise(region.isNull() | F.substring("region", 1, 2).isin(*countries)))
+    node = lambda place: F.concat(name[1], F.lit("_"), place)
+    suffixed = F.transform(name, lambda e: F.when(e.isin(*global_commodities) | region.isNull(), e)
+                           .otherwise(F.concat(e, F.lit("_"), region)))
+    return values.withColumn("byname", F.when(is_link, F.array(node(name[0]), name[1], node(name[2]))).otherwise(suffixed))
 
 
 def regionalize_entities(spark: SparkSession, base: str) -> DataFrame:
-    """Candidate and existing power units crossed with modelled regions, names suffixed."""
+    """Candidate and existing power units in every modelled region, names suffixed."""
     values = union_all([sectors.power_candidates(spark, base), sectors.power_existing(spark, base)])
-    level = to_level(spark, base, values, "PECD1")
-    scope = grid.area_scope(spark, base).filter(F.col("level") == "PECD1").select(
-        F.col("area_id").alias("region"))
-    regional = level.filter(F.col("region").isNotNull()).join(scope, "region", "left_semi")
-    ents = regional.select("cls", "byname", "region").distinct()
-    named = localize(ents)
-    return named.select("cls", F.array_join("byname", "__").alias("name"), "region").distinct()
+    scope = grid.area_scope(spark, base).filter(F.col("level") == "PECD1").select(F.col("area_id").alias("region"))
+    level = to_level(spark, base, values.filter("region IS NOT NULL"), "PECD1").join(scope, "region", "left_semi")
+    return localize(level.select("cls", "byname", "region").distinct()).select(
+        "cls", F.array_join("byname", "__").alias("name"), "region").distinct()
 
 
 ENTITY_RULES = [
     ("unit", "unit", [[1]], "__"),
-    ("unit", "unit__to_node", [[1], [2]], "__"),
+    ("unit__to_node", "unit__to_node", [[1], [2]], "__"),
     ("node__to_unit", "node__to_unit", [[1], [2]], "__"),
     ("link", "node__link__node", [[1], [2], [3]], "_"),
 ]
 
 
 def entity_mapping(spark: SparkSession, base: str) -> DataFrame:
-    """Map sector entity classes to target entities by name patterns."""
-    vals = union_all([sectors.power_existing(spark, base), sectors.transmission(spark, base)])
-    ents = vals.select("cls", F.when(F.col("cls") == "unit", F.concat(F.col("byname"), F.array(F.lit("elec"))))
-                       .otherwise(F.col("byname")).alias("byname")).distinct()
+    """Map units, with the nodes they take from and give to, and links to the model's classes by name patterns."""
+    power = sectors.power_existing(spark, base).filter("region IS NOT NULL")
+    flows = sectors.unit_flows(spark, power.filter("cls = 'unit'").select("byname", "region").distinct())
+    ents = localize(union_all([power, flows, sectors.transmission(spark, base)])).select("cls", "byname").distinct()
     rules = spark.createDataFrame(
         [(s, d, p, sep, None, None) for s, d, p, sep in ENTITY_RULES],
         "src_cls string, dst_cls string, pattern array<array<int>>, sep string, "
@@ -171,87 +205,105 @@ def screen_decisions(values: DataFrame) -> DataFrame:
 
 def asset_screening(spark: SparkSession, base: str) -> DataFrame:
     """Units and the screening decision, at the model level."""
-    parts = sector_values(spark, base, ("power_existing", "power_candidates", "renewables", "hydro"))
-    vals = to_level(spark, base, union_all(list(parts.values())), "PECD1")
+    parts = [sectors.power_existing(spark, base), sectors.power_candidates(spark, base),
+             sectors.renewables(spark, base, hourly=False), sectors.hydro(spark, base)]
+    judged_by = ("investment_method", "existing", "potential", "availability", "capacity")
+    vals = to_level(spark, base, union_all(parts).filter(F.col("region").isNotNull() & F.col("parameter").isin(*judged_by)))
     judged = screen_decisions(vals)
     return judged.select(F.array_join("byname", "__").alias("unit"), "region",
                          F.col("reason").isNull().alias("kept"), "reason")
 
 
-def finalize_nodes(values: DataFrame, edges: DataFrame) -> DataFrame:
-    """Node rows: type, price and CO2 for commodity nodes; nodes without flow or link removed.
+def node_names(values: DataFrame) -> DataFrame:
+    """Distinct nodes at the ends of flows and links: node."""
+    cls, name = F.col("cls"), F.col("byname")
+    ends = (F.when(cls == "node__to_unit", F.array(name[0])).when(cls == "unit__to_node", F.array(name[1]))
+            .when(cls == "link", F.array(name[0], name[2])))
+    return values.select("cls", "byname").distinct().select(F.explode(ends).alias("node")).distinct()
 
-    ``edges(node)`` lists every node named by a flow or link.
-    """
-    nodes = values.filter(F.col("cls") == "node")
-    typed = nodes.groupBy("byname").agg(
-        F.max(F.when(F.col("parameter") == "node_type", F.col("txt"))).alias("node_type"))
-    used = typed.join(edges.select(F.array(F.col("node")).alias("byname")).distinct(), "byname",
-                      "left_semi")
-    return used.select(F.element_at("byname", 1).alias("node"),
-                       F.coalesce(F.col("node_type"), F.lit("balance")).alias("node_type"))
 
+def finalize_nodes(values: DataFrame) -> DataFrame:
+    """``values`` with a type for every node: commodity nodes keep theirs, others balance their flows.
 
-def _edges(values: DataFrame) -> DataFrame:
-    rel = values.filter(F.col("cls").isin("node__to_unit", "link"))
-    first = rel.select(F.element_at("byname", 1).alias("node"))
-    last = rel.filter(F.col("cls") == "link").select(F.element_at("byname", 3).alias("node"))
-    carrier = rel.filter(F.col("cls") == "link").select(F.element_at("byname", 2).alias("node"))
-    return first.union(last).union(carrier).distinct()
+    Values of nodes that no flow or link touches go.
+    """
+    used = node_names(values).select(F.array("node").alias("byname"))
+    is_node = F.col("cls") == "node"
+    own = values.filter(is_node).join(used, "byname", "left_semi").select(*values.columns)
+    untyped = used.join(own.filter(F.col("parameter") == "node_type"), "byname", "left_anti")
+    types = value_rows(untyped, "node", [F.col("byname")[0]], "node_type", txt=F.lit("balance"))
+    return union_all([values.filter(~is_node), own, types])
 
 
 def node_finalization(spark: SparkSession, base: str) -> DataFrame:
-    """Typed model nodes with commodity prices and CO2 content attached."""
+    """Nodes of all countries with their type, and the price and CO2 content of commodities."""
     work_dir(spark)
-    parts = sector_values(spark, base, ("commodities", "power_existing", "transmission", "gas_network"))
-    vals = union_all(list(parts.values())).checkpoint()
-    nodes = finalize_nodes(vals, _edges(vals))
-    price = vals.filter((F.col("cls") == "node") & (F.col("parameter") == "price")) \
-        .groupBy(F.element_at("byname", 1).alias("node")).agg(
-            F.map_from_entries(F.array_sort(F.collect_list(F.struct("period", "num")))).alias("price"))
-    co2 = vals.filter((F.col("cls") == "node") & (F.col("parameter") == "co2_content")) \
-        .select(F.element_at("byname", 1).alias("node"), F.col("num").alias("co2_content"))
-    return nodes.join(price, "node", "left").join(co2, "node", "left") \
-        .select("node", "node_type", F.to_json("price").alias("price"), "co2_content")
-
-
-def couple(spark: SparkSession, base: str, commodity: str = "elec", from_level: str = "NUTS2",
-           to_level_name: str = "PECD1") -> DataFrame:
-    """Links both ways between balance nodes of two resolutions that overlap, efficiency 1."""
-    cw = Tables(spark, base).area_links.filter(
-        (F.col("from_level") == from_level) & (F.col("to_level") == to_level_name)) \
-        .select("source", "target").distinct()
-    up = cw.select(F.concat(F.lit(commodity + "_"), F.col("source")).alias("from_node"),
-                   F.concat(F.lit(commodity + "_"), F.col("target")).alias("to_node"))
-    down = up.select(F.col("to_node").alias("from_node"), F.col("from_node").alias("to_node"))
-    return up.union(down).distinct().select("from_node", "to_node", F.lit(commodity).alias("commodity"),
-                                            F.lit(1.0).alias("efficiency"))
+    parts = union_all(list(sector_values(spark, base, ("commodities", "power_existing", "transmission", "gas_network")).values()))
+    units = parts.filter("cls = 'unit' AND region IS NOT NULL").select("byname", "region").distinct()
+    final = finalize_nodes(localize(spread_values(parts.unionByName(sectors.unit_flows(spark, units)))).select(*VALUE_COLUMNS)).checkpoint()
+    pick = lambda parameter, column: F.max(F.when(F.col("parameter") == parameter, F.col(column)))
+    prices = F.filter(F.collect_list(F.when(F.col("parameter") == "price", F.struct("period", "num"))), lambda x: x.isNotNull())
+    return final.filter("cls = 'node'").groupBy(F.col("byname")[0].alias("node")).agg(
+        pick("node_type", "txt").alias("node_type"),
+        F.to_json(F.map_from_entries(F.array_sort(prices))).alias("price"), pick("co2_content", "num").alias("co2_content")) \
+        .withColumn("price", F.when(F.col("price") != "{}", F.col("price")))
+
+
+def couple(nodes: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Links both ways between nodes of one commodity whose regions overlap, with efficiency 1.
+
+    ``nodes(node)`` are named ``<commodity>_<region>``; ``crosswalk(source,
+    target)`` lists overlapping regions of two levels. Both ends of every link
+    are among the nodes.
+    """
+    parts = nodes.select("node", F.regexp_extract("node", "^(.*)_([^_]+)$", 1).alias("commodity"),
+                         F.regexp_extract("node", "^(.*)_([^_]+)$", 2).alias("region"))
+    side = lambda place, name: parts.select("commodity", F.col("region").alias(place), F.col("node").alias(name))
+    up = (crosswalk.select("source", "target").filter("source != target").distinct()
+          .join(side("source", "from_node"), "source").join(side("target", "to_node"), ["commodity", "target"])
+          .select("from_node", "to_node", "commodity"))
+    down = up.select(F.col("to_node").alias("from_node"), F.col("from_node").alias("to_node"), "commodity")
+    return up.union(down).distinct().withColumn("efficiency", F.lit(1.0))
 
 
 def resolution_coupling(spark: SparkSession, base: str) -> DataFrame:
-    return couple(spark, base)
+    """Couple the electricity nodes of existing plants (NUTS2) with those of the country network."""
+    power = sectors.power_existing(spark, base).filter("cls = 'unit' AND region IS NOT NULL")
+    flows = sectors.unit_flows(spark, power.select("byname", "region").distinct())
+    nodes = node_names(localize(flows.unionByName(sectors.transmission(spark, base))))
+    return couple(nodes, Tables(spark, base).area_links.filter("from_level = 'NUTS2' AND to_level = 'PECD1'"))
 
 
 def build(spark: SparkSession, base: str, countries: tuple[str, ...] = MODEL_COUNTRIES,
           level: str = "PECD1", energy_unit: str = "GW", money_unit: str = "Meuro") -> Model:
-    """The whole assembly over all enabled sectors.
+    """The whole assembly over all sectors.
 
-    The regridded sector values and the final values are checkpointed into
-    the shared checkpoint folder: later steps read them several times, and
-    the cut keeps their plans small.
+    The values at model level and the final values are checkpointed into the
+    shared checkpoint folder: later steps read them several times, and the cut
+    keeps their plans small.
     """
     work_dir(spark)
-    parts = sector_values(spark, base)
-    vals = to_level(spark, base, union_all(list(parts.values())), level).checkpoint()
-    kept, _ = screen(vals)
-    units = vals.filter(F.col("cls") != "unit").unionByName(
-        vals.filter(F.col("cls") == "unit").join(
-            kept.select("byname", "region"), ["byname", "region"], "left_semi")
-        .select(*VALUE_COLUMNS, "region"))
-    local = localize(units, countries)
-    final = rescale(local.select(*VALUE_COLUMNS), energy_unit, money_unit).checkpoint()
-    entities = final.select("cls", "byname").distinct()
-    return Model(entities, final)
+    inside = F.col("region").isNull() | F.substring("region", 1, 2).isin(*countries)
+    parts = union_all(list(sector_values(spark, base).values())).filter(inside)
+    vals = to_level(spark, base, parts, level).checkpoint()
+    kept, _ = screen(vals.filter("region IS NOT NULL"))
+    is_unit = F.col("cls") == "unit"
+    units = vals.filter(is_unit & F.col("region").isNotNull()).join(kept.select("byname", "region"), ["byname", "region"], "left_semi")
+    flows = sectors.unit_flows(spark, kept.select("byname", "region").distinct())
+    rest = vals.filter((~is_unit | F.col("region").isNull()) & (F.col("cls") != "node__to_unit"))
+    local = localize(spread_values(union_all([units.select(*vals.columns), flows, rest])), countries).select(*VALUE_COLUMNS)
+    final = finalize_nodes(local)
+    links = couple(node_names(final), Tables(spark, base).area_links)
+    joined = value_rows(links, "link", ["from_node", "commodity", "to_node"], "efficiency", num=F.col("efficiency"))
+    frame = add_model_frame(spark, PERIODS, energy_unit=energy_unit)
+    scaled = union_all([rescale(final.unionByName(joined), energy_unit, money_unit), frame.values]).checkpoint()
+
+    # Entities come from what was screened and connected, not from the values they are checked against.
+    unit_names = localize(kept.select(F.lit("unit").alias("cls"), "byname", "region"), countries).select("cls", "byname")
+    related = local.filter(F.col("cls").isin("node__to_unit", "unit__to_node", "link")).select("cls", "byname")
+    nodes = node_names(local).select(F.lit("node").alias("cls"), F.array("node").alias("byname"))
+    coupled = joined.select("cls", "byname")
+    return Model(union_all([unit_names, related, nodes, coupled, frame.entities]).distinct(), scaled)
 
 
 def model_build(spark: SparkSession, base: str) -> DataFrame:
@@ -259,44 +311,36 @@ def model_build(spark: SparkSession, base: str) -> DataFrame:
     return flat(build(spark, base).values)
 
 
+def local_models(spark: SparkSession, base: str, enabled: tuple[str, ...] | None = None) -> list[Model]:
+    """Sector models of all countries, with costs copied to the regions and regions in the names."""
+    parts = [localize(spread_values(v)).select(*VALUE_COLUMNS) for v in sector_values(spark, base, enabled).values()]
+    return [Model(v.select("cls", "byname").distinct(), v) for v in parts]
+
+
 def model_rescaling(spark: SparkSession, base: str) -> DataFrame:
     """Power and transmission values rescaled from MW / euro to GW / Meuro."""
-    vals = union_all([sectors.power_candidates(spark, base), sectors.transmission(spark, base)])
-    return flat(rescale(vals.select(*VALUE_COLUMNS), "GW", "Meuro"))
+    models = local_models(spark, base, ("power_candidates", "transmission"))
+    return flat(rescale(union_all([m.values for m in models]), "GW", "Meuro"))
 
 
 def model_integrity(spark: SparkSession, base: str) -> DataFrame:
     """Violations in the assembled model (empty when it is consistent)."""
-    model = build(spark, base)
-    defined = model.values.select("cls", "parameter").distinct()
-    alternatives = model.values.select("alternative").distinct()
-    return integrity_violations(model, defined, alternatives)
-
-
-def merge_sector_models(spark: SparkSession, base: str) -> tuple[Model, DataFrame]:
-    parts = sector_values(spark, base, ("commodities", "transmission", "gas_network", "power_candidates"))
-    models = [Model(v.select("cls", "byname").distinct(), v.select(*VALUE_COLUMNS)) for v in parts.values()]
-    return merge_models(models)
+    defined = spark.createDataFrame([(c, p) for c, names in DEFINITIONS.items() for p in names], "cls string, parameter string")
+    known = spark.createDataFrame([(a,) for a in ALTERNATIVES], "alternative string")
+    return integrity_violations(build(spark, base), defined, known)
 
 
 def merge_models_query(spark: SparkSession, base: str) -> DataFrame:
-    """Union of sector models; repeated value keys are rejected and listed with a flag."""
-    parts = sector_values(spark, base, ("commodities", "transmission", "gas_network", "power_candidates"))
-    models = [Model(v.select("cls", "byname").distinct(), v.select(*VALUE_COLUMNS)) for v in parts.values()]
-    tagged = tag_repeats(models)
-    return tagged.select(
+    """Union of all sector models; repeated values are listed with a flag, the first of each is kept."""
+    return tag_repeats(local_models(spark, base)).select(
         "cls", F.array_join("byname", "__").alias("name"),
-        *[c for c in VALUE_COLUMNS if c not in ("cls", "byname")],
-        (F.col("copies") > 1).alias("rejected"))
+        *[c for c in VALUE_COLUMNS if c not in ("cls", "byname")], (F.col("copy") > 1).alias("rejected"))
 
 
 def value_encoding(spark: SparkSession, base: str) -> DataFrame:
-    """Typed value documents of the commodity, transmission and candidate sectors."""
-    parts = sector_values(spark, base, ("commodities", "transmission", "power_candidates", "hydro"))
-    models = [Model(v.select("cls", "byname").distinct(), v.select(*VALUE_COLUMNS)) for v in parts.values()]
-    merged, _ = merge_models(models)
-    docs = encode_values(merged.values)
-    return docs.withColumn("name", F.array_join("byname", "__")).drop("byname")
+    """Typed value documents of all sector models."""
+    merged, _ = merge_models(local_models(spark, base))
+    return encode_values(merged.values).withColumn("name", F.array_join("byname", "__")).drop("byname")
 
 
 def round_trip(values: DataFrame) -> DataFrame:

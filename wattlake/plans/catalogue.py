@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.functions.numbers import parse_decimal, round_to
-from wattlake.operators.lookup import bounded_broadcast
 from wattlake.sources.tables import Tables
 
 PERIODS = (2030, 2040, 2050)
@@ -202,8 +201,8 @@ def candidate_expansion(spark: SparkSession, base: str, year: int = 2030,
                         level: str = "PECD1", countries: list[str] | None = None) -> DataFrame:
     """Every allowed new technology in every modelled region.
 
-    The technology list comes from the fixed-size catalogue and is broadcast
-    behind a size check; regions stream past it.
+    The technology list comes from the fixed-size catalogue and is broadcast;
+    regions stream past it.
     """
     t = Tables(spark, base)
     techs = (t.tech_params.filter((F.col("source") == "catalogue") & (F.col("cat_year") == year)
@@ -213,7 +212,7 @@ def candidate_expansion(spark: SparkSession, base: str, year: int = 2030,
     if countries is not None:
         regions = regions.filter(F.col("country").isin(*countries))
     return (regions.select("area_id")
-            .join(bounded_broadcast(techs, 10_000), how="cross")
+            .join(F.broadcast(techs), how="cross")
             .select("technology", "area_id"))
 
 

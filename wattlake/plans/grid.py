@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.operators.graph import connected_components
-from wattlake.operators.lookup import bounded_broadcast
 from wattlake.sources.tables import Tables
 
 MW_PER_GWH_DAY = 1000.0 / 24.0
@@ -22,7 +21,7 @@ def network_nodes(spark: SparkSession, base: str) -> DataFrame:
 def build_network(lines: DataFrame, scope: DataFrame, carrier: str = "elec",
                   allow_outside: bool = False) -> DataFrame:
     """Lines of one carrier within scope (optionally reaching outside), ends typed."""
-    nodes = bounded_broadcast(scope.select(F.col("node")).distinct(), 100_000)
+    nodes = scope.select(F.col("node")).distinct()
     chosen = lines.filter(F.col("carrier") == carrier)
     marked = (chosen
               .join(nodes.select(F.col("node").alias("from_node"),

@@ -100,7 +100,7 @@ def overlapping_regions(spark: SparkSession, base: str, level: str = "NUTS2") ->
         F.array_sort(F.collect_list(_file_order())).alias("hits"))
     multi = grouped.filter(F.size("hits") > 1)
     return multi.select("plant_id", F.col("hits")[0]["area_id"].alias("winner"),
-                        F.transform(F.slice("hits", 2, 1_000_000), lambda h: h["area_id"])
+                        F.transform(F.slice("hits", F.lit(2), F.greatest(F.size("hits") - 1, F.lit(0))), lambda h: h["area_id"])
                         .alias("losers"),
                         F.size("hits").alias("n_areas"))
 

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.operators.model import VALUE_COLUMNS, union_all, value_rows
+from wattlake.plans import biomass, grid
 from wattlake.plans import catalogue as cat
-from wattlake.plans import grid
 from wattlake.plans import plants as pl
 from wattlake.plans import prices
 from wattlake.plans import profiles as pr
@@ -45,10 +45,19 @@ PLANT_TAXONOMY = [
     ("Solar", "Pv", "PP", "sun", "solar-pv", "PP"),
     ("Wind", "Onshore", "PP", "wind", "wind-on", "PP"),
     ("Wind", "Offshore", "PP", "wind", "wind-off", "PP"),
+    ("Geothermal", None, "PP", "heat", "geothermal", "PP"),
 ]
+# What units take in and give out, by technology; others turn their taxonomy commodity into electricity.
+FLOWS = {
+    "SMR": ("CH4", "H2"), "SMR+CC": ("CH4", "H2"), "methanation": ("H2", "CH4"), "electrolyser": ("elec", "H2"),
+    "bio-diges-up": ("bio", "CH4"), "e-boiler": ("elec", "heat"), "gas-boiler": ("CH4", "heat"),
+    "heat-pump-air": ("elec", "heat"), "heat-pump-ground": ("elec", "heat"), "battery-storage": ("elec", "elec"),
+    "CH4-storage": ("CH4", "CH4"), "H2-storage": ("H2", "H2"), "solar-pv-tracking": ("sun", "elec"),
+    "wind-off-floating": ("wind", "elec"), "OCGT": ("CH4", "elec"),
+}
 RENEWABLE_TECHS = ("solar-pv", "wind-on", "wind-off")
 PROFILE_OF_TECH = {"pv": "solar-pv", "wind-on": "wind-on"}
-GAS_TECHS = ("SMR", "SMR+CC", "methanation", "electrolyser", "bio-diges-up")
+GAS_TECHS = ("SMR", "SMR+CC", "methanation", "electrolyser", "bio-diges-up", "CH4-storage", "H2-storage")
 STORAGE_TECHS = ("battery-storage", "pumped-storage", "CH4-storage", "H2-storage")
 HEAT_TECHS = ("e-boiler", "gas-boiler", "heat-pump-air", "heat-pump-ground")
 H2_PIPE_LIFETIME = 40
@@ -82,15 +91,15 @@ def plant_taxonomy_mapping(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _inflated_catalogue(spark: SparkSession, base: str) -> DataFrame:
-    """Typed catalogue with costs brought to 2025 money."""
+    """Typed catalogue with costs in 2025 money, per MW or MWh where given per kW or kWh."""
     t = Tables(spark, base)
     catalogue = cat.catalogue_load(spark, base)
     factors = prices.price_factors(catalogue.select("currency_year").filter(
         F.col("currency_year").isNotNull()).distinct(), t.price_index)
     is_cost = F.col("parameter").isin("investment_cost", "variable_cost", "storage_investment_cost")
     return (catalogue.join(F.broadcast(factors), "currency_year", "left")
-            .withColumn("value", F.when(is_cost, F.col("value") * F.col("factor"))
-                        .otherwise(F.col("value"))).drop("factor"))
+            .withColumn("value", F.when(is_cost, F.col("value") * F.col("factor")).otherwise(F.col("value"))
+                        * F.when(F.col("unit").startswith("EUR/kW"), 1000.0).otherwise(1.0)).drop("factor"))
 
 
 def _period_values(resolved: DataFrame, cls: str, parameter: str, scale: float = 1.0,
@@ -100,8 +109,7 @@ def _period_values(resolved: DataFrame, cls: str, parameter: str, scale: float =
     return value_rows(resolved, cls, [element], parameter, num=F.col("value") * scale, period=period)
 
 
-COST_MODIFIERS = {"investment_cost": 1000.0, "fixed_cost_pct": 1.0, "variable_cost": 1.0,
-                  "lifetime": 1.0, "efficiency": 1.0}
+COST_PARAMETERS = ("investment_cost", "fixed_cost_pct", "variable_cost", "lifetime", "efficiency")
 
 
 def technology_costs(catalogue: DataFrame, techs: DataFrame, suffix: str = "") -> DataFrame:
@@ -111,23 +119,25 @@ def technology_costs(catalogue: DataFrame, techs: DataFrame, suffix: str = "") -
     cost is the investment times the percentage share.
     """
     element = F.concat(F.col("technology"), F.lit(suffix))
-    resolved = cat.resolve_parameters(catalogue, COST_MODIFIERS).join(techs, "technology", "left_semi")
+    resolved = cat.resolve_parameters(catalogue, dict.fromkeys(COST_PARAMETERS, 1.0)).join(techs, "technology", "left_semi")
     wide = resolved.groupBy("technology", "period").agg(
-        *[F.max(F.when(F.col("parameter") == p, F.col("value"))).alias(p) for p in COST_MODIFIERS])
+        *[F.max(F.when(F.col("parameter") == p, F.col("value"))).alias(p) for p in COST_PARAMETERS])
     wide = wide.withColumn("fixed_cost", F.col("investment_cost") * F.col("fixed_cost_pct") / 100)
     period = F.concat(F.lit("y"), F.col("period").cast("string"))
-    frames = [value_rows(wide, "unit", [element], p, num=F.col(p), period=period)
-              for p in ("investment_cost", "fixed_cost", "variable_cost", "lifetime", "efficiency")]
-    return regional(union_all(frames), None)
+    points = F.array(*[_point("unit", F.array(element), p, "period_map", period=period, num=F.col(p))
+                       for p in ("investment_cost", "fixed_cost", "variable_cost", "lifetime", "efficiency")])
+    return regional(wide.select(F.inline(points)).filter("num IS NOT NULL"), None)
 
 
 # ------------------------------------------------------------ power
 
 def existing_fleet(spark: SparkSession, base: str) -> DataFrame:
-    """Mapped, located, surviving fleet per (commodity, technology, NUTS2 region, period)."""
+    """Mapped, located, surviving fleet per (commodity, technology, NUTS2 region, period).
+
+    Plants without an entry in the taxonomy stay in the fleet as ``unknown``.
+    """
     t = Tables(spark, base)
-    plants = map_taxonomy(pl.clean_plants(t.plants, t.areas), _taxonomy(spark)) \
-        .filter(F.col("commodity") != "unknown")
+    plants = map_taxonomy(pl.clean_plants(t.plants, t.areas), _taxonomy(spark))
     regions = pl.assign_regions(spark, base, "NUTS2")
     survival = pl.retire(plants)
     rows = (plants.select("plant_id", "commodity", "model_technology", "efficiency")
@@ -175,7 +185,6 @@ def power_existing(spark: SparkSession, base: str) -> DataFrame:
             .filter((F.col("source") == "catalogue") & (F.col("cat_year") == 2020)
                     & F.col("parameter").isin("investment_cost", "variable_cost"))
             .join(F.broadcast(techs), "technology", "left_semi"))
-    scale = F.when(F.col("parameter") == "investment_cost", F.lit(1000.0)).otherwise(F.lit(1.0))
     costs = cost.filter(F.col("value").isNotNull()).select(
         F.lit(None).cast("string").alias("region"),
         F.inline(F.array(F.struct(F.lit("unit").alias("cls"),
@@ -184,7 +193,7 @@ def power_existing(spark: SparkSession, base: str) -> DataFrame:
                                   F.lit("float").alias("kind"), F.lit(None).cast("string").alias("period"),
                                   F.lit(None).cast("timestamp_ntz").alias("t"),
                                   F.lit(None).cast("int").alias("pos"),
-                                  (F.col("value") * scale).alias("num"),
+                                  F.col("value").alias("num"),
                                   F.lit(None).cast("string").alias("txt")))))
     return fleet_values.unionByName(costs).select(*REGIONAL_COLUMNS)
 
@@ -214,7 +223,8 @@ def power_candidate_import(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------------ renewables and hydro
 
-def renewables(spark: SparkSession, base: str) -> DataFrame:
+def renewables(spark: SparkSession, base: str, hourly: bool = True) -> DataFrame:
+    """Without ``hourly``, one availability row per region says that there is a profile."""
     t = Tables(spark, base)
     catalogue = _inflated_catalogue(spark, base)
     techs = spark.createDataFrame([(x,) for x in RENEWABLE_TECHS], "technology string")
@@ -230,6 +240,9 @@ def renewables(spark: SparkSession, base: str) -> DataFrame:
         for tech, level in (("solar-pv", "NUTS2"), ("wind-on", "NUTS2"), ("wind-off", "OFF2"))])
     avail = pr.renewable_availability(spark, base)
     profile_tech = F.when(F.col("kind") == "pv", "solar-pv").otherwise("wind-on")
+    if not hourly:
+        avail = avail.groupBy("kind", "area").agg(F.first("weather_year").alias("weather_year"), F.min("t").alias("t"),
+                                                  F.max("availability").alias("availability"))
     profiles = value_rows(avail, "unit", [profile_tech], "availability",
                                    num=F.col("availability"), t=F.col("t"),
                                    alternative=F.concat(F.lit("wy"), F.col("weather_year").cast("string")), region=F.col("area"))
@@ -321,9 +334,7 @@ def storage_cost_table(spark: SparkSession, base: str) -> DataFrame:
 
     names = {"investment_cost": "power_investment", "storage_investment_cost": "energy_investment",
              "fixed_cost_pct": "pct", "variable_cost": "vc", "lifetime": "lifetime"}
-    modifiers = {"investment_cost": 1000.0, "storage_investment_cost": 1000.0, "fixed_cost_pct": 1.0,
-                 "variable_cost": 1.0, "lifetime": 1.0}
-    resolved = cat.resolve_parameters(catalogue, modifiers).join(techs, "technology", "left_semi")
+    resolved = cat.resolve_parameters(catalogue, dict.fromkeys(names, 1.0)).join(techs, "technology", "left_semi")
     table = resolved.groupBy("technology", "period").agg(
         *[F.max(F.when(F.col("parameter") == p, F.col("value"))).alias(n) for p, n in names.items()])
     return table.select(
@@ -362,3 +373,35 @@ def commodities(spark: SparkSession, base: str) -> DataFrame:
     node_type = value_rows(rows.select("commodity").distinct(), "node", ["commodity"], "node_type",
                            txt=F.lit("commodity"))
     return regional(union_all([price, co2, node_type]), None).select(*REGIONAL_COLUMNS)
+
+
+def demand(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly residual electricity load per country as a negative flow of its node."""
+    rows = pr.residual_demand_import(spark, base)
+    return value_rows(rows, "node", [F.lit("elec")], "flow_profile", num=F.col("demand"), t=F.col("t"),
+                      alternative=F.concat(F.lit("wy"), F.col("weather_year").cast("string")),
+                      region=F.col("country")).select(*REGIONAL_COLUMNS)
+
+
+def biomass_supply(spark: SparkSession, base: str) -> DataFrame:
+    """Yearly biomass production and its delivered cost per country and scenario."""
+    rows = biomass.biomass_supply_by_country(spark, base)
+    frames = [value_rows(rows, "node", [F.lit("bio")], parameter, num=F.col(column),
+                         alternative=F.col("alternative"), region=F.col("region"))
+              for parameter, column in (("flow_annual", "production_mwh"), ("price", "cost_eur_mwh"))]
+    return union_all(frames).select(*REGIONAL_COLUMNS)
+
+
+def unit_flows(spark: SparkSession, units: DataFrame) -> DataFrame:
+    """What every unit (byname, region) takes in and gives out, as values of its two relations."""
+    known = {tech: (commodity, "elec") for _, _, _, commodity, tech, _ in PLANT_TAXONOMY} | FLOWS
+    table = spark.createDataFrame([(t, *f) for t, f in sorted(known.items())], "technology string, input string, output string")
+    name = F.col("byname")[0]
+    technology = F.regexp_replace(name, r"-existing$", "")
+    plain = F.regexp_replace(technology, r"\+CC$", "")
+    rows = (units.select("byname", "region", F.when(technology.isin(*FLOWS), technology).otherwise(plain).alias("technology"))
+            .join(F.broadcast(table), "technology", "left")
+            .withColumns({"input": F.coalesce("input", F.lit("unknown")), "output": F.coalesce("output", F.lit("elec"))}))
+    points = F.array(_point("node__to_unit", F.array(F.col("input"), name), "flow_type", "str", txt=F.lit("input")),
+                     _point("unit__to_node", F.array(name, F.col("output")), "flow_type", "str", txt=F.lit("output")))
+    return rows.select("region", F.inline(points)).select(*REGIONAL_COLUMNS)
