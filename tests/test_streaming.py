@@ -37,3 +37,13 @@ def test_stream_matches_batch_answer_across_restart(spark, sf0001):
 def test_registered_queries(spark, odd):
     assert_same(d.profile_stream_upsert(spark, odd), odd, d.PROFILE_STREAM_UPSERT_SQL)
     assert_same(d.hourly_country_totals_stream(spark, odd), odd, d.HOURLY_COUNTRY_TOTALS_STREAM_SQL)
+
+
+def test_a_replaced_table_gives_its_new_values(spark, sf0001):
+    src, base = os.path.join(sf0001, "profile_points.parquet"), tempfile.mkdtemp(prefix="replaced-")
+    con = duckdb.connect()
+    for value in (1.0, 2.0):
+        con.execute(f"""COPY (SELECT * REPLACE (({value} * length(area))::DOUBLE AS value) FROM read_parquet('{src}') LIMIT 100)
+                     TO '{base}/profile_points.parquet' (FORMAT parquet)""")
+        got = {r.value / len(r.area) for r in d.profile_stream_upsert(spark, base).collect()}
+        assert got == {value}

@@ -190,9 +190,21 @@ def totals(spark: SparkSession, state_dir: str) -> DataFrame:
         F.col("n_areas").cast("long").alias("n_areas"))
 
 
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """Path, size and modification time of every file that ``path`` (a glob) leads to."""
+    glob = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = glob.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = []
+    for status in fs.globStatus(glob) or []:
+        for each in fs.listStatus(status.getPath()):
+            found.append(f"{each.getPath()}|{each.getLen()}|{each.getModificationTime()}")
+    return sorted(found)
+
+
 def _state_dir(spark: SparkSession, source_dir: str, glob: str) -> str:
-    tag = hashlib.sha1(f"{source_dir}|{glob}".encode()).hexdigest()[:16]
-    return os.path.join(work_dir(spark), "deliveries", tag)
+    """State folder of a table as it is now: a replaced table starts with fresh state."""
+    version = "\n".join([source_dir, glob, *_versions(spark, os.path.join(source_dir, glob))])
+    return os.path.join(work_dir(spark), "deliveries", hashlib.sha1(version.encode()).hexdigest()[:16])
 
 
 def profile_stream_upsert(spark: SparkSession, base: str) -> DataFrame:
