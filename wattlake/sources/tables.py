@@ -46,6 +46,17 @@ SCHEMAS: dict[str, T.StructType] = {
                           ("added_2030", D), ("added_2040", D)),
     "profile_points": _schema(("file_name", S), ("area", S), ("country", S), ("ts_text", S),
                               ("value", D), ("received_at", T.TimestampType())),
+    "energy_sites": _schema(("site_id", L), ("kind", S), ("region", S), ("technology", S), ("carrier", S),
+                            ("unit", S), ("out_2018", D), ("out_2030", D), ("out_2050", D)),
+    "country_series": _schema(("series", S), ("weather_year", I), ("hour_no", I), ("country", S), ("value", D)),
+    "sector_figures": _schema(("topic", S), ("region", S), ("item", S), ("measure", S), ("scenario", S),
+                              ("year", I), ("week_no", I), ("value", D)),
+    "industry_routes": _schema(("industry", S), ("measure", S), ("from_node", S), ("to_node", S),
+                               ("v2030", D), ("v2040", D), ("v2050", D)),
+    "ev_profiles": _schema(("region", S), ("vehicle", S), ("year", I), ("hour_no", I),
+                           ("reference_charge_kwh", D), ("charge_power_kw", D)),
+    "transport_costs": _schema(("link_id", L), ("kind", S), ("mode", S), ("commodity", S), ("from_region", S),
+                               ("to_region", S), ("distance_km", D), ("tariff", D)),
 }
 
 # Small look-up tables whose size does not grow with the data; they may be
