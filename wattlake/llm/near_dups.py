@@ -9,8 +9,9 @@ are, and its members go on to a deeper forest, with longer prefixes and more
 orders. So depth adapts to how crowded a region is, and no task holds or
 compares a large region. Candidates are confirmed on their full sets.
 
-With 32 orders of five values, a pair at a similarity of 0.85 escapes with a
-probability below one in a million.
+A pair at a similarity of exactly 0.85 escapes with a probability of one in ten
+thousand, mostly through the signature filter; from 0.88 on it is below one in a
+million.
 """
 
 from __future__ import annotations
