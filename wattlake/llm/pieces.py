@@ -113,8 +113,6 @@ class Vocabulary:
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """Ids of each text; characters outside the vocabulary become byte ids."""
         split = [WORDS.findall(self.model.normalize(t or "")) for t in texts]
-        if len(self.words) > self.remember:
-            self.words.clear()
         new = set().union(*split) - self.words.keys()
         for word, path in self.paths(sorted(new)):
             ids = [self.ids.get(piece) for piece in path]
@@ -122,7 +120,11 @@ class Vocabulary:
                 ids = [i for piece, known in zip(path, ids) for i in (
                     [self.bytes.get(b, self.model.unk_id()) for b in piece.encode()] if known is None else [known])]
             self.words[word] = array("i", ids).tobytes()
-        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), dtype=np.int32) for words in split]
+        found = [np.frombuffer(b"".join(map(self.words.__getitem__, words)), dtype=np.int32) for words in split]
+        if len(self.words) > self.remember:  # the frequent words are among the first, which stay
+            for word in new:
+                del self.words[word]
+        return found
 
     def decode(self, ids: Iterable[int]) -> str:
         """Text of a sequence of ids, without the mark put before every text."""
