@@ -41,6 +41,16 @@ def test_empty_table_and_repeated_ids(spark):
         (0, 1, True), (1, 2, True), (1, 2, True)]
 
 
+def test_one_row_stays_per_text_whatever_the_ids(spark):
+    rows = [(1, "Same", "a"), (1, "same", "b"), (1, "other", "c"), (2, "other", "d"), (2, "last", "e"),
+            (None, "none", "f"), (None, "NONE", "g"), (None, "last", "h"), (3, None, "i"), (3, "", "j")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, number string")
+    left = exact_dedup.drop_copies(spark, docs)
+    assert left.columns == docs.columns
+    got = sorted((r.doc_id or 0, (r.text or "").lower()) for r in left.collect())
+    assert got == [(0, "none"), (1, "same"), (2, "last"), (2, "other"), (3, "")]
+
+
 def test_state_outlives_a_run(spark):
     folder = f"{work_dir(spark)}/late-arrivals"
     arrive = lambda rows: spark.createDataFrame(rows, exact_dedup.ARRIVAL).write.mode("append").parquet(

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattlake.session import brief_shuffles, work_dir
@@ -116,9 +116,18 @@ def find_copies(spark: SparkSession, docs: DataFrame, digest=sha256) -> DataFram
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
-    kept = find_copies(spark, docs).filter("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept.hint("merge"), docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    """One row of ``docs`` per normalised text, with all its columns.
+
+    It is one with the largest doc_id. Of several such rows any one stays.
+    """
+    # Identifier and text decide together: rows may share either, and identifiers may be missing.
+    key = lambda digest: F.concat_ws(" ", F.hex(digest), F.col("doc_id").cast("string"))
+    kept = find_copies(spark, docs).filter("kept").select(key(F.col("digest")).alias("kept_key"))
+    rows = docs.select(F.struct("*").alias("row"), key(sha256(normal_text(F.col("text")))).alias("kept_key"))
+    # The join has sorted the rows by their key already, so numbering them moves no text again.
+    number = F.row_number().over(Window.partitionBy("kept_key").orderBy("kept_key"))
+    return (rows.join(kept.hint("merge"), "kept_key", "left_semi").withColumn("number", number)
+            .filter("number = 1").select("row.*"))
 
 
 def exact_copies(spark: SparkSession, base: str) -> DataFrame:
