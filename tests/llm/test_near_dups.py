@@ -63,6 +63,23 @@ def test_crowded_regions_lose_no_link(spark):
     assert got == brute_force(rows)
 
 
+def test_crowd_is_joined_through_its_original(spark):
+    """Made-up copies, edited separately: similar enough to the original only, never to each other."""
+    rng = random.Random(3)
+    original = [f"w{i}" for i in range(304)]
+    rows = [(0, " ".join(original))]
+    for i in range(1, 601):
+        text = list(original)
+        for at in rng.sample(range(5, 300, 6), 4):
+            text[at] = f"x{i}-{at}"
+        rows.append((i, " ".join(text)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    crowded = docs.mapInPandas(near_dups.sketch, "doc_id long, n_shingles long, set_id binary, signature binary") \
+        .selectExpr("doc_id AS node", "n_shingles", "signature")
+    links = near_dups.settle_crowds(spark, docs, crowded, spark.createDataFrame([], "src long, dst long"), 85)
+    assert {(min(r), max(r)) for r in links.collect()} == {(0, i) for i in range(1, 601)}
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string, node int, set_id string"
     rows = [(1, None, 1, "x"), (2, "", 1, "x"), (3, " \n", 1, "x"), (4, "two words", 1, "x"), (5, "Two  WORDS", 1, None),

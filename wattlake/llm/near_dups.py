@@ -1,13 +1,15 @@
-"""Near-duplicate documents with a MinHash LSH forest.
+"""Near-duplicate documents with MinHash regions, and full comparison of crowds.
 
 A document is the set of its distinct runs of five words. Equal sets are merged
 first. The others get a MinHash signature, which is sorted in many orders (its
 values permuted differently in each). Documents that share the first few values
 of an order form a region there. In a small region all members are candidates
-for each other. In a crowded one only neighbours with the longest common prefix
-are, and its members go on to a deeper forest, with longer prefixes and more
-orders. So depth adapts to how crowded a region is, and no task holds or
-compares a large region. Candidates are confirmed on their full sets.
+for each other, and confirmed on their full sets. In a crowded one only
+neighbours with the longest common prefix are. The members of crowded regions
+are then dealt into crowds: those that share a longer prefix in one of more
+orders belong together. Documents of a crowd that the links found so far do not
+join to its largest group are compared with all its others on full sets, in
+blocks of bounded size, so no task holds or compares a large crowd.
 
 A pair at a similarity of exactly 0.85 escapes with a probability of one in ten
 thousand, mostly through the signature filter; from 0.88 on it is below one in a
@@ -19,6 +21,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -31,8 +34,9 @@ from wattlake.session import brief_shuffles, work_dir
 
 WORDS = 5
 VALUES = 192
-FOREST = ((5, 32), (10, 96), (20, 192))  # prefix length and number of orders, by depth
+REGIONS, CROWDS = (5, 32), (10, 96)  # prefix length and number of orders
 CROWDED = 32
+BLOCK_DOCS, BLOCK_SHINGLES = 500, 250_000  # about what a block of a crowd holds
 FACTORS = np.random.default_rng(7).integers(1 << 31, size=(VALUES, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -61,7 +65,7 @@ def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def plant(depth: int, orders: int, marked: bool):
-    """Rows of one forest: per document and order its region.
+    """Rows that hold, per document and order, its region.
 
     ``marked`` adds what a region's members are compared by: the values that
     follow the region's prefix, for sorting, and a byte of each signature value.
@@ -88,15 +92,21 @@ def plant(depth: int, orders: int, marked: bool):
     return rows
 
 
-def company(percent: int):
-    """Nodes that share a region with one of fitting set size, from rows sorted by region and size."""
+def company(percent: int, paired: bool = False):
+    """Nodes that share a region with one of fitting set size, from rows sorted by region and size.
+
+    With ``paired``, each with the next smaller one (src, dst).
+    """
     def nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = pd.DataFrame({"region": [], "node": [], "n": []}, dtype="int64")
         for batch in batches:
             both = pd.concat([last, batch[["region", "node", "n"]]])
             region, node, n = (both[c].to_numpy() for c in ("region", "node", "n"))
             near = (region[1:] == region[:-1]) & (100 * n[:-1] >= percent * n[1:])
-            yield pd.DataFrame({"node": np.unique(np.concatenate([node[1:][near], node[:-1][near]]))})
+            if paired:
+                yield pd.DataFrame({"src": node[1:][near], "dst": node[:-1][near]})
+            else:
+                yield pd.DataFrame({"node": np.unique(np.concatenate([node[1:][near], node[:-1][near]]))})
             last = both.iloc[-1:]
     return nodes
 
@@ -145,15 +155,86 @@ def linked(percent: int):
     """Whether the full shingle sets of two texts have at least ``percent`` similarity."""
     @F.pandas_udf("boolean")
     def check(a: pd.Series, b: pd.Series) -> pd.Series:
-        found = []
+        found, known = [], lru_cache(1000)(shingles)  # a document is often in many pairs
         for left, right in zip(a, b):
-            x, y = shingles(left), shingles(right)
+            x, y = known(left), known(right)
             both = len(np.intersect1d(x, y, assume_unique=True))
             found.append(100 * both >= percent * (len(x) + len(y) - both))
         return pd.Series(found, dtype=bool)
     return check
 
 
+def shingle_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield pd.DataFrame({"node": batch["doc_id"], "items": [shingles(t).tobytes() for t in batch["text"]]})
+
+
+def spanning_links(percent: int):
+    """Links that join the same documents of a block as all links among them, at most one per document."""
+    def links(block: pd.DataFrame) -> pd.DataFrame:
+        node, sets = block["node"].to_numpy(), [np.frombuffer(x, dtype=np.uint64) for x in block["items"]]
+        sizes = np.array([len(x) for x in sets])
+        _, item, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        owner, common = np.repeat(np.arange(len(sets)), sizes), count > 1
+        owner, item = owner[common[item]], (np.cumsum(common) - 1)[item[common[item]]]
+        order = np.argsort(item, kind="stable")
+        owner, item = owner[order], item[order]
+        both = np.zeros((len(sets), len(sets)), dtype=np.int64)
+        for at in range(0, int(common.sum()), 4096):
+            part = slice(*np.searchsorted(item, [at, at + 4096]))
+            has = np.zeros((len(sets), 4096), dtype=np.float32)
+            has[owner[part], item[part] - at] = 1
+            both += (has @ has.T).astype(np.int64)
+        near = 100 * both >= percent * (sizes[:, None] + sizes - both)
+
+        found, left = [], np.ones(len(sets), dtype=bool)
+        for start in range(len(sets)):
+            reached = [start] if left[start] else []
+            left[start] = False
+            while reached:
+                one = reached.pop()
+                more = np.flatnonzero(near[one] & left)
+                left[more] = False
+                found += [(node[one], node[other]) for other in more]
+                reached += more.tolist()
+        return pd.DataFrame(found, columns=["src", "dst"], dtype="int64")
+    return links
+
+
+def settle_crowds(spark: SparkSession, docs: DataFrame, crowded: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """Links (src, dst) that ``links`` lacks to join all similar documents among the ``crowded`` nodes."""
+    folder = f"{work_dir(spark)}/crowds-{uuid.uuid4().hex}"
+    company_kept = (crowded.mapInPandas(plant(*CROWDS, False), "region long, node long, n long")
+                    .repartition("region").sortWithinPartitions("region", "n")
+                    .mapInPandas(company(percent, paired=True), "src long, dst long"))
+    crowds = connected_components(spark, company_kept).withColumnRenamed("component", "crowd")
+    joined = connected_components(spark, links).withColumnRenamed("component", "joined")
+    members = (crowds.join(joined, "node", "left").join(crowded.select("node", "n_shingles"), "node")
+               .select("node", "crowd", "n_shingles", F.coalesce("joined", "node").alias("joined")))
+    members.write.parquet(f"{folder}/members")
+    members = spark.read.parquet(f"{folder}/members")
+
+    # Blocks are numbered from those outside the crowd's largest group; pairs within that group are joined already.
+    blocks = lambda docs, size: f"int(ceil(greatest(({docs}) / {BLOCK_DOCS}, ({size}) / {BLOCK_SHINGLES})))"
+    crowds = (members.groupBy("crowd", "joined").agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("size"))
+              .groupBy("crowd").agg(F.max(F.struct("docs", "joined", "size")).alias("most"),
+                                    F.sum("docs").alias("docs"), F.sum("size").alias("size"))
+              .filter("docs > most.docs")
+              .selectExpr("crowd", "most.joined AS largest", f"{blocks('most.docs', 'most.size')} AS inner",
+                          f"{blocks('docs - most.docs', 'size - most.size')} AS outer"))
+    dealt = (members.join(crowds, "crowd")
+             .withColumn("own", F.expr("if(joined = largest, outer + pmod(xxhash64(node), inner), pmod(xxhash64(node), outer))"))
+             .selectExpr("node", "crowd", "own", "explode(filter(sequence(0, outer + inner - 1),"
+                         " other -> other != own AND (own < outer OR other < outer))) AS other")
+             .selectExpr("node", "crowd", "least(own, other) AS low", "greatest(own, other) AS high"))
+    dealt.write.parquet(f"{folder}/dealt")
+    dealt = spark.read.parquet(f"{folder}/dealt")
+    sets = (docs.select("doc_id", "text").join(dealt.select(F.col("node").alias("doc_id")).distinct(), "doc_id")
+            .dropDuplicates(["doc_id"]).mapInPandas(shingle_sets, "node long, items binary"))
+    return (dealt.join(sets, "node").groupBy("crowd", "low", "high")
+            .applyInPandas(spanning_links(percent), "src long, dst long"))
+
+
 def group_near_dups(spark: SparkSession, docs: DataFrame, percent: int = 85) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least ``percent`` in 100.
 
@@ -179,25 +260,17 @@ def group_near_dups(spark: SparkSession, docs: DataFrame, percent: int = 85) ->
         F.first("signature").alias("signature")), "nodes")
 
     # Most documents share no region with another; only the rest carry their signatures on.
-    depth, orders = FOREST[0]
-    social = (nodes.mapInPandas(plant(depth, orders, False), "region long, node long, n long")
+    social = (nodes.mapInPandas(plant(*REGIONS, False), "region long, node long, n long")
               .repartition("region").sortWithinPartitions("region", "n")
               .mapInPandas(company(percent), "node long").distinct())
     planted = saved(nodes.join(social, "node", "left_semi"), "social")
 
-    close = None
-    for depth, orders in FOREST:
-        met = saved(planted.mapInPandas(plant(depth, orders, True),
-                                        "region long, node long, n long, following long, marks binary")
-                    .repartition("region").sortWithinPartitions("region", "following", "node")
-                    .mapInPandas(meet(percent), "a long, b long").distinct(), f"met-{depth}")
-        pairs = met.filter("a < b")
-        close = pairs if close is None else close.union(pairs)
-        crowd = met.filter("a = b").select(F.col("a").alias("node"))
-        if crowd.isEmpty():
-            break
-        planted = planted.join(crowd, "node", "left_semi")
-    close = saved(close.distinct(), "close")
+    met = saved(planted.mapInPandas(plant(*REGIONS, True),
+                                    "region long, node long, n long, following long, marks binary")
+                .repartition("region").sortWithinPartitions("region", "following", "node")
+                .mapInPandas(meet(percent), "a long, b long").distinct(), "met")
+    close = met.filter("a < b")
+    crowded = planted.join(met.filter("a = b").select(F.col("a").alias("node")), "node", "left_semi")
 
     # Sorted merges at any size: the set of wanted documents grows with the collection.
     wanted = close.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
@@ -206,6 +279,8 @@ def group_near_dups(spark: SparkSession, docs: DataFrame, percent: int = 85) ->
     links = saved(close.join(text("a"), "a").join(text("b"), "b")
                   .filter(linked(percent)("a_text", "b_text"))
                   .select(F.col("a").alias("src"), F.col("b").alias("dst")), "links")
+    if not crowded.isEmpty():
+        links = links.union(saved(settle_crowds(spark, docs, crowded, links, percent), "settled"))
 
     components = connected_components(spark, links)
     groups = (nodes.select("set_id", "node").join(components, "node", "left")
