@@ -44,6 +44,8 @@ def register_arrivals(spark: SparkSession, arrivals_dir: str, state_dir: str,
     session = spark.newSession()  # its own settings; the caller's session keeps its state store
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    # Else every state partition takes megabytes of disk in advance, however little it holds.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     arrivals = (session.readStream.schema(ARRIVAL)
                 .option("maxFilesPerTrigger", files_per_batch).parquet(arrivals_dir))
     state = arrivals.groupBy("digest").agg(F.max(F.struct("doc_id", "locator")).alias("keeper"),
