@@ -63,21 +63,39 @@ def test_crowded_regions_lose_no_link(spark):
     assert got == brute_force(rows)
 
 
-def test_crowd_is_joined_through_its_original(spark):
+def star(copies):
     """Made-up copies, edited separately: similar enough to the original only, never to each other."""
     rng = random.Random(3)
     original = [f"w{i}" for i in range(304)]
-    rows = [(0, " ".join(original))]
-    for i in range(1, 601):
+    rows = [(copies, " ".join(original))]
+    for i in range(copies):
         text = list(original)
         for at in rng.sample(range(5, 300, 6), 4):
             text[at] = f"x{i}-{at}"
         rows.append((i, " ".join(text)))
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    return rows
+
+
+def test_crowd_is_joined_through_its_original(spark):
+    docs = spark.createDataFrame(star(3000), "doc_id long, text string").repartition(8)
+    assert near_dups.group_near_dups(spark, docs).filter("component_id != 0").count() == 0
+
+
+def test_blocks_find_what_no_forest_does(spark):
+    docs = spark.createDataFrame(star(600), "doc_id long, text string")
     crowded = docs.mapInPandas(near_dups.sketch, "doc_id long, n_shingles long, set_id binary, signature binary") \
         .selectExpr("doc_id AS node", "n_shingles", "signature")
-    links = near_dups.settle_crowds(spark, docs, crowded, spark.createDataFrame([], "src long, dst long"), 85)
-    assert {(min(r), max(r)) for r in links.collect()} == {(0, i) for i in range(1, 601)}
+    search = near_dups.Search(spark, docs, 85)
+    links = search.compare(crowded, spark.createDataFrame([], "src long, dst long"))
+    assert {(min(r), max(r)) for r in links.collect()} == {(i, 600) for i in range(600)}
+
+
+def test_texts_that_share_an_id_are_told_apart(spark):
+    near, other = [*family(1, 1, changes=1), *family(2, 1, changes=1)]
+    rows = [(1, near), (1, other), (2, near + " end"), (None, near + " last"), (None, other[3:])]
+    for order in (rows, rows[::-1]):
+        kept = near_dups.keep_one_of_each(spark, spark.createDataFrame(order, "doc_id long, text string")).collect()
+        assert sorted(near.split()[50] in r.text.split() for r in kept) == [False, True]
 
 
 def test_odd_rows(spark):
@@ -89,7 +107,7 @@ def test_odd_rows(spark):
     got = {(r.doc_id, r.component_id, r.kept) for r in near_dups.group_near_dups(spark, docs).collect()}
     assert got == {(1, 1, True), (2, 2, True), (3, 3, True), (4, 4, True), (5, 4, False), (6, 6, True),
                    (7, 7, True), (8, 7, False), (9, 9, True), (None, None, True)}
-    assert near_dups.keep_one_of_each(spark, docs).count() == len(rows) - 2
+    assert near_dups.keep_one_of_each(spark, docs).count() == len(rows) - 3  # the row without doc_id is a copy too
     assert near_dups.group_near_dups(spark, spark.createDataFrame([], schema)).count() == 0
 
 

@@ -1,15 +1,17 @@
-"""Near-duplicate documents with MinHash regions, and full comparison of crowds.
+"""Near-duplicate documents with a MinHash forest, and full comparison of what stays crowded.
 
 A document is the set of its distinct runs of five words. Equal sets are merged
 first. The others get a MinHash signature, which is sorted in many orders (its
 values permuted differently in each). Documents that share the first few values
 of an order form a region there. In a small region all members are candidates
 for each other, and confirmed on their full sets. In a crowded one only
-neighbours with the longest common prefix are. The members of crowded regions
-are then dealt into crowds: those that share a longer prefix in one of more
-orders belong together. Documents of a crowd that the links found so far do not
-join to its largest group are compared with all its others on full sets, in
-blocks of bounded size, so no task holds or compares a large crowd.
+neighbours with the longest common prefix are.
+
+Crowded regions that the links found leave in several groups are then settled.
+First all members meet the one with the most links: of copies edited separately,
+each may be similar to the original only. Regions still in several groups are
+split by longer prefixes, in more orders. Members of regions that are crowded
+even there are compared on full sets, in blocks of bounded size.
 
 A pair at a similarity of exactly 0.85 escapes with a probability of one in ten
 thousand, mostly through the signature filter; from 0.88 on it is below one in a
@@ -34,7 +36,7 @@ from wattlake.session import brief_shuffles, work_dir
 
 WORDS = 5
 VALUES = 192
-REGIONS, CROWDS = (5, 32), (10, 96)  # prefix length and number of orders
+REGIONS, DEEP = (5, 32), (14, 85)  # prefix length and number of orders
 CROWDED = 32
 BLOCK_DOCS, BLOCK_SHINGLES = 500, 250_000  # about what a block of a crowd holds
 FACTORS = np.random.default_rng(7).integers(1 << 31, size=(VALUES, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -111,6 +113,12 @@ def company(percent: int, paired: bool = False):
     return nodes
 
 
+def least_marks(percent: int) -> float:
+    """Signature values that sets of ``percent`` similarity share, less four standard deviations."""
+    p = percent / 100
+    return VALUES * p - 4 * (VALUES * p * (1 - p)) ** 0.5
+
+
 def meet(percent: int):
     """Candidate pairs from rows sorted by region and following values.
 
@@ -119,8 +127,7 @@ def meet(percent: int):
     members of a region. Members of a crowded region are also returned paired
     with themselves, as a mark.
     """
-    p = percent / 100
-    least = VALUES * p - 4 * (VALUES * p * (1 - p)) ** 0.5
+    least = least_marks(percent)
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         marks = np.zeros((CROWDED, VALUES), dtype=np.uint8)
@@ -151,6 +158,13 @@ def meet(percent: int):
     return pairs
 
 
+def forest(nodes: DataFrame, shape: tuple[int, int], percent: int) -> DataFrame:
+    """Candidate pairs (a, b) of one forest; a = b marks members of crowded regions."""
+    return (nodes.mapInPandas(plant(*shape, True), "region long, node long, n long, following long, marks binary")
+            .repartition("region").sortWithinPartitions("region", "following", "node")
+            .mapInPandas(meet(percent), "a long, b long").distinct())
+
+
 def linked(percent: int):
     """Whether the full shingle sets of two texts have at least ``percent`` similarity."""
     @F.pandas_udf("boolean")
@@ -201,38 +215,105 @@ def spanning_links(percent: int):
     return links
 
 
-def settle_crowds(spark: SparkSession, docs: DataFrame, crowded: DataFrame, links: DataFrame, percent: int) -> DataFrame:
-    """Links (src, dst) that ``links`` lacks to join all similar documents among the ``crowded`` nodes."""
-    folder = f"{work_dir(spark)}/crowds-{uuid.uuid4().hex}"
-    company_kept = (crowded.mapInPandas(plant(*CROWDS, False), "region long, node long, n long")
-                    .repartition("region").sortWithinPartitions("region", "n")
-                    .mapInPandas(company(percent, paired=True), "src long, dst long"))
-    crowds = connected_components(spark, company_kept).withColumnRenamed("component", "crowd")
-    joined = connected_components(spark, links).withColumnRenamed("component", "joined")
-    members = (crowds.join(joined, "node", "left").join(crowded.select("node", "n_shingles"), "node")
-               .select("node", "crowd", "n_shingles", F.coalesce("joined", "node").alias("joined")))
-    members.write.parquet(f"{folder}/members")
-    members = spark.read.parquet(f"{folder}/members")
-
-    # Blocks are numbered from those outside the crowd's largest group; pairs within that group are joined already.
-    blocks = lambda docs, size: f"int(ceil(greatest(({docs}) / {BLOCK_DOCS}, ({size}) / {BLOCK_SHINGLES})))"
-    crowds = (members.groupBy("crowd", "joined").agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("size"))
-              .groupBy("crowd").agg(F.max(F.struct("docs", "joined", "size")).alias("most"),
-                                    F.sum("docs").alias("docs"), F.sum("size").alias("size"))
-              .filter("docs > most.docs")
-              .selectExpr("crowd", "most.joined AS largest", f"{blocks('most.docs', 'most.size')} AS inner",
-                          f"{blocks('docs - most.docs', 'size - most.size')} AS outer"))
-    dealt = (members.join(crowds, "crowd")
-             .withColumn("own", F.expr("if(joined = largest, outer + pmod(xxhash64(node), inner), pmod(xxhash64(node), outer))"))
-             .selectExpr("node", "crowd", "own", "explode(filter(sequence(0, outer + inner - 1),"
-                         " other -> other != own AND (own < outer OR other < outer))) AS other")
-             .selectExpr("node", "crowd", "least(own, other) AS low", "greatest(own, other) AS high"))
-    dealt.write.parquet(f"{folder}/dealt")
-    dealt = spark.read.parquet(f"{folder}/dealt")
-    sets = (docs.select("doc_id", "text").join(dealt.select(F.col("node").alias("doc_id")).distinct(), "doc_id")
-            .dropDuplicates(["doc_id"]).mapInPandas(shingle_sets, "node long, items binary"))
-    return (dealt.join(sets, "node").groupBy("crowd", "low", "high")
-            .applyInPandas(spanning_links(percent), "src long, dst long"))
+def alike(percent: int):
+    """Whether two signatures agree as often as sets of ``percent`` similarity do, but for four standard deviations."""
+    @F.pandas_udf("boolean")
+    def check(a: pd.Series, b: pd.Series) -> pd.Series:
+        values = [np.frombuffer(b"".join(x), dtype=np.uint16).reshape(-1, VALUES) for x in (a, b)]
+        return pd.Series((values[0] == values[1]).sum(axis=1) >= least_marks(percent))
+    return check
+
+
+class Search:
+    """One search for near-duplicates among ``docs``, with its written tables."""
+
+    def __init__(self, spark: SparkSession, docs: DataFrame, percent: int):
+        self.spark, self.docs, self.percent = spark, docs.select("doc_id", "text"), percent
+        self.folder = f"{work_dir(spark)}/near-dups-{uuid.uuid4().hex}"
+
+    def saved(self, df: DataFrame, name: str) -> DataFrame:
+        with brief_shuffles(self.spark):
+            df.write.parquet(f"{self.folder}/{name}")
+        return self.spark.read.parquet(f"{self.folder}/{name}")
+
+    def confirmed(self, pairs: DataFrame, name: str) -> DataFrame:
+        """Links (src, dst) among candidate pairs (a, b), by their full sets."""
+        # Sorted merges at any size: the set of wanted documents grows with the collection.
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        texts = self.saved(self.docs.join(wanted.hint("merge"), "doc_id").dropDuplicates(["doc_id"]), f"{name}-texts")
+        text = lambda side: texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"{side}_text"))
+        return self.saved(pairs.join(text("a"), "a").join(text("b"), "b")
+                          .filter(linked(self.percent)("a_text", "b_text"))
+                          .select(F.col("a").alias("src"), F.col("b").alias("dst")), name)
+
+    def settle(self, crowded: DataFrame, links: DataFrame) -> DataFrame:
+        """Links (src, dst) that ``links`` lacks to join all similar documents among the ``crowded`` nodes."""
+        regions = self.saved(crowded.mapInPandas(plant(*REGIONS, False), "region long, node long, n long")
+                             .select("region", "node"), "regions")
+        grouped = self.grouped(regions, links)
+        degrees = links.select(F.explode(F.array("src", "dst")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
+        first = F.max(F.struct(F.coalesce("degree", F.lit(0)).alias("degree"), "node", "joined")).alias("first")
+        centres = grouped.join(degrees, "node", "left").groupBy("region").agg(first).select("region", "first.node", "first.joined")
+        signature = lambda side: crowded.select(F.col("node").alias(side), F.col("signature").alias(f"{side}_signature"))
+        met = (grouped.withColumnRenamed("node", "a").withColumnRenamed("joined", "own")
+               .join(centres.withColumnRenamed("node", "b"), "region").filter("own != joined").select("a", "b").distinct()
+               .join(signature("a"), "a").join(signature("b"), "b")
+               .filter(alike(self.percent)("a_signature", "b_signature")).select("a", "b"))
+        links = self.saved(links.union(self.confirmed(self.saved(met, "centred"), "spokes")), "centred-links")
+
+        apart = self.apart(self.grouped(regions, links))
+        left = self.saved(crowded.join(apart, "node", "left_semi").repartition("node"), "left")
+        met = self.saved(forest(left, DEEP, self.percent), "met-deep")
+        joined = connected_components(self.spark, links)
+        group = lambda side: joined.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group"))
+        close = (met.filter("a < b").join(group("a"), "a", "left").join(group("b"), "b", "left")
+                 .filter("NOT coalesce(a_group, a) <=> coalesce(b_group, b)").select("a", "b"))
+        links = self.saved(links.union(self.confirmed(self.saved(close, "close-deep"), "deep")), "deep-links")
+
+        left = left.join(met.filter("a = b").select(F.col("a").alias("node")), "node", "left_semi")
+        regions = self.saved(left.mapInPandas(plant(*DEEP, False), "region long, node long, n long")
+                             .select("region", "node"), "regions-deep")
+        left = self.saved(left.join(self.apart(self.grouped(regions, links)), "node", "left_semi"), "left-deep")
+        return links if left.isEmpty() else links.union(self.saved(self.compare(left, links), "blocks"))
+
+    def grouped(self, regions: DataFrame, links: DataFrame) -> DataFrame:
+        """Adds to each member of a region the group (``joined``) it belongs to by the links."""
+        joined = connected_components(self.spark, links).withColumnRenamed("component", "joined")
+        return regions.join(joined, "node", "left").withColumn("joined", F.coalesce("joined", "node"))
+
+    def apart(self, grouped: DataFrame) -> DataFrame:
+        """Nodes of the crowded regions whose members are in several groups."""
+        several = (grouped.groupBy("region").agg(F.count("*").alias("members"), F.min("joined").alias("low"),
+                                                 F.max("joined").alias("high"))
+                   .filter(f"members > {CROWDED} AND low != high"))
+        return grouped.join(several, "region", "left_semi").select("node").distinct()
+
+    def compare(self, crowded: DataFrame, links: DataFrame) -> DataFrame:
+        """Links that join all similar documents among the ``crowded`` nodes, by their full sets in blocks."""
+        company_kept = (crowded.mapInPandas(plant(*DEEP, False), "region long, node long, n long")
+                        .repartition("region").sortWithinPartitions("region", "n")
+                        .mapInPandas(company(self.percent, paired=True), "src long, dst long"))
+        crowds = connected_components(self.spark, company_kept).withColumnRenamed("component", "crowd")
+        members = self.saved(self.grouped(crowds.join(crowded.select("node", "n_shingles"), "node"), links), "members")
+
+        # Blocks are numbered from those outside the crowd's largest group; pairs within that group are joined already.
+        blocks = lambda docs, size: f"int(ceil(greatest(({docs}) / {BLOCK_DOCS}, ({size}) / {BLOCK_SHINGLES})))"
+        crowds = (members.groupBy("crowd", "joined").agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("size"))
+                  .groupBy("crowd").agg(F.max(F.struct("docs", "joined", "size")).alias("most"),
+                                        F.sum("docs").alias("docs"), F.sum("size").alias("size"))
+                  .filter("docs > most.docs")
+                  .selectExpr("crowd", "most.joined AS largest", f"{blocks('most.docs', 'most.size')} AS inner",
+                              f"{blocks('docs - most.docs', 'size - most.size')} AS outer"))
+        dealt = (members.join(crowds, "crowd")
+                 .withColumn("own", F.expr("if(joined = largest, outer + pmod(xxhash64(node), inner), pmod(xxhash64(node), outer))"))
+                 .selectExpr("node", "crowd", "own", "explode(filter(sequence(0, outer + inner - 1),"
+                             " other -> other != own AND (own < outer OR other < outer))) AS other")
+                 .selectExpr("node", "crowd", "least(own, other) AS low", "greatest(own, other) AS high"))
+        dealt = self.saved(dealt, "dealt")
+        sets = (self.docs.join(dealt.select(F.col("node").alias("doc_id")).distinct(), "doc_id")
+                .dropDuplicates(["doc_id"]).mapInPandas(shingle_sets, "node long, items binary"))
+        return (dealt.join(sets, "node").groupBy("crowd", "low", "high")
+                .applyInPandas(spanning_links(self.percent), "src long, dst long"))
 
 
 def group_near_dups(spark: SparkSession, docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -245,17 +326,11 @@ def group_near_dups(spark: SparkSession, docs: DataFrame, percent: int = 85) ->
     answer; rows without doc_id are in no group and stay. An empty table gives
     no rows.
     """
-    folder = f"{work_dir(spark)}/near-dups-{uuid.uuid4().hex}"
-
-    def saved(df: DataFrame, name: str) -> DataFrame:
-        with brief_shuffles(spark):
-            df.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
-    sketches = saved(docs.select("doc_id", "text").mapInPandas(
+    search = Search(spark, docs, percent)
+    sketches = search.saved(docs.select("doc_id", "text").mapInPandas(
         sketch, "doc_id long, n_shingles long, set_id binary, signature binary"), "sketches")
     # One node per distinct set, named by its smallest document.
-    nodes = saved(sketches.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_id").agg(
+    nodes = search.saved(sketches.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_id").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"),
         F.first("signature").alias("signature")), "nodes")
 
@@ -263,24 +338,12 @@ def group_near_dups(spark: SparkSession, docs: DataFrame, percent: int = 85) ->
     social = (nodes.mapInPandas(plant(*REGIONS, False), "region long, node long, n long")
               .repartition("region").sortWithinPartitions("region", "n")
               .mapInPandas(company(percent), "node long").distinct())
-    planted = saved(nodes.join(social, "node", "left_semi"), "social")
-
-    met = saved(planted.mapInPandas(plant(*REGIONS, True),
-                                    "region long, node long, n long, following long, marks binary")
-                .repartition("region").sortWithinPartitions("region", "following", "node")
-                .mapInPandas(meet(percent), "a long, b long").distinct(), "met")
-    close = met.filter("a < b")
+    planted = search.saved(nodes.join(social, "node", "left_semi"), "social")
+    met = search.saved(forest(planted, REGIONS, percent), "met")
+    links = search.confirmed(met.filter("a < b"), "links")
     crowded = planted.join(met.filter("a = b").select(F.col("a").alias("node")), "node", "left_semi")
-
-    # Sorted merges at any size: the set of wanted documents grows with the collection.
-    wanted = close.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = saved(docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id").dropDuplicates(["doc_id"]), "texts")
-    text = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"{name}_text"))
-    links = saved(close.join(text("a"), "a").join(text("b"), "b")
-                  .filter(linked(percent)("a_text", "b_text"))
-                  .select(F.col("a").alias("src"), F.col("b").alias("dst")), "links")
     if not crowded.isEmpty():
-        links = links.union(saved(settle_crowds(spark, docs, crowded, links, percent), "settled"))
+        links = search.settle(search.saved(crowded, "crowded"), links)
 
     components = connected_components(spark, links)
     groups = (nodes.select("set_id", "node").join(components, "node", "left")
@@ -293,9 +356,15 @@ def group_near_dups(spark: SparkSession, docs: DataFrame, percent: int = 85) ->
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without near-duplicates of an earlier document, with all their columns."""
-    dropped = group_near_dups(spark, docs).filter("NOT kept").select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped.hint("merge"), docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    """The rows of ``docs`` without near-duplicates of another document, with all their columns.
+
+    A document is known by a hash of its doc_id and text, so different texts
+    may share a doc_id or have none. Repeated rows stay or go together.
+    """
+    key = F.xxhash64("doc_id", "text")
+    dropped = group_near_dups(spark, docs.select(key.alias("doc_id"), "text")).filter("NOT kept")
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    return rows.join(dropped.select(F.col("doc_id").alias("key")).hint("merge"), "key", "left_anti").select("row.*")
 
 
 def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
