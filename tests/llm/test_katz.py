@@ -17,9 +17,8 @@ def tokens(text):
 
 
 def history(word):
-    """Class of a previous word; None stands for the start of a text."""
-    full = int(word_hashes(word.encode())[0]) if word else katz.START
-    return full >> (64 - katz.HISTORY_BITS)
+    """Hash of a previous word; None stands for the start of a text."""
+    return int(word_hashes(word.encode())[0]) if word else katz.START
 
 
 def histories(own):

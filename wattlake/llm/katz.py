@@ -5,8 +5,7 @@ share of that history's words. A pair never counted backs off to the word's own
 discounted share, times the weight that makes the history's probabilities sum
 to one; a word never counted takes the mass set aside for new words.
 
-Words are 64-bit hashes. Histories are classes of the previous word, 2**24 of
-them, so a history's words and a word's histories both stay bounded groups.
+Words are 64-bit hashes, and a history is the hash of the word before.
 Counts and the model are tables split into slices by word. Texts are scored one
 slice at a time, which bounds the disk a run needs, not what it covers.
 """
@@ -27,26 +26,24 @@ from wattlake.llm.text import lower, mix, word_hashes
 from wattlake.session import brief_shuffles, work_dir
 
 START, END = (int(x) for x in mix(np.array([1, 2], dtype=np.uint64)))
-HISTORY_BITS = 24
 LARGE = 5  # counts above this are trusted as they are
-SLICES = 2
+SLICES = 3
 
 
 def pairs(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word, history class and text number of every token; each text ends with an end token."""
+    """Word, history and text number of every token; each text ends with an end token."""
     words = [np.append(word_hashes(lower(t)), np.uint64(END)) for t in texts]
     sizes = np.array([len(w) for w in words], dtype=np.int64)
     word = np.concatenate([*words, np.zeros(0, dtype=np.uint64)])
     before = np.roll(word, 1)
     before[np.cumsum(sizes) - sizes] = START
-    return word.view(np.int64), (before >> np.uint64(64 - HISTORY_BITS)).astype(np.int32), \
-        np.repeat(np.arange(len(words)), sizes)
+    return word.view(np.int64), before.view(np.int64), np.repeat(np.arange(len(words)), sizes)
 
 
 def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         word, history, _ = pairs(batch["text"])
-        _, at, count = np.unique(mix(word.view(np.uint64) + history.astype(np.uint64)),
+        _, at, count = np.unique(mix(word.view(np.uint64) + mix(history.view(np.uint64))),
                                  return_index=True, return_counts=True)
         yield pd.DataFrame({"word": word[at], "history": history[at], "n": count})
 
@@ -102,7 +99,7 @@ def train(spark: SparkSession, docs: DataFrame) -> Model:
     """Count and discount all word pairs of ``docs`` (column text; null counts as empty)."""
     folder = f"{work_dir(spark)}/katz-{uuid.uuid4().hex}"
     with brief_shuffles(spark):
-        counts = (docs.select("text").mapInPandas(count_pairs, "word long, history int, n long")
+        counts = (docs.select("text").mapInPandas(count_pairs, "word long, history long, n long")
                   .repartition("word").groupBy("word", "history").agg(F.sum("n").alias("n")))
         counts.selectExpr("*", "sum(n) OVER (PARTITION BY word) AS word_n",
                           "history = max(history) OVER (PARTITION BY word) AS names_word").write.parquet(f"{folder}/counts")
@@ -148,7 +145,7 @@ def score(spark: SparkSession, docs: DataFrame, model: Model) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     histories = spark.read.parquet(f"{model.folder}/histories")
-    table = spark.read.schema("word long, history int, score double, word_n long, names_word boolean, slice int"
+    table = spark.read.schema("word long, history long, score double, word_n long, names_word boolean, slice int"
                               ).parquet(f"{model.folder}/pairs")
     base = f"log10((coalesce(word_n, 0) + 1) / {float(model.tokens + model.words + 1)!r}D)"
     sums = [F.expr(x) for x in ("sum(tokens) AS n_tokens", "sum(known) AS n_known",
@@ -156,7 +153,7 @@ def score(spark: SparkSession, docs: DataFrame, model: Model) -> DataFrame:
     folder = f"{model.folder}/scores-{uuid.uuid4().hex}"
     with brief_shuffles(spark):
         for part in range(SLICES):
-            tokens = docs.mapInPandas(list_pairs(part), "word long, history int, doc_id long")
+            tokens = docs.mapInPandas(list_pairs(part), "word long, history long, doc_id long")
             pairs_here = table.filter(f"slice = {part}").drop("slice", "names_word").hint("shuffle_hash")
             # Tokens of counted pairs are summed per document; the others stay apart, to back off.
             (tokens.join(pairs_here, ["word", "history"], "left")
@@ -165,7 +162,7 @@ def score(spark: SparkSession, docs: DataFrame, model: Model) -> DataFrame:
              .agg(F.count("*").alias("tokens"), F.sum("score").alias("score"),
                   F.expr(f"sum(if(score IS NULL, NULL, {base}))").alias("base_score"))
              .write.parquet(f"{folder}/first/slice={part}"))
-        first = spark.read.schema("doc_id long, word long, history int, tokens long, score double, base_score double"
+        first = spark.read.schema("doc_id long, word long, history long, tokens long, score double, base_score double"
                                   ).parquet(f"{folder}/first")
         backed_off = (first.filter("word IS NOT NULL").select("doc_id", "word", "history", "tokens")
                       .join(table.filter("names_word").select("word", "word_n"), "word", "left")
