@@ -250,51 +250,50 @@ class Search:
         """Links (src, dst) that ``links`` lacks to join all similar documents among the ``crowded`` nodes."""
         regions = self.saved(crowded.mapInPandas(plant(*REGIONS, False), "region long, node long, n long")
                              .select("region", "node"), "regions")
-        grouped = self.grouped(regions, links)
         degrees = links.select(F.explode(F.array("src", "dst")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
-        first = F.max(F.struct(F.coalesce("degree", F.lit(0)).alias("degree"), "node", "joined")).alias("first")
-        centres = grouped.join(degrees, "node", "left").groupBy("region").agg(first).select("region", "first.node", "first.joined")
+        first = F.max(F.struct(F.coalesce("degree", F.lit(0)).alias("degree"), "node")).alias("first")
+        centres = regions.join(degrees, "node", "left").groupBy("region").agg(first).select("region", F.col("first.node").alias("centre"))
         signature = lambda side: crowded.select(F.col("node").alias(side), F.col("signature").alias(f"{side}_signature"))
-        met = (grouped.withColumnRenamed("node", "a").withColumnRenamed("joined", "own")
-               .join(centres.withColumnRenamed("node", "b"), "region").filter("own != joined").select("a", "b").distinct()
-               .join(signature("a"), "a").join(signature("b"), "b")
+        known = links.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+        met = (regions.join(centres, "region").filter("node != centre")
+               .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
+               .join(known, ["a", "b"], "left_anti").join(signature("a"), "a").join(signature("b"), "b")
                .filter(alike(self.percent)("a_signature", "b_signature")).select("a", "b"))
         links = self.saved(links.union(self.confirmed(self.saved(met, "centred"), "spokes")), "centred-links")
 
-        apart = self.apart(self.grouped(regions, links))
-        left = self.saved(crowded.join(apart, "node", "left_semi").repartition("node"), "left")
+        # Links found from here on don't change the groups below: these only spare comparisons within them.
+        joined = self.saved(connected_components(self.spark, links).withColumnRenamed("component", "joined"), "joined")
+        left = self.saved(crowded.join(self.apart(regions, joined), "node", "left_semi").repartition("node"), "left")
         met = self.saved(forest(left, DEEP, self.percent), "met-deep")
-        joined = connected_components(self.spark, links)
-        group = lambda side: joined.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group"))
+        group = lambda side: joined.select(F.col("node").alias(side), F.col("joined").alias(f"{side}_group"))
         close = (met.filter("a < b").join(group("a"), "a", "left").join(group("b"), "b", "left")
-                 .filter("NOT coalesce(a_group, a) <=> coalesce(b_group, b)").select("a", "b"))
-        links = self.saved(links.union(self.confirmed(self.saved(close, "close-deep"), "deep")), "deep-links")
+                 .filter("coalesce(a_group, a) != coalesce(b_group, b)").select("a", "b"))
+        links = links.union(self.confirmed(self.saved(close, "close-deep"), "deep"))
 
         left = left.join(met.filter("a = b").select(F.col("a").alias("node")), "node", "left_semi")
-        regions = self.saved(left.mapInPandas(plant(*DEEP, False), "region long, node long, n long")
-                             .select("region", "node"), "regions-deep")
-        left = self.saved(left.join(self.apart(self.grouped(regions, links)), "node", "left_semi"), "left-deep")
-        return links if left.isEmpty() else links.union(self.saved(self.compare(left, links), "blocks"))
-
-    def grouped(self, regions: DataFrame, links: DataFrame) -> DataFrame:
-        """Adds to each member of a region the group (``joined``) it belongs to by the links."""
-        joined = connected_components(self.spark, links).withColumnRenamed("component", "joined")
-        return regions.join(joined, "node", "left").withColumn("joined", F.coalesce("joined", "node"))
-
-    def apart(self, grouped: DataFrame) -> DataFrame:
-        """Nodes of the crowded regions whose members are in several groups."""
+        regions = self.saved(left.mapInPandas(plant(*DEEP, False), "region long, node long, n long"), "regions-deep")
+        left = self.saved(left.join(self.apart(regions, joined), "node", "left_semi"), "left-deep")
+        return links if left.isEmpty() else links.union(self.saved(self.compare(left, joined), "blocks"))
+
+    def apart(self, regions: DataFrame, joined: DataFrame) -> DataFrame:
+        """Nodes of the crowded regions whose members are in several groups (node, joined)."""
+        grouped = regions.join(joined, "node", "left").withColumn("joined", F.coalesce("joined", "node"))
         several = (grouped.groupBy("region").agg(F.count("*").alias("members"), F.min("joined").alias("low"),
                                                  F.max("joined").alias("high"))
                    .filter(f"members > {CROWDED} AND low != high"))
         return grouped.join(several, "region", "left_semi").select("node").distinct()
 
-    def compare(self, crowded: DataFrame, links: DataFrame) -> DataFrame:
-        """Links that join all similar documents among the ``crowded`` nodes, by their full sets in blocks."""
+    def compare(self, crowded: DataFrame, joined: DataFrame) -> DataFrame:
+        """Links that join all similar documents among the ``crowded`` nodes, by their full sets in blocks.
+
+        Nodes of one group (node, joined) are taken as joined already.
+        """
         company_kept = (crowded.mapInPandas(plant(*DEEP, False), "region long, node long, n long")
                         .repartition("region").sortWithinPartitions("region", "n")
                         .mapInPandas(company(self.percent, paired=True), "src long, dst long"))
         crowds = connected_components(self.spark, company_kept).withColumnRenamed("component", "crowd")
-        members = self.saved(self.grouped(crowds.join(crowded.select("node", "n_shingles"), "node"), links), "members")
+        members = self.saved(crowds.join(crowded.select("node", "n_shingles"), "node").join(joined, "node", "left")
+                             .withColumn("joined", F.coalesce("joined", "node")), "members")
 
         # Blocks are numbered from those outside the crowd's largest group; pairs within that group are joined already.
         blocks = lambda docs, size: f"int(ceil(greatest(({docs}) / {BLOCK_DOCS}, ({size}) / {BLOCK_SHINGLES})))"
