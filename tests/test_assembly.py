@@ -75,11 +75,14 @@ def test_catalogue_and_fallback_costs_share_a_unit(spark, sf001):
 def test_built_model_is_whole_and_consistent(spark, sf001):
     model = assembly.build(spark, sf001)
     defined = spark.createDataFrame([(c, p) for c, names in assembly.DEFINITIONS.items() for p in names], "cls string, parameter string")
-    known = spark.createDataFrame([(a,) for a in assembly.ALTERNATIVES], "alternative string")
+    known = assembly.alternatives(spark, sf001)
     assert m.integrity_violations(model, defined, known).count() == 0
     assert m.integrity_violations(model, defined.filter("parameter != 'investment_cost'"), known).count() > 0
     have = {(r.cls, "__".join(r.byname), r.parameter) for r in model.values.select("cls", "byname", "parameter").distinct().collect()}
     assert {("unit", "CCGT_BE", "investment_cost"), ("unit", "CCGT_BE", "efficiency"), ("unit__to_node", "CCGT_BE__elec_BE", "flow_type"),
-            ("node", "elec_BE", "node_type"), ("period", "y2030", "start_time")} <= have
+            ("node", "elec_BE", "node_type"), ("period", "y2030", "start_time"),
+            ("unit", "CCGT_FR", "investment_cost"), ("storage", "reservoir_FR", "inflow"), ("node", "heating_res_FR", "flow_profile"),
+            ("node", "EV-car_DE", "flow_profile"), ("set", "co2_budget", "co2_max_cumulative"), ("node", "CO2_store", "storage_capacity"),
+            ("unit", "wind-off-existing_BEOFF1", "existing")} <= have
     nodes = {n for c, n, _ in have if c == "node"}
     assert all({n.split("__")[0], n.split("__")[2]} <= nodes for c, n, _ in have if c == "link")

@@ -21,6 +21,8 @@ CONVERSIONS = {
 # Energy content of road fuels in kWh per litre (liquids) or per kg (gases).
 FUEL_KWH_PER_UNIT = {"gasoline": 9.5, "diesel": 10.0, "H2": 33.3, "CNG": 13.1, "LNG": 13.9,
                      "LPG": 7.08}
+# Fuel of each vehicle drive.
+FUEL_OF_DRIVE = {"gasoline": "gasoline", "diesel": "diesel", "lpg": "LPG", "hydrogen": "H2", "cng": "CNG", "lng": "LNG"}
 
 
 def convert(col: Column, from_unit: str, to_unit: str) -> Column:

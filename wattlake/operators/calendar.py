@@ -6,10 +6,11 @@ stacking and averaging need no join against a calendar table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MODEL_HOURS = 8760
+WEEKS_HOURS = 52 * 168
 FEB29_START_HOUR = 59 * 24  # hour index of 29 February 00:00 counted from 1 January
 
 
@@ -70,3 +71,15 @@ def align_leap_years(series: DataFrame, t: str = "t", year: str = "weather_year"
     kept = series.filter(~(leap & dec31))
     return kept.withColumn(t, F.when(leap & from_feb29, F.timestamp_add("DAY", F.lit(1), tc))
                            .otherwise(tc))
+
+
+def monday_calendar(spark: SparkSession, years: tuple[int, ...]) -> DataFrame:
+    """(year, h, t, s): position s, in a profile that starts on a Monday, of each hour of the years.
+
+    Weekdays line up. The profile's 52 weeks are followed by a repeat of its
+    last one, for the days of the year that are left.
+    """
+    rows = hour_calendar(spark.createDataFrame([(y,) for y in years], "year int"))
+    weekday = F.weekday(F.make_date("year", F.lit(1), F.lit(1)))
+    h = F.when(F.col("h") < WEEKS_HOURS, F.col("h")).otherwise(F.col("h") - 168)
+    return rows.withColumn("s", F.pmod(h + 24 * weekday, F.lit(WEEKS_HOURS)).cast("int"))

@@ -30,12 +30,12 @@ def demand_shares(scenarios: DataFrame, keys: list[str], part: str, other: str)
                                         F.avg(other_share).alias(f"{other}_share"))
 
 
-def blend_profiles(series: DataFrame, shares: DataFrame, keys: list[str], digits: int = 4) -> DataFrame:
+def blend_profiles(series: DataFrame, shares: DataFrame, keys: list[str], digits: int = 4, by: list[str] = ()) -> DataFrame:
     """Share-weighted sum of several profiles per key and hour.
 
     ``series(keys..., profile, t, value)`` and ``shares(keys..., profile, share)``;
-    the result has one row per (keys..., t).
+    the result has one row per (keys..., t), and per columns ``by`` of the series.
     """
     joined = series.join(shares, keys + ["profile"])
-    return joined.groupBy(*keys, "t").agg(
+    return joined.groupBy(*keys, *by, "t").agg(
         round_to(F.sum(F.col("share") * F.col("value")), digits).alias("value"))

@@ -1,6 +1,6 @@
 """Model assembly: sector values to one scenario-aware node / unit / link model.
 
-Steps of :func:`build`: sector imports (regional values) -> values of a
+Steps of :func:`build`: sector imports (regional values), written once -> values of a
 technology copied to the regions that have it -> regional values moved to the
 model level -> assets screened -> flows of the units left -> names with region
 codes -> nodes finalised from the ends of flows and links -> resolutions
@@ -19,17 +19,23 @@ from pyspark.sql import functions as F
 from wattlake.operators.model import (VALUE_COLUMNS, VALUE_KEY, Model, add_model_frame, decode_values, encode_values,
                                       flat, integrity_violations, map_entities, merge_models,
                                       regrid_values, rescale, tag_repeats, union_all, value_rows)
-from wattlake.plans import grid, sectors
+from wattlake.operators.transport import FLEX_LEVELS
+from wattlake.plans import demands, grid, sectors
 from wattlake.plans.profiles import DEFAULT_YEARS
 from wattlake.session import work_dir
 from wattlake.sources.tables import Tables
 
-MODEL_COUNTRIES = ("BE", "NL")
 # Name, start and years represented of each planning period.
 PERIODS = [("y2030", "2030-01-01T00:00:00", 10.0), ("y2040", "2040-01-01T00:00:00", 10.0),
            ("y2050", "2050-01-01T00:00:00", 10.0)]
+# What may be emitted in each period, and stored in a year, in tonnes of CO2.
+CO2_BUDGET = {"y2030": 2.0e9, "y2040": 6.0e8, "y2050": 0.0}
+CO2_STORE = 3.0e8
+# Sectors whose values describe supply; the others are demand.
+SUPPLY = ("commodities", "transmission", "power_existing", "power_candidates", "renewables", "hydro", "gas_network", "gas_assets",
+          "heat_assets", "demand", "biomass")
 # Commodities modelled as one global node rather than one node per region.
-GLOBAL_COMMODITIES = ("coal", "lignite", "oil", "uranium", "waste", "HC", "global-H2", "NH3", "methanol")
+GLOBAL_COMMODITIES = ("coal", "lignite", "oil", "uranium", "waste", "HC", "global-H2", "NH3", "methanol", "fossil-CH4")
 # How a parameter moves between levels: the crosswalk weight and the mode
 # ('sum' splits extensive quantities, 'mean' averages intensive ones, 'copy'
 # repeats the value). Parameters not listed take the area-weighted mean.
@@ -37,18 +43,25 @@ REGRID_RULES = [
     ("unit", "existing", "area_km2", "sum"),
     ("unit", "potential", "potential", "sum"),
     ("unit", "capacity", "area_km2", "sum"),
+    ("node", "demand", "area_km2", "sum"),
     ("unit", "efficiency", "capacity", "mean"),
     ("unit", "availability", "area_km2", "mean"),
 ]
 # Parameters the model defines for each class.
 DEFINITIONS = {
     "unit": ("investment_cost", "fixed_cost", "variable_cost", "lifetime", "efficiency", "capture_rate", "existing",
-             "investment_method", "potential", "availability", "inflow_profile", "capacity", "conversion_rate"),
-    "node": ("node_type", "price", "co2_content", "flow_profile", "flow_annual"),
-    "node__to_unit": ("flow_type", "flow_fixed"), "unit__to_node": ("flow_type",),
-    "link": ("existing", "potential", "investment_cost", "lifetime", "investment_method", "efficiency"),
-    "period": ("start_time", "years_represented"), "solve_pattern": ("periods",),
+             "investment_method", "potential", "availability", "capacity", "conversion_rate", "ramp_1h", "ramp_3h", "profile",
+             "profile_source", "supply_cost", "captured_co2"),
+    "node": ("node_type", "price", "co2_content", "flow_profile", "flow_annual", "demand", "flow_scale", "flexible_share", "flexible_capacity",
+             "storage_capacity"),
+    "node__to_unit": ("flow_type", "flow_fixed", "conversion_rate"), "unit__to_node": ("flow_type",),
+    "storage": ("storage_capacity", "initial_state", "minimum_state", "inflow", "existing"),
+    "storage__to_unit": ("efficiency",), "unit__to_storage": ("efficiency",),
+    "node__to_storage": ("existing", "variable_cost"), "storage__to_node": ("existing", "variable_cost"),
+    "link": ("existing", "potential", "investment_cost", "lifetime", "investment_method", "efficiency", "variable_cost"),
+    "period": ("start_time", "years_represented"), "solve_pattern": ("periods",), "set": ("co2_max_cumulative",),
 }
+STORAGE_CLASSES = ("storage", "storage__to_unit", "unit__to_storage", "node__to_storage", "storage__to_node")
 ALTERNATIVES = ("Base", *(f"wy{y}" for y in DEFAULT_YEARS), "low_bio", "medium_bio", "high_bio")
 
 
@@ -75,6 +88,8 @@ def sector_values(spark: SparkSession, base: str, enabled: tuple[str, ...] | Non
         "renewables": sectors.renewables, "hydro": sectors.hydro,
         "gas_network": sectors.gas_network, "gas_assets": sectors.gas_assets,
         "heat_assets": sectors.heat_assets, "demand": sectors.demand, "biomass": sectors.biomass_supply,
+        "heat_demand": demands.heat_demand_import, "industry": demands.industry_import, "road": demands.road_factors,
+        "nonroad": demands.nonroad_transport_import, "cargo": demands.cargo_import,
     }
     return {k: f(spark, base) for k, f in builders.items() if enabled is None or k in enabled}
 
@@ -189,7 +204,7 @@ def screen_decisions(values: DataFrame) -> DataFrame:
         F.max(F.when(F.col("parameter") == "capacity", F.col("num"))).alias("capacity"))
     name = F.element_at("byname", 1)
     renewable = name.isin(*sectors.RENEWABLE_TECHS)
-    is_hydro = name == "hydro-turbine"
+    is_hydro = name.isin("hydro-turbine", "PH-discharge", "PH-charge", "RoR")
     existing = name.endswith("-existing")
     invest = F.col("method").isNotNull() & (F.col("method") != "not_allowed")
     stock = F.coalesce(F.col("stock"), F.lit(0.0)) > 0
@@ -218,17 +233,19 @@ def node_names(values: DataFrame) -> DataFrame:
     """Distinct nodes at the ends of flows and links: node."""
     cls, name = F.col("cls"), F.col("byname")
     ends = (F.when(cls == "node__to_unit", F.array(name[0])).when(cls == "unit__to_node", F.array(name[1]))
-            .when(cls == "link", F.array(name[0], name[2])))
+            .when(cls == "link", F.array(name[0], name[2])).when(cls == "node__to_storage", F.array(name[0]))
+            .when(cls == "storage__to_node", F.array(name[1])))
     return values.select("cls", "byname").distinct().select(F.explode(ends).alias("node")).distinct()
 
 
 def finalize_nodes(values: DataFrame) -> DataFrame:
     """``values`` with a type for every node: commodity nodes keep theirs, others balance their flows.
 
-    Values of nodes that no flow or link touches go.
+    Demand is a flow too. Values of nodes that no flow or link touches go.
     """
-    used = node_names(values).select(F.array("node").alias("byname"))
     is_node = F.col("cls") == "node"
+    demand = values.filter(is_node & F.col("parameter").isin("flow_profile", "flow_annual", "demand")).select("byname")
+    used = node_names(values).select(F.array("node").alias("byname")).union(demand).distinct()
     own = values.filter(is_node).join(used, "byname", "left_semi").select(*values.columns)
     untyped = used.join(own.filter(F.col("parameter") == "node_type"), "byname", "left_anti")
     types = value_rows(untyped, "node", [F.col("byname")[0]], "node_type", txt=F.lit("balance"))
@@ -238,9 +255,10 @@ def finalize_nodes(values: DataFrame) -> DataFrame:
 def node_finalization(spark: SparkSession, base: str) -> DataFrame:
     """Nodes of all countries with their type, and the price and CO2 content of commodities."""
     work_dir(spark)
-    parts = union_all(list(sector_values(spark, base, ("commodities", "power_existing", "transmission", "gas_network")).values()))
+    # Each step reads its input several times, so it is written first.
+    parts = union_all(list(sector_values(spark, base, ("commodities", "power_existing", "transmission", "gas_network")).values())).checkpoint()
     units = parts.filter("cls = 'unit' AND region IS NOT NULL").select("byname", "region").distinct()
-    final = finalize_nodes(localize(spread_values(parts.unionByName(sectors.unit_flows(spark, units)))).select(*VALUE_COLUMNS)).checkpoint()
+    final = finalize_nodes(localize(spread_values(parts.unionByName(sectors.unit_flows(spark, units)))).select(*VALUE_COLUMNS).checkpoint())
     pick = lambda parameter, column: F.max(F.when(F.col("parameter") == parameter, F.col(column)))
     prices = F.filter(F.collect_list(F.when(F.col("parameter") == "price", F.struct("period", "num"))), lambda x: x.isNotNull())
     return final.filter("cls = 'node'").groupBy(F.col("byname")[0].alias("node")).agg(
@@ -274,46 +292,71 @@ def resolution_coupling(spark: SparkSession, base: str) -> DataFrame:
     return couple(nodes, Tables(spark, base).area_links.filter("from_level = 'NUTS2' AND to_level = 'PECD1'"))
 
 
-def build(spark: SparkSession, base: str, countries: tuple[str, ...] = MODEL_COUNTRIES,
-          level: str = "PECD1", energy_unit: str = "GW", money_unit: str = "Meuro") -> Model:
-    """The whole assembly over all sectors.
+def without_parks(power: DataFrame, renewables: DataFrame) -> DataFrame:
+    """Existing plants but for wind and solar of countries whose parks are listed on their own, so none counts twice."""
+    key = ["byname", F.substring("region", 1, 2).alias("country")]
+    parks = renewables.filter("parameter = 'existing'").select(*key).distinct()
+    return (power.withColumn("country", F.substring("region", 1, 2)).join(parks, ["byname", "country"], "left_anti")
+            .select(*power.columns))
 
-    The values at model level and the final values are checkpointed into the
-    shared checkpoint folder: later steps read them several times, and the cut
-    keeps their plans small.
+
+def sum_global(values: DataFrame, global_commodities: tuple[str, ...] = GLOBAL_COMMODITIES) -> DataFrame:
+    """Regional demand for a global commodity becomes one demand of its single node."""
+    shared = F.coalesce((F.col("parameter") == "demand") & F.col("byname")[0].isin(*global_commodities) & F.col("region").isNotNull(),
+                        F.lit(False))
+    keys = [c for c in VALUE_COLUMNS if c != "num"]
+    total = values.filter(shared).groupBy(*keys).agg(F.sum("num").alias("num")).withColumn("region", F.lit(None).cast("string"))
+    return values.filter(~shared).unionByName(total.select(*values.columns))
+
+
+def build(spark: SparkSession, base: str, countries: tuple[str, ...] | None = None,
+          level: str = "PECD1", energy_unit: str = "GW", money_unit: str = "Meuro",
+          co2_budget: dict[str, float] | None = None, co2_store: float = CO2_STORE) -> Model:
+    """The whole assembly over all sectors, for all countries of the area register or those given.
+
+    Sector values, values at model level and final values are checkpointed into
+    the shared checkpoint folder: later steps read them several times, and the
+    cut keeps their plans small.
     """
     work_dir(spark)
+    if countries is None:
+        countries = tuple(r[0] for r in Tables(spark, base).areas.filter("level = 'PECD1'").select("area_id").distinct().collect())
     inside = F.col("region").isNull() | F.substring("region", 1, 2).isin(*countries)
-    parts = union_all(list(sector_values(spark, base).values())).filter(inside)
+    parts = sector_values(spark, base)
+    parts["power_existing"] = without_parks(parts["power_existing"], parts["renewables"])
+    parts = union_all(list(parts.values())).filter(inside).checkpoint()
     vals = to_level(spark, base, parts, level).checkpoint()
     kept, _ = screen(vals.filter("region IS NOT NULL"))
     is_unit = F.col("cls") == "unit"
     units = vals.filter(is_unit & F.col("region").isNotNull()).join(kept.select("byname", "region"), ["byname", "region"], "left_semi")
     flows = sectors.unit_flows(spark, kept.select("byname", "region").distinct())
-    rest = vals.filter((~is_unit | F.col("region").isNull()) & (F.col("cls") != "node__to_unit"))
-    local = localize(spread_values(union_all([units.select(*vals.columns), flows, rest])), countries).select(*VALUE_COLUMNS)
+    rest = vals.filter((~is_unit | F.col("region").isNull()) & ((F.col("cls") != "node__to_unit") | F.col("region").isNull()))
+    local = localize(spread_values(union_all([units.select(*vals.columns), flows, sum_global(rest)])), countries).select(*VALUE_COLUMNS).checkpoint()
     final = finalize_nodes(local)
     links = couple(node_names(final), Tables(spark, base).area_links)
     joined = value_rows(links, "link", ["from_node", "commodity", "to_node"], "efficiency", num=F.col("efficiency"))
-    frame = add_model_frame(spark, PERIODS, energy_unit=energy_unit)
+    frame = add_model_frame(spark, PERIODS, CO2_BUDGET if co2_budget is None else co2_budget, co2_store, energy_unit)
     scaled = union_all([rescale(final.unionByName(joined), energy_unit, money_unit), frame.values]).checkpoint()
 
     # Entities come from what was screened and connected, not from the values they are checked against.
     unit_names = localize(kept.select(F.lit("unit").alias("cls"), "byname", "region"), countries).select("cls", "byname")
-    related = local.filter(F.col("cls").isin("node__to_unit", "unit__to_node", "link")).select("cls", "byname")
-    nodes = node_names(local).select(F.lit("node").alias("cls"), F.array("node").alias("byname"))
+    related = local.filter(F.col("cls").isin("node__to_unit", "unit__to_node", "link", *STORAGE_CLASSES)).select("cls", "byname")
+    demanded = F.col("parameter").isin("flow_profile", "flow_annual", "demand") & (F.col("cls") == "node")
+    nodes = node_names(local).select(F.lit("node").alias("cls"), F.array("node").alias("byname")) \
+        .union(local.filter(demanded).select("cls", "byname"))
     coupled = joined.select("cls", "byname")
     return Model(union_all([unit_names, related, nodes, coupled, frame.entities]).distinct(), scaled)
 
 
 def model_build(spark: SparkSession, base: str) -> DataFrame:
-    """The assembled BE / NL model at country level in GW and Meuro (flat values)."""
+    """The assembled model of all countries and sectors at country level in GW and Meuro (flat values)."""
     return flat(build(spark, base).values)
 
 
-def local_models(spark: SparkSession, base: str, enabled: tuple[str, ...] | None = None) -> list[Model]:
+def local_models(spark: SparkSession, base: str, enabled: tuple[str, ...] = SUPPLY) -> list[Model]:
     """Sector models of all countries, with costs copied to the regions and regions in the names."""
-    parts = [localize(spread_values(v)).select(*VALUE_COLUMNS) for v in sector_values(spark, base, enabled).values()]
+    work_dir(spark)
+    parts = [localize(spread_values(v.checkpoint())).select(*VALUE_COLUMNS) for v in sector_values(spark, base, enabled).values()]
     return [Model(v.select("cls", "byname").distinct(), v) for v in parts]
 
 
@@ -323,11 +366,17 @@ def model_rescaling(spark: SparkSession, base: str) -> DataFrame:
     return flat(rescale(union_all([m.values for m in models]), "GW", "Meuro"))
 
 
+def alternatives(spark: SparkSession, base: str) -> DataFrame:
+    """All alternatives a model may use: fixed ones, flexibility levels of charging, and demand scenarios."""
+    scenarios = Tables(spark, base).sector_figures.select(F.col("scenario").alias("alternative")).distinct()
+    fixed = [*ALTERNATIVES, *(f"flex{round(100 * f)}" for f in FLEX_LEVELS)]
+    return spark.createDataFrame([(a,) for a in fixed], "alternative string").union(scenarios).distinct()
+
+
 def model_integrity(spark: SparkSession, base: str) -> DataFrame:
     """Violations in the assembled model (empty when it is consistent)."""
     defined = spark.createDataFrame([(c, p) for c, names in DEFINITIONS.items() for p in names], "cls string, parameter string")
-    known = spark.createDataFrame([(a,) for a in ALTERNATIVES], "alternative string")
-    return integrity_violations(build(spark, base), defined, known)
+    return integrity_violations(build(spark, base), defined, alternatives(spark, base))
 
 
 def merge_models_query(spark: SparkSession, base: str) -> DataFrame:

@@ -18,6 +18,7 @@ from wattlake.plans import catalogue as cat
 from wattlake.plans import plants as pl
 from wattlake.plans import prices
 from wattlake.plans import profiles as pr
+from wattlake.plans import sites
 from wattlake.sources.tables import Tables
 
 REGIONAL_COLUMNS = VALUE_COLUMNS + ["region"]
@@ -54,6 +55,8 @@ FLOWS = {
     "heat-pump-air": ("elec", "heat"), "heat-pump-ground": ("elec", "heat"), "battery-storage": ("elec", "elec"),
     "CH4-storage": ("CH4", "CH4"), "H2-storage": ("H2", "H2"), "solar-pv-tracking": ("sun", "elec"),
     "wind-off-floating": ("wind", "elec"), "OCGT": ("CH4", "elec"),
+    "PH-discharge": ("water", "elec"), "PH-charge": ("elec", "water"), "RoR": ("water", "elec"),
+    "gas-field": ("fossil-CH4", "CH4"), "lng-terminal": ("fossil-CH4", "CH4"), "h2-import": ("global-H2", "H2"),
 }
 RENEWABLE_TECHS = ("solar-pv", "wind-on", "wind-off")
 PROFILE_OF_TECH = {"pv": "solar-pv", "wind-on": "wind-on"}
@@ -246,27 +249,21 @@ def renewables(spark: SparkSession, base: str, hourly: bool = True) -> DataFrame
     profiles = value_rows(avail, "unit", [profile_tech], "availability",
                                    num=F.col("availability"), t=F.col("t"),
                                    alternative=F.concat(F.lit("wy"), F.col("weather_year").cast("string")), region=F.col("area"))
-    return union_all([costs, pot_rows, profiles]).select(*REGIONAL_COLUMNS)
+    return union_all([costs, pot_rows, profiles, sites.renewable_parks(spark, base)]).select(*REGIONAL_COLUMNS)
 
 
 def renewables_import(spark: SparkSession, base: str) -> DataFrame:
-    """Wind and solar costs, potential per region and hourly availability per weather year."""
+    """Wind and solar costs, potential and existing parks per region, and hourly availability per weather year."""
     return renewables(spark, base)
 
 
 def hydro(spark: SparkSession, base: str) -> DataFrame:
-    inflow = pr.peak_normalized_profiles(spark, base)
-    alt = F.concat(F.lit("wy"), F.col("weather_year").cast("string"))
-    profile = value_rows(inflow, "unit", [F.lit("hydro-turbine")], "inflow_profile",
-                                  num=F.col("value_pu"), t=F.col("t"), alternative=alt, region=F.col("area"))
-    caps = inflow.select("area", "capacity").distinct()
-    capacity = value_rows(caps, "unit", [F.lit("hydro-turbine")], "capacity",
-                                   num=F.col("capacity"), region=F.col("area"))
-    return union_all([profile, capacity]).select(*REGIONAL_COLUMNS)
+    return union_all([sites.reservoirs(spark, base), sites.pumped_storage(spark, base),
+                      sites.run_of_river(spark, base)]).select(*REGIONAL_COLUMNS)
 
 
 def hydro_import(spark: SparkSession, base: str) -> DataFrame:
-    """Hydro turbine inflow profiles (peak-normalised) and capacity per country.
+    """Reservoirs with inflow, turbines and ramps, pumped storage and run-of-river output per country.
 
     Turbine and pumped-storage costs come with the catalogue candidates.
     """
@@ -299,11 +296,15 @@ def gas_network(spark: SparkSession, base: str) -> DataFrame:
     limits = grid.cumulative_h2_potential(spark, base)
     frames.append(value_rows(limits, "link", [F.col("from_node"), F.lit("H2"), F.col("to_node")],
                              "potential", num=F.col("limit_mw"), period=F.col("period")))
+    tariffs = Tables(spark, base).transport_costs.filter("kind = 'pipeline' AND tariff >= 0").select(
+        F.col("link_id").alias("line_id"), "tariff")
+    tolls = lines.join(tariffs, "line_id").groupBy("from_node", "carrier", "to_node").agg(F.avg("tariff").alias("tariff"))
+    frames.append(value_rows(tolls, "link", link, "variable_cost", num=F.col("tariff")))
     return regional(union_all(frames), None).select(*REGIONAL_COLUMNS)
 
 
 def gas_network_import(spark: SparkSession, base: str) -> DataFrame:
-    """Methane and hydrogen pipelines in MW; hydrogen limits per period, cost and lifetime."""
+    """Methane and hydrogen pipelines in MW with tariffs; hydrogen limits per period, cost and lifetime."""
     return gas_network(spark, base)
 
 
@@ -318,12 +319,12 @@ def gas_assets(spark: SparkSession, base: str) -> DataFrame:
     capture = cat.resolve_parameter(catalogue, "capture_rate", 1.0) \
         .join(techs, "technology", "left_semi").filter(F.col("technology").contains("+CC"))
     cap_rows = regional(_period_values(capture, "unit", "capture_rate"), None)
-    return union_all([technology_costs(catalogue, techs), rate_rows, cap_rows]) \
+    return union_all([technology_costs(catalogue, techs), rate_rows, cap_rows, sites.gas_sites(spark, base)]) \
         .select(*REGIONAL_COLUMNS)
 
 
 def gas_assets_import(spark: SparkSession, base: str) -> DataFrame:
-    """Methane and hydrogen conversion assets: rates, inflated costs and capture."""
+    """Methane and hydrogen assets: conversion rates, inflated costs and capture, production and storage per country."""
     return gas_assets(spark, base)
 
 
@@ -357,11 +358,16 @@ def heat_assets(spark: SparkSession, base: str) -> DataFrame:
     eff = existing_cat.filter(F.col("parameter") == "efficiency")
     existing = regional(value_rows(eff, "unit", [F.concat(F.col("technology"), F.lit("-existing"))],
                                    "conversion_rate", num=F.col("value")), None)
-    return union_all([new, existing]).select(*REGIONAL_COLUMNS)
+    # Of the plants that also give heat, those of class CHP, some capture their CO2.
+    combined = {row[4] + "+CC" for row in PLANT_TAXONOMY if row[5] == "CHP"}
+    captured = cat.captured_co2(spark, base).filter(F.col("technology").isin(*combined))
+    co2 = regional(value_rows(captured, "unit", ["technology"], "captured_co2", num=F.col("captured"),
+                              period=F.concat(F.lit("y"), F.col("period").cast("string"))), None)
+    return union_all([new, existing, co2, sites.heaters(spark, base)]).select(*REGIONAL_COLUMNS)
 
 
 def heat_assets_import(spark: SparkSession, base: str) -> DataFrame:
-    """New heating technologies with per-period costs and existing ones with 2020 rates."""
+    """New heating technologies with costs and captured CO2 per period; existing ones with 2020 rates and stock per region."""
     return heat_assets(spark, base)
 
 

@@ -47,7 +47,13 @@ SCHEMAS: dict[str, T.StructType] = {
     "profile_points": _schema(("file_name", S), ("area", S), ("country", S), ("ts_text", S),
                               ("value", D), ("received_at", T.TimestampType())),
     "energy_sites": _schema(("site_id", L), ("kind", S), ("region", S), ("technology", S), ("carrier", S),
-                            ("unit", S), ("out_2018", D), ("out_2030", D), ("out_2050", D)),
+                            ("unit", S), ("supply_gwh_day", D), ("volume_gwh", D), ("inject_gwh_day", D),
+                            ("withdraw_gwh_day", D), ("cost_eur_mwh", D), ("initial_mwh", D), ("storage_mwh", D),
+                            ("minimum_mwh", D), ("discharge_mw", D), ("charge_mw", D), ("ramp_1h_mw", D),
+                            ("ramp_3h_mw", D), ("efficiency", D), ("inflow_factor", D), ("potential_gw", D),
+                            ("existing_2030_gw", D), ("existing_2040_gw", D), ("existing_2050_gw", D),
+                            ("stock_2025_mw", D), ("stock_2030_mw", D), ("stock_2040_mw", D), ("stock_2050_mw", D),
+                            ("out_2018", D), ("out_2030", D), ("out_2050", D)),
     "country_series": _schema(("series", S), ("weather_year", I), ("hour_no", I), ("country", S), ("value", D)),
     "sector_figures": _schema(("topic", S), ("region", S), ("item", S), ("measure", S), ("scenario", S),
                               ("year", I), ("week_no", I), ("value", D)),
