@@ -238,14 +238,20 @@ def node_names(values: DataFrame) -> DataFrame:
     return values.select("cls", "byname").distinct().select(F.explode(ends).alias("node")).distinct()
 
 
-def finalize_nodes(values: DataFrame) -> DataFrame:
+def demand_nodes(values: DataFrame) -> DataFrame:
+    """Nodes with demand of their own: byname."""
+    of_demand = F.col("parameter").isin("flow_profile", "flow_annual", "flow_scale", "demand")
+    return values.filter((F.col("cls") == "node") & of_demand).select("byname").distinct()
+
+
+def finalize_nodes(values: DataFrame, demanded: DataFrame | None = None) -> DataFrame:
     """``values`` with a type for every node: commodity nodes keep theirs, others balance their flows.
 
-    Demand is a flow too. Values of nodes that no flow or link touches go.
+    Demand, of ``values`` or of the nodes ``demanded`` (byname), is a flow too.
+    Values of nodes that no flow or link touches go.
     """
     is_node = F.col("cls") == "node"
-    demand = values.filter(is_node & F.col("parameter").isin("flow_profile", "flow_annual", "demand")).select("byname")
-    used = node_names(values).select(F.array("node").alias("byname")).union(demand).distinct()
+    used = node_names(values).select(F.array("node").alias("byname")).union(demand_nodes(values) if demanded is None else demanded).distinct()
     own = values.filter(is_node).join(used, "byname", "left_semi").select(*values.columns)
     untyped = used.join(own.filter(F.col("parameter") == "node_type"), "byname", "left_anti")
     types = value_rows(untyped, "node", [F.col("byname")[0]], "node_type", txt=F.lit("balance"))
@@ -324,7 +330,11 @@ def build(spark: SparkSession, base: str, countries: tuple[str, ...] | None = No
     inside = F.col("region").isNull() | F.substring("region", 1, 2).isin(*countries)
     parts = sector_values(spark, base)
     parts["power_existing"] = without_parks(parts["power_existing"], parts["renewables"])
-    parts = union_all(list(parts.values())).filter(inside).checkpoint()
+    parts = union_all(list(parts.values())).filter(inside)
+    # Hourly series of countries' nodes, most of all rows, only need their names; they join the rest at the end.
+    is_series = F.coalesce((F.col("cls") == "node") & F.col("t").isNotNull() & (F.length("region") == 2), F.lit(False))
+    series = localize(parts.filter(is_series), countries).select(*VALUE_COLUMNS)
+    parts = parts.filter(~is_series).checkpoint()
     vals = to_level(spark, base, parts, level).checkpoint()
     kept, _ = screen(vals.filter("region IS NOT NULL"))
     is_unit = F.col("cls") == "unit"
@@ -332,18 +342,17 @@ def build(spark: SparkSession, base: str, countries: tuple[str, ...] | None = No
     flows = sectors.unit_flows(spark, kept.select("byname", "region").distinct())
     rest = vals.filter((~is_unit | F.col("region").isNull()) & ((F.col("cls") != "node__to_unit") | F.col("region").isNull()))
     local = localize(spread_values(union_all([units.select(*vals.columns), flows, sum_global(rest)])), countries).select(*VALUE_COLUMNS).checkpoint()
-    final = finalize_nodes(local)
+    demanded = demand_nodes(local).union(demand_nodes(series)).distinct().checkpoint()
+    final = finalize_nodes(local, demanded)
     links = couple(node_names(final), Tables(spark, base).area_links)
     joined = value_rows(links, "link", ["from_node", "commodity", "to_node"], "efficiency", num=F.col("efficiency"))
     frame = add_model_frame(spark, PERIODS, CO2_BUDGET if co2_budget is None else co2_budget, co2_store, energy_unit)
-    scaled = union_all([rescale(final.unionByName(joined), energy_unit, money_unit), frame.values]).checkpoint()
+    scaled = union_all([rescale(union_all([final, series, joined]), energy_unit, money_unit), frame.values]).checkpoint()
 
     # Entities come from what was screened and connected, not from the values they are checked against.
     unit_names = localize(kept.select(F.lit("unit").alias("cls"), "byname", "region"), countries).select("cls", "byname")
     related = local.filter(F.col("cls").isin("node__to_unit", "unit__to_node", "link", *STORAGE_CLASSES)).select("cls", "byname")
-    demanded = F.col("parameter").isin("flow_profile", "flow_annual", "demand") & (F.col("cls") == "node")
-    nodes = node_names(local).select(F.lit("node").alias("cls"), F.array("node").alias("byname")) \
-        .union(local.filter(demanded).select("cls", "byname"))
+    nodes = node_names(local).select(F.array("node").alias("byname")).union(demanded).select(F.lit("node").alias("cls"), "byname")
     coupled = joined.select("cls", "byname")
     return Model(union_all([unit_names, related, nodes, coupled, frame.entities]).distinct(), scaled)
 
