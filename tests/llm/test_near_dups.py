@@ -86,7 +86,8 @@ def test_blocks_find_what_no_forest_does(spark):
     crowded = docs.mapInPandas(near_dups.sketch, "doc_id long, n_shingles long, set_id binary, signature binary") \
         .selectExpr("doc_id AS node", "n_shingles", "signature")
     search = near_dups.Search(spark, docs, 85)
-    links = search.compare(crowded, spark.createDataFrame([], "node long, joined long"))
+    regions = crowded.selectExpr("1L AS region", "node")
+    links = search.compare(crowded, regions, spark.createDataFrame([], "node long, joined long"))
     assert {(min(r), max(r)) for r in links.collect()} == {(i, 600) for i in range(600)}
 
 

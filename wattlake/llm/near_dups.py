@@ -125,7 +125,7 @@ def meet(percent: int):
     Pairs are left out if their set sizes, or their signatures by more than
     four standard deviations, rule the similarity out. Holds at most CROWDED
     members of a region. Members of a crowded region are also returned paired
-    with themselves, as a mark.
+    with themselves, with the region; other pairs have region 0.
     """
     least = least_marks(percent)
 
@@ -134,13 +134,13 @@ def meet(percent: int):
         nodes, sizes = np.zeros(CROWDED, dtype=np.int64), np.zeros(CROWDED, dtype=np.int64)
         region, held, crowded = None, 0, False
         for batch in batches:
-            found = [np.zeros((0, 2), dtype=np.int64)]
+            found = [np.zeros((0, 3), dtype=np.int64)]
             for key, node, n, own in zip(*(batch[c] for c in ("region", "node", "n", "marks"))):
                 own = np.frombuffer(own, dtype=np.uint8)
                 if key != region:
                     region, held, crowded = key, 0, False
                 elif held == CROWDED:  # from here on only the last member is kept
-                    found.append(np.stack([nodes, nodes], axis=1))
+                    found.append(np.stack([nodes, nodes, np.full(held, region)], axis=1))
                     marks[0], nodes[0], sizes[0] = marks[-1], nodes[-1], sizes[-1]
                     held, crowded = 1, True
                 if held:
@@ -148,21 +148,26 @@ def meet(percent: int):
                         & ((marks[:held] == own).sum(axis=1) >= least)
                     if fits.any():
                         others = nodes[:held][fits]
-                        found.append(np.stack([np.minimum(others, node), np.maximum(others, node)], axis=1))
+                        found.append(np.stack([np.minimum(others, node), np.maximum(others, node), 0 * others], axis=1))
                 if crowded:
-                    found.append(np.array([[node, node]]))
+                    found.append(np.array([[node, node, region]]))
                     held = 0
                 marks[held], nodes[held], sizes[held] = own, node, n
                 held += 1
-            yield pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+            yield pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b", "region"])
     return pairs
 
 
 def forest(nodes: DataFrame, shape: tuple[int, int], percent: int) -> DataFrame:
-    """Candidate pairs (a, b) of one forest; a = b marks members of crowded regions."""
+    """Candidate pairs (a, b) of one forest; a = b marks members of a crowded ``region``."""
     return (nodes.mapInPandas(plant(*shape, True), "region long, node long, n long, following long, marks binary")
             .repartition("region").sortWithinPartitions("region", "following", "node")
-            .mapInPandas(meet(percent), "a long, b long").distinct())
+            .mapInPandas(meet(percent), "a long, b long, region long").distinct())
+
+
+def members_of(met: DataFrame) -> DataFrame:
+    """Members (region, node) of the crowded regions of a forest."""
+    return met.filter("a = b").select("region", F.col("a").alias("node"))
 
 
 def linked(percent: int):
@@ -246,10 +251,11 @@ class Search:
                           .filter(linked(self.percent)("a_text", "b_text"))
                           .select(F.col("a").alias("src"), F.col("b").alias("dst")), name)
 
-    def settle(self, crowded: DataFrame, links: DataFrame) -> DataFrame:
-        """Links (src, dst) that ``links`` lacks to join all similar documents among the ``crowded`` nodes."""
-        regions = self.saved(crowded.mapInPandas(plant(*REGIONS, False), "region long, node long, n long")
-                             .select("region", "node"), "regions")
+    def settle(self, crowded: DataFrame, regions: DataFrame, links: DataFrame) -> DataFrame:
+        """Links (src, dst) that ``links`` lacks to join all similar documents among the ``crowded`` nodes.
+
+        ``regions`` (region, node) lists the members of the crowded regions.
+        """
         degrees = links.select(F.explode(F.array("src", "dst")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
         first = F.max(F.struct(F.coalesce("degree", F.lit(0)).alias("degree"), "node")).alias("first")
         centres = regions.join(degrees, "node", "left").groupBy("region").agg(first).select("region", F.col("first.node").alias("centre"))
@@ -270,10 +276,9 @@ class Search:
                  .filter("coalesce(a_group, a) != coalesce(b_group, b)").select("a", "b"))
         links = links.union(self.confirmed(self.saved(close, "close-deep"), "deep"))
 
-        left = left.join(met.filter("a = b").select(F.col("a").alias("node")), "node", "left_semi")
-        regions = self.saved(left.mapInPandas(plant(*DEEP, False), "region long, node long, n long"), "regions-deep")
+        regions = members_of(met)
         left = self.saved(left.join(self.apart(regions, joined), "node", "left_semi"), "left-deep")
-        return links if left.isEmpty() else links.union(self.saved(self.compare(left, joined), "blocks"))
+        return links if left.isEmpty() else links.union(self.saved(self.compare(left, regions, joined), "blocks"))
 
     def apart(self, regions: DataFrame, joined: DataFrame) -> DataFrame:
         """Nodes of the crowded regions whose members are in several groups (node, joined)."""
@@ -283,12 +288,13 @@ class Search:
                    .filter(f"members > {CROWDED} AND low != high"))
         return grouped.join(several, "region", "left_semi").select("node").distinct()
 
-    def compare(self, crowded: DataFrame, joined: DataFrame) -> DataFrame:
+    def compare(self, crowded: DataFrame, regions: DataFrame, joined: DataFrame) -> DataFrame:
         """Links that join all similar documents among the ``crowded`` nodes, by their full sets in blocks.
 
-        Nodes of one group (node, joined) are taken as joined already.
+        Nodes that share a crowded region (region, node) with one of fitting
+        size form a crowd. Those of one group (node, joined) are taken as joined already.
         """
-        company_kept = (crowded.mapInPandas(plant(*DEEP, False), "region long, node long, n long")
+        company_kept = (regions.join(crowded.select("node", F.col("n_shingles").alias("n")), "node")
                         .repartition("region").sortWithinPartitions("region", "n")
                         .mapInPandas(company(self.percent, paired=True), "src long, dst long"))
         crowds = connected_components(self.spark, company_kept).withColumnRenamed("component", "crowd")
@@ -339,10 +345,10 @@ def group_near_dups(spark: SparkSession, docs: DataFrame, percent: int = 85) ->
               .mapInPandas(company(percent), "node long").distinct())
     planted = search.saved(nodes.join(social, "node", "left_semi"), "social")
     met = search.saved(forest(planted, REGIONS, percent), "met")
-    links = search.confirmed(met.filter("a < b"), "links")
-    crowded = planted.join(met.filter("a = b").select(F.col("a").alias("node")), "node", "left_semi")
+    links = search.confirmed(met.filter("a < b").select("a", "b"), "links")
+    crowded = planted.join(members_of(met), "node", "left_semi")
     if not crowded.isEmpty():
-        links = search.settle(search.saved(crowded, "crowded"), links)
+        links = search.settle(search.saved(crowded, "crowded"), members_of(met), links)
 
     components = connected_components(spark, links)
     groups = (nodes.select("set_id", "node").join(components, "node", "left")
