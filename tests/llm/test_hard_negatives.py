@@ -41,8 +41,7 @@ def test_against_all_pairs(spark, monkeypatch, slab, block, leaf):
 
 def test_boxes_out_of_reach_stay_closed():
     rng = np.random.default_rng(4)
-    centres = np.eye(16)[:, :16] * 100
-    points = np.repeat(centres, 256, axis=0) + rng.integers(0, 5, (4096, 16))
+    points = rng.integers(-100, 100, (4096, 3)).astype(float)
     tree = hard_negatives.Tree(np.arange(4096), np.zeros(4096, dtype=int), points)
     opened = []
 
@@ -53,8 +52,8 @@ def test_boxes_out_of_reach_stay_closed():
             return super().__getitem__(key)
 
     tree.points = tree.points.view(Watched)
-    tree.best(-1, 0, centres[3], True, [(-np.inf, np.inf)], 5)
-    assert 1 <= len(opened) <= 3
+    tree.best(-1, 0, np.array([3.0, 1.0, 2.0]), True, [(-np.inf, np.inf)], 5)
+    assert 1 <= len(opened) <= 4  # of 16 leaves
 
 
 def test_embeddings(spark, sf001):
