@@ -81,8 +81,8 @@ def test_built_model_is_whole_and_consistent(spark, sf001):
     have = {(r.cls, "__".join(r.byname), r.parameter) for r in model.values.select("cls", "byname", "parameter").distinct().collect()}
     assert {("unit", "CCGT_BE", "investment_cost"), ("unit", "CCGT_BE", "efficiency"), ("unit__to_node", "CCGT_BE__elec_BE", "flow_type"),
             ("node", "elec_BE", "node_type"), ("period", "y2030", "start_time"),
-            ("unit", "CCGT_FR", "investment_cost"), ("storage", "reservoir_FR", "inflow"), ("node", "heating_res_FR", "flow_profile"),
-            ("node", "EV-car_DE", "flow_profile"), ("set", "co2_budget", "co2_max_cumulative"), ("node", "CO2_store", "storage_capacity"),
+            ("unit", "CCGT_FR", "investment_cost"), ("storage", "reservoir_CH", "inflow"), ("node", "heating_res_CH", "flow_profile"),
+            ("node", "EV-car_CH", "flow_profile"), ("set", "co2_budget", "co2_max_cumulative"), ("node", "CO2_store", "storage_capacity"),
             ("unit", "wind-off-existing_BEOFF1", "existing")} <= have
     nodes = {n for c, n, _ in have if c == "node"}
     assert all({n.split("__")[0], n.split("__")[2]} <= nodes for c, n, _ in have if c == "link")
