@@ -1,17 +1,22 @@
-"""Yearly balances and delivery costs over all sectors, to check the model's inputs against."""
+"""Balances and delivery costs over all sectors, to check the model's inputs against."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattlake.functions.units import FUEL_KWH_PER_UNIT, FUEL_OF_DRIVE
+from wattlake.operators.calendar import is_leap
+from wattlake.plans import profiles, sectors, sites
 from wattlake.session import work_dir
 from wattlake.sources.tables import Tables
 
 MWH_PER_PJ = 277777.78
 FUEL_CARRIERS = {"gasoline": "HC", "diesel": "HC", "lpg": "HC", "hydrogen": "H2", "cng": "CH4", "lng": "CH4"}
 COLUMNS = ["region", "sector", "carrier", "scenario", "year"]
+PERIODS = ("y2030", "y2040", "y2050")
+# Technologies of the plant register whose output is counted from parks, rivers and reservoirs instead.
+COUNTED_BY_SITE = ("hydro-turbine", "pumped-storage", "solar-pv", "wind-on", "wind-off")
 
 
 def final_energy_demand(spark: SparkSession, base: str) -> DataFrame:
@@ -80,6 +85,81 @@ def delivered_gas_cost(spark: SparkSession, base: str) -> DataFrame:
         "carrier", "node", F.col("cost").alias("cost_eur_mwh"), "source")
 
 
+def shortfalls(demand: DataFrame, firm: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Hours in which supply falls short of demand, per country, weather year and period.
+
+    ``demand(country, weather_year, t, demand)`` sets the hours that count;
+    ``firm(country, <periods>)`` is supply at any time, and ``hourly(country,
+    weather_year, t, <periods>)`` adds to it, each with one column per period in
+    MW. Missing supply counts as 0. A missing hour ends a run of short hours; 1
+    March follows 28 February.
+    """
+    hour = ["country", "weather_year", "t"]
+    none = [F.lit(None).cast("double").alias(p) for p in PERIODS]
+    hours = (demand.select(*hour, "demand", *none)
+             .unionByName(hourly.select(*hour, F.lit(None).cast("double").alias("demand"), *PERIODS))
+             .groupBy(*hour).agg(*[F.sum(c).alias(c) for c in ("demand", *PERIODS)]).filter("demand IS NOT NULL"))
+    always = firm.groupBy("country").agg(*[F.sum(p).alias(f"firm_{p}") for p in PERIODS])
+    supply = lambda p: F.coalesce(p, F.lit(0.0)) + F.coalesce(f"firm_{p}", F.lit(0.0))
+    lacks = F.inline(F.array(*[F.struct(F.lit(p).alias("period"), F.greatest(F.col("demand") - supply(p), F.lit(0.0)).alias("mw"))
+                               for p in PERIODS]))
+    after_february = is_leap(F.year("t")) & (F.month("t") > 2)
+    lacking = hours.join(always, "country", "left").select(
+        "country", "weather_year", F.when(after_february, F.col("t") - F.expr("INTERVAL 1 DAY")).otherwise(F.col("t")).alias("at"), lacks)
+
+    case = ["country", "weather_year", "period"]
+    in_order = Window.partitionBy(*case).orderBy("at")
+    goes_on = (F.lag("mw").over(in_order) > 0) & (F.lag("at").over(in_order) == F.col("at") - F.expr("INTERVAL 1 HOUR"))
+    starts = F.when(goes_on & (F.col("mw") > 0), 0).otherwise(1)
+    runs = (lacking.withColumn("starts", starts).withColumn("run", F.sum("starts").over(in_order))
+            .groupBy(*case, "run").agg(F.count_if(F.col("mw") > 0).alias("n"), F.sum("mw").alias("mwh"), F.max("mw").alias("peak")))
+    return runs.groupBy(*case).agg(F.sum("n").alias("n_hours"), F.sum("mwh").alias("energy_mwh"), F.max("peak").alias("peak_mw"),
+                                   F.max("n").alias("longest_hours"))
+
+
+def by_country(spark: SparkSession, base: str, values: DataFrame) -> DataFrame:
+    """Regional values with the ``country`` of their region, from the area register or, for other regions, their code."""
+    areas = Tables(spark, base).areas.select(F.col("area_id").alias("region"), F.col("country").alias("listed"))
+    return values.join(areas, "region", "left").withColumn("country", F.coalesce("listed", F.substring("region", 1, 2))).drop("listed")
+
+
+def in_periods(values: DataFrame, *keys: str) -> DataFrame:
+    """Total of ``num`` per key, one column per period; a value without a period holds in all."""
+    holds = lambda p: F.coalesce(F.col("period") == p, F.lit(True))
+    return values.groupBy(*keys).agg(*[F.sum(F.when(holds(p), F.col("num"))).alias(p) for p in PERIODS])
+
+
+def supply_shortfalls(spark: SparkSession, base: str) -> DataFrame:
+    """Hours in which the existing power fleet cannot meet demand, with missing energy, peak and longest spell.
+
+    Thermal plants, turbines and pumped storage count with their whole capacity,
+    wind and solar parks with the profile that stands for them, and river power
+    with its output.
+    """
+    demand = profiles.residual_demand_import(spark, base).withColumn("demand", -F.col("demand"))
+    plants = sectors.power_existing(spark, base).filter(
+        (F.col("parameter") == "existing") & ~F.regexp_replace(F.col("byname")[0], "-existing$", "").isin(*COUNTED_BY_SITE))
+    hydro = sectors.hydro(spark, base).filter(F.col("cls") == "unit")
+    turbines = hydro.filter((F.col("parameter") == "capacity") & F.col("byname")[0].isin("hydro-turbine", "PH-discharge"))
+    firm = in_periods(by_country(spark, base, plants.unionByName(turbines)), "country")
+
+    parks = by_country(spark, base, sites.renewable_parks(spark, base))
+    sources = parks.filter("parameter = 'profile_source'").select("byname", "region", F.split("txt", ":").alias("source"))
+    # Parks that share a profile count as one before they meet its hours.
+    capacity = in_periods(parks.filter("parameter = 'existing'").join(sources, ["byname", "region"])
+                          .withColumns({"kind": F.col("source")[0], "area": F.col("source")[1]}), "country", "kind", "area")
+    kinds = tuple({kind for choices in sites.STAND_INS.values() for kind in choices})
+    shares = profiles.aligned(profiles.ingested(spark, base), kinds).filter("value IS NOT NULL").select(
+        "kind", "area", "weather_year", "t", "value")
+    weather = shares.join(capacity, ["kind", "area"]).select(
+        "country", "weather_year", "t", *[(F.col(p) * F.col("value")).alias(p) for p in PERIODS])
+    peak = hydro.filter("parameter = 'capacity' AND byname[0] = 'RoR'").select("region", F.col("num").alias("peak"))
+    river = hydro.filter("parameter = 'profile' AND byname[0] = 'RoR'").join(peak, "region").select(
+        F.col("region").alias("country"), F.substring("alternative", 3, 4).cast("int").alias("weather_year"), "t",
+        *[(F.col("num") * F.col("peak")).alias(p) for p in PERIODS])
+    return shortfalls(demand, firm, weather.unionByName(river))
+
+
 FINAL_ENERGY_DEMAND_SQL = r"""
 WITH f AS (SELECT DISTINCT * FROM sector_figures),
 unit(drive, measure, kwh, carrier) AS (VALUES ('gasoline', 'gasoline_l', 9.5, 'HC'), ('diesel', 'diesel_l', 10, 'HC'),
