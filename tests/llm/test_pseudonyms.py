@@ -37,6 +37,15 @@ def test_valid_values_change_within_their_format():
     assert p.replace_all(new, KEY, back=True)[0] == text and p.replace_all(text, b"other")[0] != new
 
 
+def test_one_phone_number_has_one_pseudonym():
+    # Made-up numbers, for this test only.
+    for ways in (["+49 30 1234567", "+49301234567", "+49 (30) 123 4567"], ["+1 212 555 0142", "+12125550142"], ["+352 621 12 34 56", "+352621123456"]):
+        new = [p.replace_all(w, KEY)[0] for w in ways]
+        code = {"4": 2, "1": 1, "3": 3}[ways[0][1]]
+        assert len({p.only_digits(n) for n in new}) == 1 and new[0] != ways[0] and new[0][:code + 1] == ways[0][:code + 1]
+        assert [p.replace_all(n, KEY, back=True)[0] for n in new] == ways
+
+
 @given(st.text(alphabet="0123456789 .-/+()@aZ", max_size=60))
 def test_every_text_comes_back(text):
     new, kinds = p.replace_all(text, KEY)

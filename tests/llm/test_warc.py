@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import zlib
 
 from wattlake.llm import warc
 
@@ -42,3 +43,18 @@ def test_records_are_linked_and_whole(spark):
         if r.record_type == "metadata":
             assert ["Server", "made-up"] in json.loads(r.text)["http_headers"]
     assert warc.derive(records.limit(0)).count() == 0
+
+
+def test_damaged_and_oddly_coded_bodies():
+    text = " ".join(str(i * i) for i in range(5000)).encode()
+    packed, raw = gzip.compress(text, mtime=0), zlib.compressobj(wbits=-15)
+    coding = lambda body, name: warc.decoded(body, [("Content-Encoding", name)])
+    for body, name in ((packed, "gzip"), (packed + b"\0\0", "x-gzip"), (zlib.compress(text), "deflate"), (raw.compress(text) + raw.flush(), "deflate"),
+                       (text, "gzip"), (text, "deflate"), (text, "br"), (text, "identity")):
+        assert coding(body, name) == (text, True)
+    assert coding(packed + packed, "gzip") == (text * 2, True)
+    part, whole = coding(packed[:len(packed) // 2], "gzip")
+    assert not whole and len(part) > len(text) // 4 and text.startswith(part)
+    assert coding(b"\xff\xfe\x00made up", "br") == (b"", False) and coding(b"", "gzip") == (b"", True)
+    rows = warc.derive_one(response(1, packed[:-200], "Content-Type: text/plain\r\nContent-Encoding: gzip\r\n"))
+    assert [r[-1] for r in rows] == [False, False] and text.decode().startswith(rows[1][9]) and rows[1][9]

@@ -91,13 +91,18 @@ def iban(text: str, turn: Callable) -> str | None:
     return "".join(c if c == " " else next(out) for c in text)
 
 
+# Country calling codes of one and two digits; all others have three.
+CALLING_CODE = re.compile(r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3}")
+
+
 def phone(text: str, turn: Callable) -> str | None:
-    """The country code stays: the digits up to the first separator."""
-    code = re.match(r"\+[0-9]{1,3}(?=[ (.-])|\+[0-9]|", text)[0]
-    digits = only_digits(text[len(code):])
-    if not 7 <= len(digits) <= 14:
+    """The country code after a plus stays. One number has one pseudonym, however its digits are grouped."""
+    digits = only_digits(text)
+    code = CALLING_CODE.match(digits)[0] if text.startswith("+") else ""
+    number = digits[len(code):]
+    if not 7 <= len(number) <= 14:
         return None
-    return code + refill(text[len(code):], str(turn(int(digits), 10 ** len(digits), "phone" + code)).zfill(len(digits)))
+    return refill(text, code + str(turn(int(number), 10 ** len(number), f"phone{text[0] == '+'}{code}")).zfill(len(number)))
 
 
 def social_security(text: str, turn: Callable) -> str | None:
@@ -203,7 +208,8 @@ def pseudonymise(docs: DataFrame, key: bytes, back: bool = False) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced, and the kinds found in column ``replaced``.
 
     Every row and every other column stays; a column ``replaced`` is
-    overwritten. A null text stays null. ``key`` has up to 64 bytes.
+    overwritten. A null text stays null, and an empty table stays empty. ``key``
+    has up to 64 bytes.
     """
     @F.pandas_udf("text string, replaced array<string>")
     def change(text: pd.Series) -> pd.DataFrame:

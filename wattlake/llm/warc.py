@@ -10,7 +10,6 @@ repeated or retried run gives the same records.
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import html
 import json
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame
 
 DERIVED = ("record_type string, record_id string, refers_to string, target_uri string, date string, "
            "content_type string, block_digest string, source_digest string, digest_matches boolean, "
-           "text string, record binary")
+           "text string, record binary, body_whole boolean")
 HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
 BREAKS = re.compile(r"</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|fieldset|figure|footer|form|h[1-6]|"
                     r"header|hr|li|main|nav|ol|option|p|pre|section|table|td|th|tr|ul)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>", re.I)
@@ -56,18 +55,50 @@ def unchunk(body: bytes) -> bytes:
     return b"".join(out)
 
 
-def decoded(body: bytes, headers: list[tuple[str, str]]) -> bytes:
+def unpack(data: bytes, window: int) -> tuple[bytes, bool]:
+    """What a gzip or deflate stream holds up to its end or first fault, and whether it is all of it."""
+    out: list[bytes] = []
+    while True:
+        stream, at = zlib.decompressobj(window), 0
+        while at < len(data) and not stream.eof:
+            try:  # in small steps, to keep all that comes before a fault
+                out.append(stream.decompress(data[at:at + 256]))
+            except zlib.error:
+                return b"".join(out), False
+            at += 256
+        if not stream.eof:
+            return b"".join(out), False
+        data = stream.unused_data + data[at:]
+        if not data.startswith(b"\x1f\x8b"):
+            return b"".join(out), True
+
+
+def decoded(body: bytes, headers: list[tuple[str, str]]) -> tuple[bytes, bool]:
+    """Body without its transfer and content coding, and whether all of it could be decoded.
+
+    Of a damaged body the readable part is kept. A body that was stored decoded,
+    although its headers name a coding, is taken as it is.
+    """
     if "chunked" in (value(headers, "Transfer-Encoding") or "").lower():
         body = unchunk(body)
-    coding = (value(headers, "Content-Encoding") or "").lower()
+    coding = (value(headers, "Content-Encoding") or "identity").lower().strip()
+    if not body or coding == "identity":
+        return body, True
+    if "gzip" in coding:
+        return unpack(body, 31) if body.startswith(b"\x1f\x8b") else (body, True)
+    if "deflate" in coding:
+        for window in (15, -15):  # with the zlib header, or without, as some servers send it
+            text, whole = unpack(body, window)
+            if whole or (text and window == 15):
+                return text, whole
+        try:
+            return body, bool(body.decode())
+        except UnicodeDecodeError:
+            return text, False
     try:
-        if "gzip" in coding:
-            return gzip.decompress(body)
-        if "deflate" in coding:
-            return zlib.decompress(body)
-    except (OSError, EOFError, zlib.error):
-        return b""
-    return body
+        return body, bool(body.decode())
+    except UnicodeDecodeError:
+        return b"", False
 
 
 def plain_text(body: bytes, content_type: str) -> str:
@@ -103,7 +134,7 @@ def derive_one(record: bytes | None) -> list[tuple]:
     version, source, rest = split_headers(record or b"")
     own_id, length = value(source, "WARC-Record-ID"), value(source, "Content-Length") or ""
     if not version.startswith("WARC/") or not own_id or not length.isdecimal() or len(rest) < int(length):
-        return [("invalid", None, own_id, *[None] * 8)]
+        return [("invalid", None, own_id, *[None] * 9)]
     if (value(source, "WARC-Type") or "").lower() != "response":
         return []
     status, http, body = split_headers(rest[:int(length)])
@@ -112,9 +143,10 @@ def derive_one(record: bytes | None) -> list[tuple]:
     media = value(http, "Content-Type") or ""
     uri, date = value(source, "WARC-Target-URI"), value(source, "WARC-Date")
     name = lambda kind: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{own_id} {kind}')}>"
-    text = plain_text(decoded(body, http), media) if re.match(r"text/|application/xhtml", media, re.I) else None
+    content, whole = decoded(body, http)
+    text = plain_text(content, media) if re.match(r"text/|application/xhtml", media, re.I) else None
     details = json.dumps({"warc_headers": source, "http_status": status, "http_headers": http,
-                          "payload_digest": stated or digest(body), "payload_digest_matches": matches}, ensure_ascii=False)
+                          "payload_digest": stated or digest(body), "payload_digest_matches": matches, "body_whole": whole}, ensure_ascii=False)
     rows = []
     for kind, other, form, block in (("metadata", "conversion", "application/json", details.encode()),
                                      ("conversion", "metadata", "text/plain; charset=utf-8",
@@ -124,7 +156,7 @@ def derive_one(record: bytes | None) -> list[tuple]:
                        ("WARC-Refers-To", own_id), ("WARC-Concurrent-To", name(other) if text is not None else None),
                        ("WARC-Block-Digest", digest(block)), ("Content-Type", form)]
             rows.append((kind, name(kind), own_id, uri, date, form, digest(block), stated, matches,
-                         text if kind == "conversion" else details, build(headers, block)))
+                         text if kind == "conversion" else details, build(headers, block), whole))
     return rows
 
 
@@ -132,8 +164,9 @@ def derive(records: DataFrame) -> DataFrame:
     """Derived records of all responses in ``records`` (binary column record, one WARC record per row).
 
     Other record types give no rows. A null, cut-off or malformed record gives
-    one row of type ``invalid``. Repeated records give repeated rows. Further
-    columns are ignored.
+    one row of type ``invalid``. Where a body is damaged or in an unknown coding,
+    ``body_whole`` is false and the text holds what could be read. Repeated
+    records give repeated rows. Further columns are ignored.
     """
     columns = [part.split()[0] for part in DERIVED.split(", ")]
 
@@ -141,6 +174,6 @@ def derive(records: DataFrame) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 rows = [row for record in batch["record"].iloc[at:at + 1000] for row in derive_one(record)]
-                yield pd.DataFrame(rows, columns=columns).astype({"digest_matches": object})
+                yield pd.DataFrame(rows, columns=columns).astype({"digest_matches": object, "body_whole": object})
 
     return records.select("record").mapInPandas(run, DERIVED)
