@@ -1,5 +1,7 @@
 """The model layer on hand-made values and on the built model."""
 
+import tempfile
+
 from pyspark.sql import types as T
 
 from wattlake.operators import model as m
@@ -83,6 +85,41 @@ def test_built_model_is_whole_and_consistent(spark, sf001):
             ("node", "elec_BE", "node_type"), ("period", "y2030", "start_time"),
             ("unit", "CCGT_FR", "investment_cost"), ("storage", "reservoir_CH", "inflow"), ("node", "heating_res_CH", "flow_profile"),
             ("node", "EV-car_CH", "flow_profile"), ("set", "co2_budget", "co2_max_cumulative"), ("node", "CO2_store", "storage_capacity"),
-            ("unit", "wind-off-existing_BEOFF1", "existing")} <= have
+            ("unit", "wind-off-existing_BEOFF1", "existing"), ("unit", "wind-off-existing_BEOFF1", "investment_method"),
+            ("set__node", "co2_budget__CO2_store", "co2_factor"), ("set__node", "co2_budget__coal", "co2_factor")} <= have
     nodes = {n for c, n, _ in have if c == "node"}
     assert all({n.split("__")[0], n.split("__")[2]} <= nodes for c, n, _ in have if c == "link")
+
+
+def test_hubs_join_what_reaches_no_network(spark):
+    # FR has lines; XX has none, and two of its regions need a hub. YY has one node for the whole country, its own hub.
+    nodes = spark.createDataFrame([(n,) for n in ("elec_FR", "elec_FR01", "elec_FROFF1", "elec_XX01", "elec_XX02", "elec_YY", "heat_XX01", "coal")], "node string")
+    network = spark.createDataFrame([(["elec_FR", "elec", "elec_DE"],)], "byname array<string>")
+    overlaps = spark.createDataFrame([("FR01", "FR"), ("FROFF1", "FR01"), ("XX01", "XX"), ("XX01", "XX01")], "source string, target string")
+    links = {(r.from_node, r.to_node): r.hub for r in assembly.couple_with_hubs(spark, nodes, network, overlaps).collect()}
+    both = lambda a, b, hub: {(a, b): hub, (b, a): hub}
+    assert links == {**both("elec_FR01", "elec_FR", False), **both("elec_FROFF1", "elec_FR01", False),
+                     **both("elec_XX01", "elec_XX", True), **both("elec_XX02", "elec_XX", True)}
+
+
+def test_dropped_commodities_name_their_nodes(spark):
+    entities = spark.createDataFrame([("node", [n]) for n in ("H2", "H2_BE", "global-H2", "CH4_BE")] + [("unit", ["H2_BE"])], m.ENTITY_SCHEMA)
+    assert found(assembly.nodes_of(entities, ("H2",)), "cls", "name") == [("node", "H2"), ("node", "H2_BE")]
+
+
+def test_snapshots_switch_as_a_whole(spark):
+    path = tempfile.mkdtemp(prefix="snapshots-")
+    first = values(spark, [("unit", ["a"], "p", 1.0, None), ("unit", ["b"], "p", 2.0, None)])
+    bare = spark.createDataFrame([("unit", ["a"]), ("node", ["no values"])], m.ENTITY_SCHEMA)
+    assembly.write_snapshot(first, path, "v1", "power", bare)
+    assembly.write_snapshot(first, path, "v1", "heat")
+    stored = assembly.read_snapshot(spark, path, "v1", "power")
+    assert found(stored.entities, "byname") == [("a",), ("no values",)] and stored.values.count() == 2
+    # An unfinished build has no pointer, so nobody sees it.
+    first.select(*m.VALUE_COLUMNS).write.parquet(f"{path}/builds/unfinished/values")
+    assert assembly.read_snapshot(spark, path, "v1", "power").values.count() == 2
+    assembly.write_snapshot(first.limit(0), path, "v1", "power")
+    emptied = assembly.read_snapshot(spark, path, "v1", "power")
+    assert emptied.values.count() == emptied.entities.count() == 0
+    assert assembly.read_snapshot(spark, path, "v1", "heat").entities.count() == 2
+    assert assembly.read_snapshot(spark, path, "v2", "heat").values.count() == 0

@@ -1,10 +1,11 @@
 """Model assembly: sector values to one scenario-aware node / unit / link model.
 
-Steps of :func:`build`: sector imports (regional values), written once -> values of a
-technology copied to the regions that have it -> regional values moved to the
-model level -> assets screened -> flows of the units left -> names with region
-codes -> nodes finalised from the ends of flows and links -> resolutions
-coupled -> periods added -> units rescaled. Every step is a join or an
+Steps of :func:`build`: sector imports (regional values), written once -> regional
+values moved to the model level -> assets screened -> flows of the units left
+-> values of a technology copied to the regions that have it -> names, factors
+and defaults from rules -> names with region codes -> nodes finalised from the
+ends of flows and links -> resolutions coupled, with hubs -> periods and CO2
+limits added -> units rescaled -> what lives on a dropped commodity removed. Every step is a join or an
 aggregation over the long value table; sectors are independent branches of one
 union.
 """
@@ -12,13 +13,17 @@ union.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.operators.model import (VALUE_COLUMNS, VALUE_KEY, Model, add_model_frame, decode_values, encode_values,
-                                      flat, integrity_violations, map_entities, merge_models,
+from wattlake.operators.cascade import lost_with, remove_with_dependents
+from wattlake.operators.graph import connected_components
+from wattlake.operators.model import (ENTITY_SCHEMA, VALUE_COLUMNS, VALUE_KEY, VALUE_SCHEMA, Model, add_model_frame, decode_values,
+                                      empty_model, encode_values, flat, integrity_violations, map_entities, merge_models,
                                       regrid_values, rescale, tag_repeats, union_all, value_rows)
+from wattlake.operators.rules import RULE_SCHEMA, apply_rules
 from wattlake.operators.transport import FLEX_LEVELS
 from wattlake.plans import demands, grid, sectors
 from wattlake.plans.profiles import DEFAULT_YEARS
@@ -47,6 +52,15 @@ REGRID_RULES = [
     ("unit", "efficiency", "capacity", "mean"),
     ("unit", "availability", "area_km2", "mean"),
 ]
+# Names, factors and defaults of model values (columns of RULE_SCHEMA).
+VALUE_RULES = [
+    ("unit", "investment_method", "contains", "-existing", None, None, None, "not_allowed", None),
+    ("unit", "investment_method", "exact", "solar-pv", None, None, None, "cumulative_limits", None),
+    ("unit", "investment_method", "contains", "wind-", None, None, None, "cumulative_limits", None),
+    ("unit", "investment_method", "default", None, None, None, None, "no_limits", None),
+    ("unit", "efficiency", "exact", "RoR", None, None, 1.0, None, None),
+    ("link", "investment_method", "default", None, None, None, None, "not_allowed", "potential"),
+]
 # Parameters the model defines for each class.
 DEFINITIONS = {
     "unit": ("investment_cost", "fixed_cost", "variable_cost", "lifetime", "efficiency", "capture_rate", "existing",
@@ -60,6 +74,7 @@ DEFINITIONS = {
     "node__to_storage": ("existing", "variable_cost"), "storage__to_node": ("existing", "variable_cost"),
     "link": ("existing", "potential", "investment_cost", "lifetime", "investment_method", "efficiency", "variable_cost"),
     "period": ("start_time", "years_represented"), "solve_pattern": ("periods",), "set": ("co2_max_cumulative",),
+    "set__node": ("co2_factor",),
 }
 STORAGE_CLASSES = ("storage", "storage__to_unit", "unit__to_storage", "node__to_storage", "storage__to_node")
 ALTERNATIVES = ("Base", *(f"wy{y}" for y in DEFAULT_YEARS), "low_bio", "medium_bio", "high_bio")
@@ -290,12 +305,36 @@ def couple(nodes: DataFrame, crosswalk: DataFrame) -> DataFrame:
     return up.union(down).distinct().withColumn("efficiency", F.lit(1.0))
 
 
+def couple_with_hubs(spark: SparkSession, nodes: DataFrame, network: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Links of :func:`couple`, and a hub for what they leave cut off from its network.
+
+    ``network(byname)`` lists the links between countries, by (node, commodity,
+    node). Where nodes of a networked commodity reach no end of these links, over
+    any number of couplings, a hub ``<commodity>_<country>`` joins those of a
+    country, both ways; column ``hub`` says so.
+    """
+    pairs = couple(nodes, crosswalk).withColumn("hub", F.lit(False)).checkpoint()
+    linked = network.select(F.col("byname")[1].alias("commodity"), F.explode(F.array(F.col("byname")[0], F.col("byname")[2])).alias("node")).distinct()
+    own = nodes.select("node", F.regexp_extract("node", "^(.*)_([^_]+)$", 1).alias("commodity"),
+                       F.regexp_extract("node", "^(.*)_([^_]+)$", 2).alias("region")).join(linked, "commodity", "left_semi")
+    groups = connected_components(spark, own.select(F.col("node").alias("src"), F.col("node").alias("dst")).union(pairs.select("from_node", "to_node")))
+    reached = groups.join(groups.join(linked, "node", "left_semi").select("component").distinct(), "component", "left_semi")
+    hub = F.concat_ws("_", "commodity", F.substring("region", 1, 2))
+    cut_off = own.join(reached, "node", "left_anti").select("node", "commodity", hub.alias("center")).filter("node != center")
+    ends = lambda a, b: F.struct(F.col(a).alias("from_node"), F.col(b).alias("to_node"))
+    spokes = (cut_off.select(F.explode(F.array(ends("node", "center"), ends("center", "node"))).alias("link"), "commodity")
+              .select("link.*", "commodity", F.lit(1.0).alias("efficiency"), F.lit(True).alias("hub")))
+    return pairs.join(spokes, ["from_node", "to_node"], "left_anti").select(*spokes.columns).union(spokes)
+
+
 def resolution_coupling(spark: SparkSession, base: str) -> DataFrame:
-    """Couple the electricity nodes of existing plants (NUTS2) with those of the country network."""
+    """Couple the electricity nodes of existing plants (NUTS2) with those of the country network, or with a hub without one."""
+    work_dir(spark)
     power = sectors.power_existing(spark, base).filter("cls = 'unit' AND region IS NOT NULL")
     flows = sectors.unit_flows(spark, power.select("byname", "region").distinct())
-    nodes = node_names(localize(flows.unionByName(sectors.transmission(spark, base))))
-    return couple(nodes, Tables(spark, base).area_links.filter("from_level = 'NUTS2' AND to_level = 'PECD1'"))
+    named = localize(flows.unionByName(sectors.transmission(spark, base)).select("cls", "byname", "region").distinct()).checkpoint()
+    return couple_with_hubs(spark, node_names(named), named.filter("cls = 'link'"),
+                            Tables(spark, base).area_links.filter("from_level = 'NUTS2' AND to_level = 'PECD1'"))
 
 
 def without_parks(power: DataFrame, renewables: DataFrame) -> DataFrame:
@@ -317,9 +356,13 @@ def sum_global(values: DataFrame, global_commodities: tuple[str, ...] = GLOBAL_C
 
 def build(spark: SparkSession, base: str, countries: tuple[str, ...] | None = None,
           level: str = "PECD1", energy_unit: str = "GW", money_unit: str = "Meuro",
-          co2_budget: dict[str, float] | None = None, co2_store: float = CO2_STORE) -> Model:
+          co2_budget: dict[str, float] | None = None, co2_store: float = CO2_STORE,
+          rules: list[tuple] = VALUE_RULES, without: tuple[str, ...] = ()) -> Model:
     """The whole assembly over all sectors, for all countries of the area register or those given.
 
+    ``rules`` (see :mod:`wattlake.operators.rules`) name, scale and complete the
+    values. Commodities in ``without`` are dropped, with all that lives on them.
+
     Sector values, values at model level and final values are checkpointed into
     the shared checkpoint folder: later steps read them several times, and the
     cut keeps their plans small.
@@ -341,20 +384,63 @@ def build(spark: SparkSession, base: str, countries: tuple[str, ...] | None = No
     units = vals.filter(is_unit & F.col("region").isNotNull()).join(kept.select("byname", "region"), ["byname", "region"], "left_semi")
     flows = sectors.unit_flows(spark, kept.select("byname", "region").distinct())
     rest = vals.filter((~is_unit | F.col("region").isNull()) & ((F.col("cls") != "node__to_unit") | F.col("region").isNull()))
-    local = localize(spread_values(union_all([units.select(*vals.columns), flows, sum_global(rest)])), countries).select(*VALUE_COLUMNS).checkpoint()
+    spread = spread_values(union_all([units.select(*vals.columns), flows, sum_global(rest)])).checkpoint()
+    local = localize(apply_rules(spread, spark.createDataFrame(rules, RULE_SCHEMA)), countries).select(*VALUE_COLUMNS).checkpoint()
     demanded = demand_nodes(local).union(demand_nodes(series)).distinct().checkpoint()
     final = finalize_nodes(local, demanded)
-    links = couple(node_names(final), Tables(spark, base).area_links)
+    own_nodes = node_names(local).union(demanded.select(F.col("byname")[0])).distinct()
+    links = couple_with_hubs(spark, own_nodes, local.filter("cls = 'link'").select("byname").distinct(), Tables(spark, base).area_links).checkpoint()
+    hubs = links.filter("hub").select(F.col("to_node").alias("node")).join(own_nodes, "node", "left_anti").distinct()
+    final = final.unionByName(value_rows(hubs, "node", ["node"], "node_type", txt=F.lit("balance")))
     joined = value_rows(links, "link", ["from_node", "commodity", "to_node"], "efficiency", num=F.col("efficiency"))
     frame = add_model_frame(spark, PERIODS, CO2_BUDGET if co2_budget is None else co2_budget, co2_store, energy_unit)
-    scaled = union_all([rescale(union_all([final, series, joined]), energy_unit, money_unit), frame.values]).checkpoint()
+    members = co2_members(final, frame.values)
+    scaled = union_all([rescale(union_all([final, series, joined]), energy_unit, money_unit), frame.values, members]).checkpoint()
 
     # Entities come from what was screened and connected, not from the values they are checked against.
     unit_names = localize(kept.select(F.lit("unit").alias("cls"), "byname", "region"), countries).select("cls", "byname")
     related = local.filter(F.col("cls").isin("node__to_unit", "unit__to_node", "link", *STORAGE_CLASSES)).select("cls", "byname")
     nodes = node_names(local).select(F.array("node").alias("byname")).union(demanded).select(F.lit("node").alias("cls"), "byname")
-    coupled = joined.select("cls", "byname")
-    return Model(union_all([unit_names, related, nodes, coupled, frame.entities]).distinct(), scaled)
+    coupled = joined.select("cls", "byname").union(hubs.select(F.lit("node"), F.array("node")))
+    model = Model(union_all([unit_names, related, nodes, coupled, members.select("cls", "byname"), frame.entities]).distinct(), scaled)
+    if not without:
+        return model
+    model.entities = model.entities.checkpoint()
+    return remove_with_dependents(spark, model, nodes_of(model.entities, without))
+
+
+def co2_members(values: DataFrame, frame: DataFrame) -> DataFrame:
+    """Members of the CO2 budget: what a unit of flow from each node adds to it, in tonnes, and what the store takes off."""
+    budget = F.lit("co2_budget")
+    emits = values.filter("cls = 'node' AND parameter = 'co2_content' AND num != 0").select("byname", "num").distinct()
+    store = frame.filter("cls = 'node' AND parameter = 'storage_capacity'").select("byname").distinct()
+    return value_rows(emits, "set__node", [budget, F.col("byname")[0]], "co2_factor", num=F.col("num")).unionByName(
+        value_rows(store, "set__node", [budget, F.col("byname")[0]], "co2_factor", num=F.lit(-1.0)))
+
+
+def nodes_of(entities: DataFrame, commodities: tuple[str, ...]) -> DataFrame:
+    """Nodes of some commodities, global or of any region: cls, name."""
+    name = F.col("byname")[0]
+    return entities.filter((F.col("cls") == "node") & (name.isin(*commodities) | F.regexp_replace(name, "_[^_]+$", "").isin(*commodities))) \
+        .select("cls", name.alias("name"))
+
+
+def phase_out_losses(spark: SparkSession, base: str, commodities: tuple[str, ...] = ("coal", "lignite", "oil", "fossil-CH4", "CH4")) -> DataFrame:
+    """Nodes, units and links that the existing system of all countries loses when it gives up fossil fuels.
+
+    ``step`` counts how far a loss lies from the fuels themselves.
+    """
+    work_dir(spark)
+    columns = ["cls", "byname", "region"]
+    parts = union_all([f(spark, base).select(*columns).distinct() for f in (
+        sectors.power_existing, sectors.gas_assets, sectors.heat_assets, sectors.transmission, sectors.gas_network)]).distinct().checkpoint()
+    units = parts.filter("cls = 'unit' AND region IS NOT NULL")
+    # Flows of the imports themselves only say that existing plants take part in one.
+    named = localize(parts.filter("cls != 'node__to_unit' AND (cls = 'link' OR region IS NOT NULL)").unionByName(
+        sectors.unit_flows(spark, units.select("byname", "region")).select(*columns))).select("cls", "byname").distinct().checkpoint()
+    entities = named.union(node_names(named).select(F.lit("node"), F.array("node"))).distinct()
+    lost = lost_with(spark, entities, nodes_of(entities, commodities))
+    return lost.select("cls", F.array_join("byname", "__").alias("name"), "step")
 
 
 def model_build(spark: SparkSession, base: str) -> DataFrame:
@@ -406,20 +492,41 @@ def round_trip(values: DataFrame) -> DataFrame:
     return decode_values(encode_values(values))
 
 
-def write_snapshot(values: DataFrame, path: str, version: str, sector: str) -> None:
-    """Replace one sector's stored values, tagged with the data version.
+def write_snapshot(values: DataFrame, path: str, version: str, sector: str, entities: DataFrame | None = None) -> None:
+    """Replace one sector's stored entities and values, tagged with the data version.
 
-    Partitioned by (version, sector); dynamic overwrite replaces only the
-    partitions written, so other sectors and versions stay untouched.
+    A build is written to a folder of its own. A pointer to it, written last,
+    makes its entities and values current together: readers see the old build
+    whole or the new one whole, also if a run fails between. An empty build
+    replaces the old one too. Without ``entities``, those of the values are stored.
     """
-    (values.withColumn("version", F.lit(version)).withColumn("sector", F.lit(sector))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("version", "sector").parquet(path))
+    build_id = uuid.uuid4().hex
+    spark = values.sparkSession
+    values.select(*VALUE_COLUMNS).write.parquet(f"{path}/builds/{build_id}/values")
+    if entities is None:
+        entities = spark.read.schema(VALUE_SCHEMA).parquet(f"{path}/builds/{build_id}/values")
+    entities.select("cls", "byname").distinct().write.parquet(f"{path}/builds/{build_id}/entities")
+    pointer = spark.range(1).select(F.lit(version).alias("version"), F.lit(sector).alias("sector"), F.lit(build_id).alias("build"),
+                                    F.current_timestamp().alias("written_at"))
+    pointer.write.mode("append").parquet(f"{path}/current")
+
+
+def read_snapshot(spark: SparkSession, path: str, version: str, sector: str) -> Model:
+    """The current build of a sector in a data version; an empty model if there is none."""
+    current = (spark.read.parquet(f"{path}/current").filter((F.col("version") == version) & (F.col("sector") == sector))
+               .agg(F.max_by("build", F.struct("written_at", "build"))).first()[0])
+    if current is None:
+        return empty_model(spark)
+    read = lambda part, schema: spark.read.schema(schema).parquet(f"{path}/builds/{current}/{part}")
+    return Model(read("entities", ENTITY_SCHEMA), read("values", VALUE_SCHEMA))
 
 
 def sector_snapshot_write(spark: SparkSession, base: str, version: str = "v_1") -> DataFrame:
-    """Write the transmission sector snapshot into the shared work folder and read it back."""
-    path = os.path.join(work_dir(spark), "snapshots", "model_values")
-    write_snapshot(sectors.transmission(spark, base).select(*VALUE_COLUMNS), path, version, "transmission")
-    return spark.read.parquet(path).filter((F.col("version") == version)
-                                           & (F.col("sector") == "transmission"))
+    """Write the transmission sector into the shared work folder, with nodes that have no values, and read it back."""
+    path = os.path.join(work_dir(spark), "snapshots", "model")
+    values = sectors.transmission(spark, base).select(*VALUE_COLUMNS)
+    nodes = grid.network_nodes(spark, base).filter("carrier = 'elec'").select(F.lit("node"), F.array("node"))
+    write_snapshot(values, path, version, "transmission", values.select("cls", "byname").union(nodes))
+    stored = read_snapshot(spark, path, version, "transmission")
+    return stored.entities.join(stored.values, ["cls", "byname"], "left").withColumns(
+        {"version": F.lit(version), "sector": F.lit("transmission")})

@@ -375,16 +375,15 @@ def supply_map_rows(spark: SparkSession, base: str, scenario: str = "high",
                     aggregate: str = "agriculture", year: int = 2030) -> DataFrame:
     """Rows behind supply maps: the NUTS2 roll-up joined to region shapes.
 
-    The roll-up has one row per NUTS2 region, so numbering it in one ordered
-    window touches a bounded number of rows.
+    Only the codes of the regions are numbered in one task; the shapes join the
+    numbered rows afterwards.
     """
     rolled = rollup(facts_with_aggregate(spark, base), 2, scenario, aggregate, year)
     areas = Tables(spark, base).areas.select("area_id", "area_name", "shape")
-    joined = (rolled.filter(F.col("quantity_pj").isNotNull() & F.col("cost_eur_gj").isNotNull())
-              .join(areas, F.col("region") == F.col("area_id")))
-    return joined.select(
-        "area_id", F.trim("area_name").alias("area_name"), "quantity_pj", "cost_eur_gj", "shape",
-        F.row_number().over(Window.orderBy("area_id")).alias("row_no"))
+    full = rolled.filter(F.col("quantity_pj").isNotNull() & F.col("cost_eur_gj").isNotNull()).withColumnRenamed("region", "area_id")
+    numbered = full.join(areas.select("area_id"), "area_id").withColumn("row_no", F.row_number().over(Window.orderBy("area_id")))
+    return numbered.join(areas, "area_id").select(
+        "area_id", F.trim("area_name").alias("area_name"), "quantity_pj", "cost_eur_gj", "shape", "row_no")
 
 
 # ------------------------------------------------------------ result SQL
