@@ -47,3 +47,11 @@ def test_a_replaced_table_gives_its_new_values(spark, sf0001):
                      TO '{base}/profile_points.parquet' (FORMAT parquet)""")
         got = {r.value / len(r.area) for r in d.profile_stream_upsert(spark, base).collect()}
         assert got == {value}
+
+
+def test_a_table_stored_as_a_folder_of_files(spark, sf0001):
+    src, base = os.path.join(sf0001, "profile_points.parquet"), tempfile.mkdtemp(prefix="folder-")
+    folder = os.path.join(base, "profile_points.parquet")
+    os.makedirs(folder)
+    _deliver(src, folder, 3, range(3))
+    assert_same(d.hourly_country_totals_stream(spark, base), sf0001, d.HOURLY_COUNTRY_TOTALS_STREAM_SQL)

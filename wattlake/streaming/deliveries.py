@@ -32,10 +32,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.session import work_dir
-from wattlake.sources.tables import SCHEMAS
+from wattlake.sources.tables import SCHEMAS, table_path
 
 CELL_KEY = ["file_name", "area", "ts_text"]
 GROUP_KEY = ["file_name", "country", "ts_text"]
+FILES_PER_BATCH = 1000  # of a table that is there as a whole
 
 
 def _latest(df: DataFrame) -> DataFrame:
@@ -207,6 +208,19 @@ def _state_dir(spark: SparkSession, source_dir: str, glob: str) -> str:
     return os.path.join(work_dir(spark), "deliveries", hashlib.sha1(version.encode()).hexdigest()[:16])
 
 
+def _delivered_table(spark: SparkSession, base: str) -> str:
+    """Run the stream over ``profile_points``, one file or a folder of them, and return its state folder.
+
+    Files that wait together are one batch, as each further batch reads the stored state.
+    """
+    table = spark._jvm.org.apache.hadoop.fs.Path(table_path(base, "profile_points"))
+    in_folder = table.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(table).isDirectory()
+    source, glob = (table_path(base, "profile_points"), "*.parquet") if in_folder else (base, "profile_points.parquet")
+    state = _state_dir(spark, source, glob)
+    run_delivery_stream(spark, source, state, glob=glob, files_per_batch=FILES_PER_BATCH)
+    return state
+
+
 def profile_stream_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Upserted latest series values, maintained by the delivery stream."""
     state = _state_dir(spark, base, "profile_points.parquet")
@@ -216,9 +230,7 @@ def profile_stream_upsert(spark: SparkSession, base: str) -> DataFrame:
 
 def hourly_country_totals_stream(spark: SparkSession, base: str) -> DataFrame:
     """Hourly totals per file and country, reflecting late corrections."""
-    state = _state_dir(spark, base, "profile_points.parquet")
-    run_delivery_stream(spark, base, state, glob="profile_points.parquet")
-    return totals(spark, state)
+    return totals(spark, _delivered_table(spark, base))
 
 
 # ------------------------------------------------------------ result SQL
