@@ -54,4 +54,5 @@ def test_a_table_stored_as_a_folder_of_files(spark, sf0001):
     folder = os.path.join(base, "profile_points.parquet")
     os.makedirs(folder)
     _deliver(src, folder, 3, range(3))
+    assert_same(d.profile_stream_upsert(spark, base), sf0001, d.PROFILE_STREAM_UPSERT_SQL)
     assert_same(d.hourly_country_totals_stream(spark, base), sf0001, d.HOURLY_COUNTRY_TOTALS_STREAM_SQL)

@@ -223,9 +223,7 @@ def _delivered_table(spark: SparkSession, base: str) -> str:
 
 def profile_stream_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Upserted latest series values, maintained by the delivery stream."""
-    state = _state_dir(spark, base, "profile_points.parquet")
-    run_delivery_stream(spark, base, state, glob="profile_points.parquet")
-    return upserted(spark, state)
+    return upserted(spark, _delivered_table(spark, base))
 
 
 def hourly_country_totals_stream(spark: SparkSession, base: str) -> DataFrame:
