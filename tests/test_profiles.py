@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wattlake.plans import profiles as pr
+from wattlake.sources.tables import SCHEMAS
 from tests.oracle import assert_same
 
 CASES = [
@@ -57,3 +58,14 @@ def test_quantile_rank_error(spark, sf0001):
         target = math.ceil(r["q"] * n)
         ranks = [i + 1 for i, v in enumerate(vs) if v == r["value"]]
         assert any(abs(k - target) <= 0.01 * n for k in ranks)
+
+
+def test_filters_on_the_time_do_not_parse_stamps_again(spark):
+    points = spark.createDataFrame(
+        [("pv_2008.csv", "DE000", "DE", "2008-12-30 10:00:00", 0.5, None), ("pv_2008.csv", "DE000", "DE", "2008-12-31 10:00:00", 0.7, None)],
+        SCHEMAS["profile_points"])
+    series, _ = pr.ingest(points)
+    parsers = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("gettimestamp(")
+    rows = pr.aligned(series)
+    assert [(str(r.t), r.value) for r in rows.collect()] == [("2008-12-31 10:00:00", 0.5)]
+    assert parsers(rows) == 2  # one for each form of a stamp
