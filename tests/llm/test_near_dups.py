@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -112,6 +113,20 @@ def test_odd_rows(spark):
     assert near_dups.group_near_dups(spark, spark.createDataFrame([], schema)).count() == 0
 
 
+def test_pairs_that_share_many_regions_are_met_once():
+    """Every region is a batch of its own, as if each were in another task."""
+    texts = pd.DataFrame({"doc_id": range(20), "text": list(family(4, 20, changes=3))})
+    nodes = next(near_dups.sketch([texts])).rename(columns={"doc_id": "node"})
+
+    def met(joined):
+        rows = next(near_dups.plant(*near_dups.REGIONS, True)([nodes.assign(joined=joined)]))
+        regions = [r for _, r in rows.sort_values(["region", "following", "node"]).groupby("region")]
+        return pd.concat(near_dups.meet(85, near_dups.REGIONS[1])(regions))
+    apart = met(range(20))
+    assert len(apart) > 100 and not apart.duplicated().any()
+    assert met(0).empty
+
+
 def test_signatures_estimate_similarity():
     a = np.unique(np.random.default_rng(0).integers(1 << 63, size=3000, dtype=np.uint64))
     same = near_dups.signature(a[:2000]) == near_dups.signature(a[500:2500])

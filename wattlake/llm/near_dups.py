@@ -4,8 +4,9 @@ A document is the set of its distinct runs of five words. Equal sets are merged
 first. The others get a MinHash signature, which is sorted in many orders (its
 values permuted differently in each). Documents that share the first few values
 of an order form a region there. In a small region all members are candidates
-for each other, and confirmed on their full sets. In a crowded one only
-neighbours with the longest common prefix are.
+for each other, and confirmed on their full sets; a pair that shares several
+regions is taken from the first. In a crowded one only neighbours with the
+longest common prefix are candidates.
 
 Crowded regions that the links found leave in several groups are then settled.
 First all members meet the one with the most links: of copies edited separately,
@@ -70,7 +71,8 @@ def plant(depth: int, orders: int, marked: bool):
     """Rows that hold, per document and order, its region.
 
     ``marked`` adds what a region's members are compared by: the values that
-    follow the region's prefix, for sorting, and a byte of each signature value.
+    follow the region's prefix, for sorting, a byte of each signature value, the
+    group they are joined in, and half of each region's name in earlier orders.
     """
     rng = np.random.default_rng(depth)
     picks = np.array([rng.permutation(VALUES)[:depth + 4] for _ in range(orders)])
@@ -90,6 +92,9 @@ def plant(depth: int, orders: int, marked: bool):
                     after = taken[:, :, depth:] @ np.array([1 << 48, 1 << 32, 1 << 16, 1], dtype=np.uint64)
                     out["following"] = after.ravel().view(np.int64)
                     out["marks"] = np.repeat(np.array([v.tobytes() for v in values.astype(np.uint8)], dtype=object), orders)
+                    out["joined"] = np.repeat(part["joined"].to_numpy(), orders)
+                    halves = [v.tobytes() for v in region.astype(np.uint32)]
+                    out["earlier"] = [v[:4 * order] for v in halves for order in range(orders)]
                 yield pd.DataFrame(out)
     return rows
 
@@ -119,50 +124,70 @@ def least_marks(percent: int) -> float:
     return VALUES * p - 4 * (VALUES * p * (1 - p)) ** 0.5
 
 
-def meet(percent: int):
+def meet(percent: int, orders: int):
     """Candidate pairs from rows sorted by region and following values.
 
-    Pairs are left out if their set sizes, or their signatures by more than
-    four standard deviations, rule the similarity out. Holds at most CROWDED
-    members of a region. Members of a crowded region are also returned paired
-    with themselves, with the region; other pairs have region 0.
+    Pairs are left out if they are joined already, or if their set sizes, or
+    their signatures by more than four standard deviations, rule the similarity
+    out. A pair that shares several regions is returned from the first order
+    only, or left to the settling of crowded regions if it is crowded there.
+    Holds at most CROWDED members of a region. Members of a crowded region are
+    also returned paired with themselves, with the region; other pairs have
+    region 0.
     """
     least = least_marks(percent)
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        marks = np.zeros((CROWDED, VALUES), dtype=np.uint8)
-        nodes, sizes = np.zeros(CROWDED, dtype=np.int64), np.zeros(CROWDED, dtype=np.int64)
+        marks, earlier = np.zeros((CROWDED, VALUES), dtype=np.uint8), np.zeros((CROWDED, orders), dtype=np.uint32)
+        nodes, sizes, groups = np.zeros((3, CROWDED), dtype=np.int64)
         region, held, crowded = None, 0, False
+        found, new, beside = [], [], []  # new and beside: pairs to return if the region stays small, or gets crowded
+
+        def table() -> pd.DataFrame:
+            rows = np.array(found, dtype=np.int64).reshape(-1, 3)
+            found.clear()
+            return pd.DataFrame(np.unique(rows, axis=0), columns=["a", "b", "region"])
+
         for batch in batches:
-            found = [np.zeros((0, 3), dtype=np.int64)]
-            for key, node, n, own in zip(*(batch[c] for c in ("region", "node", "n", "marks"))):
-                own = np.frombuffer(own, dtype=np.uint8)
+            for key, node, n, own, group, before in zip(*(batch[c] for c in ("region", "node", "n", "marks", "joined", "earlier"))):
+                own, before = np.frombuffer(own, dtype=np.uint8), np.frombuffer(before, dtype=np.uint32)
                 if key != region:
-                    region, held, crowded = key, 0, False
+                    found += new
+                    region, held, crowded, new, beside = key, 0, False, [], []
                 elif held == CROWDED:  # from here on only the last member is kept
-                    found.append(np.stack([nodes, nodes, np.full(held, region)], axis=1))
-                    marks[0], nodes[0], sizes[0] = marks[-1], nodes[-1], sizes[-1]
-                    held, crowded = 1, True
-                if held:
-                    fits = (100 * np.minimum(sizes[:held], n) >= percent * np.maximum(sizes[:held], n)) \
-                        & ((marks[:held] == own).sum(axis=1) >= least)
-                    if fits.any():
-                        others = nodes[:held][fits]
-                        found.append(np.stack([np.minimum(others, node), np.maximum(others, node), 0 * others], axis=1))
+                    found += beside + [(one, one, region) for one in nodes.tolist()]
+                    marks[0], nodes[0], sizes[0], groups[0] = marks[-1], nodes[-1], sizes[-1], groups[-1]
+                    held, crowded, new = 1, True, []
+                fits = np.flatnonzero((100 * np.minimum(sizes[:held], n) >= percent * np.maximum(sizes[:held], n))
+                                      & (groups[:held] != group) & ((marks[:held] == own).sum(axis=1) >= least))
+                if len(fits):
+                    met = [(min(one, node), max(one, node), 0) for one in nodes[fits].tolist()]
+                    if fits[-1] == held - 1:
+                        (found if crowded else beside).append(met[-1])
+                    if not crowded:
+                        again = (earlier[fits, :len(before)] == before).any(axis=1)
+                        new += [pair for pair, known in zip(met, again) if not known]
                 if crowded:
-                    found.append(np.array([[node, node, region]]))
+                    found.append((node, node, region))
                     held = 0
-                marks[held], nodes[held], sizes[held] = own, node, n
+                marks[held], nodes[held], sizes[held], groups[held] = own, node, n, group
+                earlier[held, :len(before)] = before
                 held += 1
-            yield pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b", "region"])
+            yield table()
+        found += new
+        yield table()
     return pairs
 
 
 def forest(nodes: DataFrame, shape: tuple[int, int], percent: int) -> DataFrame:
-    """Candidate pairs (a, b) of one forest; a = b marks members of a crowded ``region``."""
-    return (nodes.mapInPandas(plant(*shape, True), "region long, node long, n long, following long, marks binary")
+    """Candidate pairs (a, b) of one forest; a = b marks members of a crowded ``region``.
+
+    Nodes of one group (``joined``) are no candidates for each other.
+    """
+    return (nodes.mapInPandas(plant(*shape, True), "region long, node long, n long, following long, marks binary,"
+                                                   " joined long, earlier binary")
             .repartition("region").sortWithinPartitions("region", "following", "node")
-            .mapInPandas(meet(percent), "a long, b long, region long").distinct())
+            .mapInPandas(meet(percent, shape[1]), "a long, b long, region long").distinct())
 
 
 def members_of(met: DataFrame) -> DataFrame:
@@ -269,12 +294,10 @@ class Search:
 
         # Links found from here on don't change the groups below: these only spare comparisons within them.
         joined = self.saved(connected_components(self.spark, links).withColumnRenamed("component", "joined"), "joined")
-        left = self.saved(crowded.join(self.apart(regions, joined), "node", "left_semi").repartition("node"), "left")
+        left = self.saved(crowded.drop("joined").join(self.apart(regions, joined), "node", "left_semi").join(joined, "node", "left")
+                          .withColumn("joined", F.coalesce("joined", "node")).repartition("node"), "left")
         met = self.saved(forest(left, DEEP, self.percent), "met-deep")
-        group = lambda side: joined.select(F.col("node").alias(side), F.col("joined").alias(f"{side}_group"))
-        close = (met.filter("a < b").join(group("a"), "a", "left").join(group("b"), "b", "left")
-                 .filter("coalesce(a_group, a) != coalesce(b_group, b)").select("a", "b"))
-        links = links.union(self.confirmed(self.saved(close, "close-deep"), "deep"))
+        links = links.union(self.confirmed(met.filter("a < b").select("a", "b"), "deep"))
 
         regions = members_of(met)
         left = self.saved(left.join(self.apart(regions, joined), "node", "left_semi"), "left-deep")
@@ -343,7 +366,7 @@ def group_near_dups(spark: SparkSession, docs: DataFrame, percent: int = 85) ->
     social = (nodes.mapInPandas(plant(*REGIONS, False), "region long, node long, n long")
               .repartition("region").sortWithinPartitions("region", "n")
               .mapInPandas(company(percent), "node long").distinct())
-    planted = search.saved(nodes.join(social, "node", "left_semi"), "social")
+    planted = search.saved(nodes.join(social, "node", "left_semi").withColumn("joined", F.col("node")), "social")
     met = search.saved(forest(planted, REGIONS, percent), "met")
     links = search.confirmed(met.filter("a < b").select("a", "b"), "links")
     crowded = planted.join(members_of(met), "node", "left_semi")
