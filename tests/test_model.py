@@ -130,3 +130,12 @@ def test_screened_assets_have_a_reason_or_stay(spark, sf001):
     from wattlake.plans import assembly
     rows = assembly.asset_screening(spark, sf001).collect()
     assert rows and all(r.kept == (r.reason is None) and r.region is not None for r in rows)
+
+
+def test_only_values_that_share_a_key_are_brought_together(spark):
+    rows = [("unit", ["a"], "existing", "Base", "float", None, None, None, 1.0, None),
+            ("unit", ["a"], "existing", "Base", "float", None, None, None, 2.0, None),
+            ("unit", ["b"], "existing", "Base", "float", None, None, None, 3.0, None)]
+    single, several = m.split_repeats(spark.createDataFrame(rows, m.VALUE_SCHEMA))
+    assert [r.num for r in single.collect()] == [3.0]
+    assert sorted(r.num for r in several.collect()) == [1.0, 2.0]
