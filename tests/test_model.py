@@ -114,6 +114,15 @@ def test_regrid_mean_and_sum_conserve_the_right_quantity(spark):
     assert out[("cap", "U")] == pytest.approx(4.0)
 
 
+def test_regridding_does_not_sort_values(spark):
+    cw = _crosswalk(spark, [("s1", "T", "area_km2", 1.0)])
+    rules = spark.createDataFrame([("unit", "cap", "area_km2", "sum")], "cls string, parameter string, weight string, mode string")
+    vals = _values(spark, [("unit", ["pv"], "cap", "Base", "float", None, None, None, 5.0, None)]).withColumn("region", F.lit("s1"))
+    moved = m.regrid_values(vals, cw, rules)
+    assert [r.num for r in moved.collect()] == [5.0]
+    assert "SortAggregate" not in moved._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rescale_profile_with_and_without_annual_flow(spark):
     vals = _values(spark, [
         ("unit", ["a"], "flow_profile", "Base", "float", None, None, None, -500.0, None),
